@@ -3,6 +3,8 @@ broadcast used for small dimension tables."""
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -41,13 +43,26 @@ def branch_numbers(registry: DataFrame) -> DataFrame:
     )
 
 
-def attach_branch(df: DataFrame, registry: DataFrame) -> DataFrame:
+class BranchIndex:
+    """A registry whose branch-number table is prepared (and size-checked)
+    once, for jobs that join it to many tables."""
+
+    def __init__(self, registry: DataFrame):
+        self.registry = registry
+
+    @cached_property
+    def numbers(self) -> DataFrame:
+        return branch_numbers(self.registry)
+
+
+def attach_branch(df: DataFrame, registry: DataFrame | BranchIndex) -> DataFrame:
     """Add ``id_branch_nro`` by an inner join on (tenant, branch_id).
 
     Unregistered branches drop out; inactive ones stay, since only the branch
     dimension tests the active flag.
     """
-    return df.join(branch_numbers(registry), ["tenant", "branch_id"], "inner")
+    numbers = registry.numbers if isinstance(registry, BranchIndex) else branch_numbers(registry)
+    return df.join(numbers, ["tenant", "branch_id"], "inner")
 
 
 def active_branch_keys(registry: DataFrame) -> DataFrame:

@@ -15,15 +15,19 @@ from pyspark.sql import functions as F
 
 RECORD_KEY = ("tenant", "entity", "branch_id", "record_id")
 
-# Latest first: extraction time, then position in the load, then checksum.
-LATEST_FIRST = (
-    F.col("extracted_at").desc(),
-    F.col("ingest_seq").desc(),
-    F.col("payload_checksum").desc(),
-)
 
-# Earliest first: the first copy of a version to arrive.
-EARLIEST_FIRST = (F.col("extracted_at").asc(), F.col("ingest_seq").asc())
+def latest_first() -> tuple[Column, ...]:
+    """Latest first: extraction time, then position in the load, then checksum."""
+    return (
+        F.col("extracted_at").desc(),
+        F.col("ingest_seq").desc(),
+        F.col("payload_checksum").desc(),
+    )
+
+
+def earliest_first() -> tuple[Column, ...]:
+    """Earliest first: the first copy of a version to arrive."""
+    return (F.col("extracted_at").asc(), F.col("ingest_seq").asc())
 
 
 def top_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
@@ -35,15 +39,15 @@ def top_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) ->
 def current_versions(df: DataFrame, keys: Sequence[str] = RECORD_KEY) -> DataFrame:
     """The current stored version of every record: latest ``extracted_at``,
     then larger ``ingest_seq``, then larger ``payload_checksum``."""
-    return top_per_key(df, keys, LATEST_FIRST)
+    return top_per_key(df, keys, latest_first())
 
 
 def first_arrivals(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The first copy per ``keys``: smallest ``extracted_at``, then ``ingest_seq``."""
-    return top_per_key(df, keys, EARLIEST_FIRST)
+    return top_per_key(df, keys, earliest_first())
 
 
 def with_current_flag(df: DataFrame, keys: Sequence[str] = RECORD_KEY) -> DataFrame:
     """Adds ``is_current``: whether the row is its record's current version."""
-    w = Window.partitionBy(*keys).orderBy(*LATEST_FIRST)
+    w = Window.partitionBy(*keys).orderBy(*latest_first())
     return df.withColumn("is_current", F.row_number().over(w) == 1)

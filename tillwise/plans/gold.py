@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from tillwise.functions import casts as C
 from tillwise.functions.json import attr, doc_id, parse, rel
-from tillwise.operators.branches import active, attach_branch
+from tillwise.operators.branches import BranchIndex, active, attach_branch
 from tillwise.operators.versions import current_versions
 from tillwise.session import use_utc
 from tillwise.sources.tables import Tables
@@ -426,6 +426,7 @@ class Gold:
     def __init__(self, raw: DataFrame, registry: DataFrame):
         self.raw = raw
         self.registry = registry
+        self.index = BranchIndex(registry)
 
     @classmethod
     def at(cls, spark: SparkSession, folder: str) -> Gold:
@@ -442,47 +443,47 @@ class Gold:
 
     @cached_property
     def product_categories(self) -> DataFrame:
-        return gold_product_categories(self.raw, self.registry)
+        return gold_product_categories(self.raw, self.index)
 
     @cached_property
     def payment_methods(self) -> DataFrame:
-        return gold_payment_methods(self.raw, self.registry)
+        return gold_payment_methods(self.raw, self.index)
 
     @cached_property
     def products(self) -> DataFrame:
-        return gold_products(self.raw, self.registry)
+        return gold_products(self.raw, self.index)
 
     @cached_property
     def sales_orders(self) -> DataFrame:
-        return gold_sales_orders(self.raw, self.registry)
+        return gold_sales_orders(self.raw, self.index)
 
     @cached_property
     def payments(self) -> DataFrame:
-        return gold_payments(self.raw, self.registry)
+        return gold_payments(self.raw, self.index)
 
     @cached_property
     def expenses(self) -> DataFrame:
-        return gold_expenses(self.raw, self.registry)
+        return gold_expenses(self.raw, self.index)
 
     @cached_property
     def providers(self) -> DataFrame:
-        return gold_providers(self.raw, self.registry)
+        return gold_providers(self.raw, self.index)
 
     @cached_property
     def sales_order_lines(self) -> DataFrame:
-        return gold_sales_order_lines(self.raw, self.registry)
+        return gold_sales_order_lines(self.raw, self.index)
 
     @cached_property
     def expense_categories(self) -> DataFrame:
-        return gold_expense_categories(self.raw, self.registry)
+        return gold_expense_categories(self.raw, self.index)
 
     @cached_property
     def product_category_details(self) -> DataFrame:
-        return gold_product_category_details(self.raw, self.registry)
+        return gold_product_category_details(self.raw, self.index)
 
     @cached_property
     def product_prices_by_branch(self) -> DataFrame:
-        return gold_product_prices_by_branch(self.raw, self.registry)
+        return gold_product_prices_by_branch(self.raw, self.index)
 
 
 # --- entry points over a table folder -------------------------------------------

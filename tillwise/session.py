@@ -76,3 +76,8 @@ def local_path(path: str) -> str | None:
     if "://" in path:
         return None
     return path if os.path.isabs(path) else None
+
+
+def run_folder(spark: SparkSession, job: str) -> str:
+    """A new, empty folder for one run of ``job`` under the warehouse."""
+    return f"{warehouse_dir(spark).rstrip('/')}/{job}/run-{new_run_id()}"
