@@ -81,3 +81,27 @@ def local_path(path: str) -> str | None:
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new, empty folder for one run of ``job`` under the warehouse."""
     return f"{warehouse_dir(spark).rstrip('/')}/{job}/run-{new_run_id()}"
+
+
+_SHIPPED_CONF = "spark.tillwise.pyfiles.shipped"
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers.
+
+    Operators that run Python on executors (the stateful streaming operator,
+    the API source) pickle functions by reference to this package. When the
+    package is not installed on the workers, a zip of it is added with
+    ``addPyFile``, which Spark distributes to every executor.
+    """
+    if spark.conf.get(_SHIPPED_CONF, "false") == "true":
+        return
+    import shutil
+
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    staging = tempfile.mkdtemp(prefix="tillwise-pyfiles-")
+    archive = shutil.make_archive(
+        os.path.join(staging, "tillwise"), "zip", os.path.dirname(package_dir), "tillwise"
+    )
+    spark.sparkContext.addPyFile(archive)
+    spark.conf.set(_SHIPPED_CONF, "true")
