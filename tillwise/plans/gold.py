@@ -535,3 +535,87 @@ def gold_product_category_details_job(spark: SparkSession, folder: str) -> DataF
 
 def gold_product_prices_by_branch_job(spark: SparkSession, folder: str) -> DataFrame:
     return Gold.at(spark, folder).product_prices_by_branch
+
+
+# --- reference SQL (DuckDB) ---------------------------------------------------------
+# Independent statements of what some gold tables hold, over tables registered
+# as views under their names, with the session zone at UTC. Tests compare the
+# Spark plans with them.
+
+GOLD_SALES_ORDERS_SQL = r"""
+WITH t AS (
+  SELECT tenant, branch_id, record_id, extracted_at, ingest_seq, payload_checksum,
+         j->>'$.id' AS id,
+         j->>'$.attributes.saleType' AS sale_type,
+         j->>'$.attributes.saleState' AS sale_state,
+         j->>'$.attributes.total' AS total,
+         j->>'$.attributes.createdAt' AS created,
+         j->>'$.attributes.closedAt' AS closed,
+         j->>'$.attributes.people' AS people
+  FROM (SELECT *, CAST(payload AS JSON) AS j FROM raw_records WHERE entity = 'sales')
+), cur AS (
+  SELECT * FROM t WHERE id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY tenant, branch_id, record_id
+                             ORDER BY extracted_at DESC, ingest_seq DESC, payload_checksum DESC) = 1
+), reg AS (SELECT DISTINCT tenant, branch_id, id_branch_nro FROM branch_registry)
+SELECT c.tenant,
+       c.id || '-' || CAST(r.id_branch_nro AS VARCHAR) AS order_key,
+       c.sale_type,
+       c.sale_state,
+       TRY_CAST(c.total AS DOUBLE) AS amount_total,
+       CASE WHEN regexp_matches(c.created, '^\s*[0-9]{4}-[0-9]{2}-[0-9]{2}')
+            THEN TRY_CAST(c.created AS TIMESTAMPTZ) END AS date_order,
+       CASE WHEN regexp_matches(c.closed, '^\s*[0-9]{4}-[0-9]{2}-[0-9]{2}')
+            THEN TRY_CAST(c.closed AS TIMESTAMPTZ) END AS closed_at,
+       CAST(round_even(TRY_CAST(c.people AS DOUBLE), 0) AS INTEGER) AS people,
+       r.id_branch_nro
+FROM cur c JOIN reg r USING (tenant, branch_id)
+"""
+
+GOLD_PAYMENTS_SQL = r"""
+WITH t AS (
+  SELECT tenant, branch_id, record_id, extracted_at, ingest_seq, payload_checksum,
+         j->>'$.id' AS id,
+         TRY_CAST(j->>'$.attributes.amount' AS DOUBLE) AS amount,
+         j->>'$.attributes.createdAt' AS created,
+         j->>'$.relationships.paymentMethod.data.id' AS method,
+         j->>'$.relationships.sale.data.id' AS sale,
+         j->>'$.relationships.expense.data.id' AS expense
+  FROM (SELECT *, CAST(payload AS JSON) AS j FROM raw_records WHERE entity = 'payments')
+), cur AS (
+  SELECT * FROM t WHERE id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY tenant, branch_id, record_id
+                             ORDER BY extracted_at DESC, ingest_seq DESC, payload_checksum DESC) = 1
+), reg AS (SELECT DISTINCT tenant, branch_id, id_branch_nro FROM branch_registry)
+SELECT c.tenant,
+       c.id || '-' || CAST(r.id_branch_nro AS VARCHAR) AS payment_key,
+       c.method || '-' || CAST(r.id_branch_nro AS VARCHAR) AS payment_method_key,
+       c.sale || '-' || CAST(r.id_branch_nro AS VARCHAR) AS order_key_fk,
+       c.expense || '-' || CAST(r.id_branch_nro AS VARCHAR) AS expense_key_fk,
+       c.amount,
+       CASE WHEN c.expense IS NOT NULL THEN 'EXPENSE'
+            WHEN c.sale IS NOT NULL THEN 'SALE' ELSE 'OTHER' END AS transaction_type,
+       CASE WHEN c.expense IS NOT NULL THEN -c.amount ELSE c.amount END AS signed_amount,
+       CASE WHEN regexp_matches(c.created, '^\s*[0-9]{4}-[0-9]{2}-[0-9]{2}')
+            THEN TRY_CAST(c.created AS TIMESTAMPTZ) END AS payment_date,
+       r.id_branch_nro
+FROM cur c JOIN reg r USING (tenant, branch_id)
+"""
+
+GOLD_PAYMENT_METHODS_SQL = r"""
+WITH t AS (
+  SELECT tenant, branch_id, record_id, extracted_at, ingest_seq, payload_checksum,
+         j->>'$.id' AS id, j->>'$.attributes.name' AS name
+  FROM (SELECT *, CAST(payload AS JSON) AS j FROM raw_records WHERE entity = 'payment_methods')
+), cur AS (
+  SELECT * FROM t WHERE id IS NOT NULL AND name IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY tenant, branch_id, record_id
+                             ORDER BY extracted_at DESC, ingest_seq DESC, payload_checksum DESC) = 1
+), reg AS (SELECT DISTINCT tenant, branch_id, id_branch_nro FROM branch_registry)
+SELECT c.tenant,
+       CAST(round_even(TRY_CAST(c.id AS DOUBLE), 0) AS INTEGER) AS id_payment_method,
+       c.id || '-' || CAST(r.id_branch_nro AS VARCHAR) AS payment_method_key,
+       substring(c.name, 1, 255) AS payment_method,
+       r.id_branch_nro
+FROM cur c JOIN reg r USING (tenant, branch_id)
+"""

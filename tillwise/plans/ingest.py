@@ -379,3 +379,23 @@ def sparse_fields_scan_job(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     return sparse_fields(t.api_pages(), t.entity_settings())
 
+
+
+# --- reference SQL (DuckDB) ---------------------------------------------------------
+# An independent statement of the load audit; tests compare with it.
+
+LOAD_AUDIT_SQL = """
+WITH p AS (SELECT DISTINCT * FROM api_pages),
+d AS (
+  SELECT tenant, branch_id, entity, extracted_at, page, status,
+         CASE WHEN status = 'page'
+              THEN COALESCE(json_array_length(CAST(body AS JSON)->'$.data'), 0) ELSE 0 END AS n
+  FROM p
+)
+SELECT tenant, branch_id, entity, extracted_at,
+       COUNT(DISTINCT page) FILTER (WHERE status = 'page') AS pages,
+       CAST(SUM(n) AS BIGINT) AS records,
+       CASE WHEN bool_or(status = 'failed') OR NOT bool_or(status = 'done') THEN 'failed'
+            WHEN SUM(n) = 0 THEN 'empty' ELSE 'loaded' END AS outcome
+FROM d GROUP BY ALL
+"""

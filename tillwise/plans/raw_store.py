@@ -237,3 +237,40 @@ def uncastable_values_job(spark: SparkSession, folder: str) -> DataFrame:
 def product_price_history_job(spark: SparkSession, folder: str) -> DataFrame:
     use_utc(spark)
     return product_price_history(Tables(spark, folder).raw_records())
+
+
+# --- reference SQL (DuckDB) ---------------------------------------------------------
+# Independent statements of some raw-store queries; tests compare with them.
+
+LATEST_VERSION_SQL = """
+SELECT tenant, entity, record_id, branch_id, extracted_at, payload, source_created_at,
+       payload_checksum, ingest_seq
+FROM raw_records
+QUALIFY row_number() OVER (PARTITION BY tenant, entity, branch_id, record_id
+                           ORDER BY extracted_at DESC, ingest_seq DESC, payload_checksum DESC) = 1
+"""
+
+RAW_VERSION_STATS_SQL = """
+WITH r AS (
+  SELECT tenant, entity, branch_id, record_id, COUNT(*) AS n,
+         MIN(extracted_at) AS f, MAX(extracted_at) AS l
+  FROM raw_records GROUP BY ALL
+)
+SELECT tenant, entity, branch_id,
+       CAST(SUM(n) AS BIGINT) AS rows,
+       COUNT(*) AS records,
+       COUNT(*) FILTER (WHERE n >= 2) AS revised_records,
+       CAST(MAX(n) AS BIGINT) AS max_versions,
+       MIN(f) AS first_extracted_at,
+       MAX(l) AS last_extracted_at
+FROM r GROUP BY ALL
+"""
+
+ORPHAN_BRANCH_RECORDS_SQL = """
+SELECT tenant, branch_id, entity, COUNT(*) AS rows, COUNT(DISTINCT record_id) AS records,
+       MIN(extracted_at) AS first_extracted_at, MAX(extracted_at) AS last_extracted_at
+FROM raw_records r
+WHERE NOT EXISTS (SELECT 1 FROM branch_registry b
+                  WHERE b.tenant = r.tenant AND b.branch_id = r.branch_id)
+GROUP BY ALL
+"""

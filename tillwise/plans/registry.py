@@ -116,3 +116,21 @@ def extraction_status_job(spark: SparkSession, folder: str) -> DataFrame:
     use_utc(spark)
     t = Tables(spark, folder)
     return extraction_status(t.branch_registry(), t.entity_settings(), t.extraction_cursors())
+
+
+# --- reference SQL (DuckDB) ---------------------------------------------------------
+# An independent statement of the extraction plan; tests compare with it.
+
+EXTRACTION_STATUS_SQL = """
+WITH b AS (SELECT DISTINCT tenant, branch_id, id_branch_nro FROM branch_registry WHERE is_active),
+c AS (SELECT tenant, branch_id, entity, MAX(last_extracted_at) AS last_extracted_at
+      FROM extraction_cursors GROUP BY ALL)
+SELECT b.tenant, b.branch_id, b.id_branch_nro, s.entity, s.load_mode, s.page_size,
+       c.last_extracted_at,
+       CASE WHEN s.load_mode = 'incremental' AND c.last_extracted_at IS NOT NULL
+            THEN 'gte.' || strftime(date_trunc('second', c.last_extracted_at), '%Y-%m-%dT%H:%M:%SZ')
+       END AS created_filter,
+       array_to_string(s.fields, ',') AS fields_param
+FROM b CROSS JOIN entity_settings s
+LEFT JOIN c ON c.tenant = b.tenant AND c.branch_id = b.branch_id AND c.entity = s.entity
+"""

@@ -14,7 +14,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillwise.operators.branches import broadcast_if_small
-from tillwise.plans.gold import Gold
+from tillwise.plans.gold import (
+    GOLD_PAYMENT_METHODS_SQL,
+    GOLD_PAYMENTS_SQL,
+    GOLD_SALES_ORDERS_SQL,
+    Gold,
+)
 from tillwise.plans.hierarchy import product_category_paths
 
 
@@ -332,3 +337,31 @@ def approx_ticket_quantiles_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def sales_by_root_category_job(spark: SparkSession, folder: str) -> DataFrame:
     return sales_by_root_category(Gold.at(spark, folder))
+
+
+# --- reference SQL (DuckDB) ---------------------------------------------------------
+# Independent statements of some reports over the reference gold SQL, with the
+# session zone at UTC. Tests compare the Spark plans with them.
+
+SALES_BY_BRANCH_MONTH_SQL = f"""
+WITH so AS ({GOLD_SALES_ORDERS_SQL}),
+     b AS (SELECT DISTINCT tenant, id_branch_nro, branch_name AS branch
+           FROM branch_registry WHERE is_active)
+SELECT so.tenant, so.id_branch_nro, b.branch,
+       CAST(date_trunc('month', so.date_order) AS DATE) AS month,
+       COUNT(*) AS orders,
+       SUM(so.amount_total) AS revenue,
+       CAST(SUM(so.people) AS BIGINT) AS guests
+FROM so LEFT JOIN b USING (tenant, id_branch_nro)
+GROUP BY ALL
+"""
+
+NET_CASH_FLOW_SQL = f"""
+WITH p AS ({GOLD_PAYMENTS_SQL}),
+     m AS ({GOLD_PAYMENT_METHODS_SQL})
+SELECT p.tenant, p.id_branch_nro, CAST(p.payment_date AS DATE) AS day,
+       p.payment_method_key, m.payment_method, p.transaction_type,
+       COUNT(*) AS payments, SUM(p.signed_amount) AS net_amount
+FROM p LEFT JOIN m ON m.tenant = p.tenant AND m.payment_method_key = p.payment_method_key
+GROUP BY ALL
+"""
