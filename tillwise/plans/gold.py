@@ -33,34 +33,36 @@ Field = Callable[[Column], Column]
 _VERSION_COLUMNS = ["tenant", "branch_id", "record_id", "extracted_at", "ingest_seq", "payload_checksum"]
 
 
-def entity_documents(raw: DataFrame, entity: str) -> DataFrame:
-    """One entity's stored versions with the payload parsed as ``doc``."""
-    return raw.where(F.col("entity") == entity).select(
-        *_VERSION_COLUMNS, parse(F.col("payload")).alias("doc")
-    )
+def raw_text(path: str) -> Column:
+    """Text at a JSON path of the stored payload, read without building a
+    variant (a streaming scan of the text), for filters that run before the
+    payload is parsed."""
+    return F.get_json_object(F.col("payload"), path)
 
 
 def current_fields(
     raw: DataFrame,
     entity: str,
     fields: dict[str, Field],
-    keep: Callable[[DataFrame], Column] | None = None,
+    keep: Callable[[Callable[[str], Column]], Column] | None = None,
 ) -> DataFrame:
     """Current version per record of ``entity`` with ``fields`` extracted as text.
 
     ``id`` (the payload id) is always extracted and must be non-NULL. ``keep``
-    is an extra filter over the extracted columns, applied before the version
-    is chosen.
+    is an extra filter, applied before the version is chosen; it receives a
+    function from a JSON path to the text there. Both filters read the stored
+    text directly, so each kept row is parsed into a variant once, in the
+    projection that extracts the fields.
     """
-    docs = entity_documents(raw, entity)
+    versions = raw.where(F.col("entity") == entity).where(raw_text("$.id").isNotNull())
+    if keep is not None:
+        versions = versions.where(keep(raw_text))
+    docs = versions.select(*_VERSION_COLUMNS, parse(F.col("payload")).alias("doc"))
     extracted = docs.select(
         *_VERSION_COLUMNS,
         doc_id(F.col("doc")).alias("id"),
         *[fn(F.col("doc")).alias(name) for name, fn in fields.items()],
     )
-    extracted = extracted.where(F.col("id").isNotNull())
-    if keep is not None:
-        extracted = extracted.where(keep(extracted))
     return current_versions(extracted, ("tenant", "branch_id", "record_id"))
 
 
@@ -170,7 +172,7 @@ def gold_payment_methods(raw: DataFrame, registry: DataFrame) -> DataFrame:
         raw,
         "payment_methods",
         {"name": a("name")},
-        keep=lambda d: d["name"].isNotNull(),
+        keep=lambda text: text("$.attributes.name").isNotNull(),
     )
     return attach_branch(cur, registry).select(
         "tenant",
@@ -349,7 +351,9 @@ def gold_expenses(raw: DataFrame, registry: DataFrame) -> DataFrame:
         "method": r("paymentMethod"),
         "category": r("expenseCategory"),
     }
-    cur = current_fields(raw, "expenses", names, keep=lambda d: d["canceled"].isNull())
+    cur = current_fields(
+        raw, "expenses", names, keep=lambda text: text("$.attributes.canceled").isNull()
+    )
     return attach_branch(cur, registry).select(
         "tenant",
         _key0("id").alias("expense_key"),
@@ -388,7 +392,10 @@ def gold_sales_order_lines(raw: DataFrame, registry: DataFrame) -> DataFrame:
         raw,
         "items",
         {"price": a("price"), "quantity": a("quantity"), "sale": r("sale"), "product": r("product")},
-        keep=lambda d: F.coalesce(C.to_double(d["quantity"], "quantity"), F.lit(0.0)) > 0,
+        keep=lambda text: F.coalesce(
+            C.to_double(text("$.attributes.quantity"), "quantity"), F.lit(0.0)
+        )
+        > 0,
     )
     price = _dbl("price")
     return attach_branch(cur, registry).select(
