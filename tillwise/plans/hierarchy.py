@@ -36,7 +36,7 @@ def resolve_paths(nodes: DataFrame) -> DataFrame:
     """
     spark = nodes.sparkSession
     checkpoint_dir(spark)
-    nodes = nodes.dropDuplicates(["tenant", "key"])
+    nodes = nodes.dropDuplicates(["tenant", "key"]).checkpoint()
     bound = nodes.count()
 
     parents = nodes.select("tenant", F.col("key").alias("parent_key"), F.lit(True).alias("_has_parent"))

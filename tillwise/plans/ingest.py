@@ -70,6 +70,21 @@ def stored_versions(raw: DataFrame, digests_comparable: bool = False) -> DataFra
     )
 
 
+def stored_in_slices(
+    raw: DataFrame, candidates: DataFrame, digests_comparable: bool = False
+) -> DataFrame:
+    """Stored version keys of only the (tenant, entity, branch) slices that
+    ``candidates`` touch.
+
+    The slice list is small (at most one row per branch and entity), so it is
+    broadcast; on a raw store partitioned by those columns the semi-join also
+    lets Spark prune whole partitions, and digests are computed only for
+    slices that can match.
+    """
+    slices = broadcast_if_small(candidates.select(*SLICE_KEY).distinct())
+    return stored_versions(raw.join(slices, list(SLICE_KEY), "left_semi"), digests_comparable)
+
+
 def unseen_versions(pages: DataFrame, raw: DataFrame, digests_comparable: bool = False) -> DataFrame:
     """Versions in landed pages that the raw store does not hold yet.
 
@@ -77,7 +92,7 @@ def unseen_versions(pages: DataFrame, raw: DataFrame, digests_comparable: bool =
     The stored row wins whatever its extraction time.
     """
     batch = dedupe_batch(landed_versions(pages)).select(*RAW_COLUMNS)
-    stored = stored_versions(raw, digests_comparable)
+    stored = stored_in_slices(raw, batch, digests_comparable)
     return batch.join(stored, list(VERSION_KEY), "left_anti").select(*RAW_COLUMNS)
 
 
@@ -96,9 +111,8 @@ def append_versions(
     """New rows to append: the first copy of each version (smallest
     ``extracted_at``, then ``ingest_seq``) that the store does not hold."""
     first = first_arrivals(candidates, VERSION_KEY).select(*RAW_COLUMNS)
-    return first.join(stored_versions(raw, digests_comparable), list(VERSION_KEY), "left_anti").select(
-        *RAW_COLUMNS
-    )
+    stored = stored_in_slices(raw, first, digests_comparable)
+    return first.join(stored, list(VERSION_KEY), "left_anti").select(*RAW_COLUMNS)
 
 
 def append_load(

@@ -105,3 +105,19 @@ def ship_package(spark: SparkSession) -> None:
     )
     spark.sparkContext.addPyFile(archive)
     spark.conf.set(_SHIPPED_CONF, "true")
+
+
+def read_parquet_if_present(spark: SparkSession, path: str):
+    """The Parquet table at ``path``, or None when nothing was committed there.
+
+    Goes through Spark's file system layer, so it works for any storage the
+    cluster uses; a folder holding only an uncommitted attempt reads as absent.
+    """
+    from pyspark.errors import AnalysisException
+
+    try:
+        df = spark.read.parquet(path)
+        df.schema
+        return df
+    except AnalysisException:
+        return None

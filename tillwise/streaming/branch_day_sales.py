@@ -16,7 +16,6 @@ insertion exactly; the total is returned as a double.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Iterator
 
 import pandas as pd
@@ -28,7 +27,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from tillwise.functions import casts as C
 from tillwise.functions.json import attr, doc_id, parse
 from tillwise.operators.branches import branch_numbers
-from tillwise.session import run_folder, ship_package, use_utc
+from tillwise.session import read_parquet_if_present, run_folder, ship_package, use_utc
 from tillwise.sources.tables import RAW_SCHEMA, Tables
 from tillwise.streaming.ingest_stream import stream_table
 
@@ -150,11 +149,9 @@ def start_branch_day_sales(
 def branch_day_sales(spark: SparkSession, work: str) -> DataFrame:
     """The daily table: sum of all deltas so far; days whose orders all moved
     away disappear."""
-    out = f"{work}/deltas"
-    local = out[len("file:"):] if out.startswith("file:") else out
-    if not os.path.isdir(local) or not os.listdir(local):
+    deltas = read_parquet_if_present(spark, f"{work}/deltas")
+    if deltas is None:
         return spark.createDataFrame([], "tenant string, id_branch_nro int, day date, orders bigint, revenue double")
-    deltas = spark.read.parquet(out)
     summed = deltas.groupBy("tenant", "id_branch_nro", "day").agg(
         F.sum("orders").alias("orders"),
         F.sum("revenue").alias("revenue"),
