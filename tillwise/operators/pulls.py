@@ -21,15 +21,26 @@ PAGE_SIZE = 500
 
 def pull_status(pages: DataFrame) -> DataFrame:
     """Per pull: whether it has a ``done`` / ``failed`` marker, distinct pages
-    and the number of documents, counting an exactly repeated row once."""
-    rows = pages.dropDuplicates()
+    and the number of documents, counting an exactly repeated row once.
+
+    Repeated rows are recognised by a digest of the body, so the shuffle that
+    removes them carries a few small columns per page, never the bodies.
+    """
     is_page = F.col("status") == "page"
-    n_docs = F.coalesce(F.size(data_array(F.col("body"))), F.lit(0))
+    n_docs = F.coalesce(F.json_array_length(F.get_json_object(F.col("body"), "$.data")), F.lit(0))
+    rows = pages.select(
+        *PULL_KEY,
+        "page",
+        "status",
+        F.md5(F.coalesce(F.col("body"), F.lit(""))).alias("body_digest"),
+        F.col("body").isNull().alias("no_body"),
+        F.when(is_page, n_docs).otherwise(F.lit(0)).alias("n_docs"),
+    ).dropDuplicates([*PULL_KEY, "page", "status", "body_digest", "no_body"])
     return rows.groupBy(*PULL_KEY).agg(
         F.max(F.col("status") == "done").alias("has_done"),
         F.max(F.col("status") == "failed").alias("has_failed"),
         F.count_distinct(F.when(is_page, F.col("page"))).alias("pages"),
-        F.sum(F.when(is_page, F.greatest(n_docs, F.lit(0))).otherwise(F.lit(0))).cast("bigint").alias("records"),
+        F.sum("n_docs").cast("bigint").alias("records"),
     )
 
 
