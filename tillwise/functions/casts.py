@@ -58,9 +58,8 @@ def try_timestamp(text: Column) -> Column:
 
 
 def _strict(text: Column, parsed: Column, target: str, label: str) -> Column:
-    return F.when(text.isNotNull() & parsed.isNull(), _fail(text, target, label)).otherwise(
-        parsed
-    )
+    # The parse appears once: a NULL result from non-NULL text raises.
+    return F.coalesce(parsed, F.when(text.isNotNull(), _fail(text, target, label)))
 
 
 def to_double(text: Column, label: str = "field") -> Column:

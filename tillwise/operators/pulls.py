@@ -44,6 +44,22 @@ def pull_status(pages: DataFrame) -> DataFrame:
     )
 
 
+def pull_markers(pages: DataFrame) -> DataFrame:
+    """Per pull: whether it has a ``done`` and a ``failed`` marker. Reads only
+    the key and status columns, never the bodies."""
+    return pages.groupBy(*PULL_KEY).agg(
+        F.max(F.col("status") == "done").alias("has_done"),
+        F.max(F.col("status") == "failed").alias("has_failed"),
+    )
+
+
+def complete_pull_keys(pages: DataFrame) -> DataFrame:
+    """(tenant, branch_id, entity, extracted_at) of complete pulls, from the
+    markers alone."""
+    markers = pull_markers(pages)
+    return markers.where(is_complete(markers)).select(*PULL_KEY)
+
+
 def is_complete(status: DataFrame) -> Column:
     """A pull loads only when it ended with ``done`` and never ``failed``."""
     return F.col("has_done") & ~F.coalesce(F.col("has_failed"), F.lit(False))

@@ -17,10 +17,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.functions.json import content_digest, parse
-from tillwise.operators.branches import active_branch_keys, broadcast_if_small
+from tillwise.operators.branches import (
+    BranchIndex,
+    active_branch_keys,
+    as_index,
+    broadcast_if_small,
+    broadcast_within,
+)
 from tillwise.operators.pulls import (
     PAGE_SIZE,
     PULL_KEY,
+    complete_pull_keys,
     complete_pulls,
     envelope,
     page_documents,
@@ -70,18 +77,26 @@ def stored_versions(raw: DataFrame, digests_comparable: bool = False) -> DataFra
     )
 
 
-def stored_in_slices(
-    raw: DataFrame, candidates: DataFrame, digests_comparable: bool = False
-) -> DataFrame:
-    """Stored version keys of only the (tenant, entity, branch) slices that
-    ``candidates`` touch.
+def landed_slices(pages: DataFrame, entities: DataFrame | None = None) -> DataFrame:
+    """(tenant, entity, branch_id) with stored entity names of the slices that
+    landed pages touch, optionally only for the API ``entities`` given (a
+    one-column frame ``api_entity``). Reads three small columns, so its
+    size check is cheap; it holds at most one row per branch and entity."""
+    keys = pages.select("tenant", F.col("entity").alias("api_entity"), "branch_id").distinct()
+    if entities is not None:
+        keys = keys.join(entities, "api_entity", "left_semi")
+    return broadcast_if_small(
+        keys.select("tenant", F.regexp_replace("api_entity", "-", "_").alias("entity"), "branch_id")
+    )
 
-    The slice list is small (at most one row per branch and entity), so it is
-    broadcast; on a raw store partitioned by those columns the semi-join also
-    lets Spark prune whole partitions, and digests are computed only for
-    slices that can match.
+
+def stored_in_slices(raw: DataFrame, slices: DataFrame, digests_comparable: bool = False) -> DataFrame:
+    """Stored version keys of only the given (tenant, entity, branch) slices.
+
+    On a raw store partitioned by those columns the broadcast semi-join lets
+    Spark prune whole partitions, and digests are computed only for slices
+    that can match.
     """
-    slices = broadcast_if_small(candidates.select(*SLICE_KEY).distinct())
     return stored_versions(raw.join(slices, list(SLICE_KEY), "left_semi"), digests_comparable)
 
 
@@ -92,26 +107,40 @@ def unseen_versions(pages: DataFrame, raw: DataFrame, digests_comparable: bool =
     The stored row wins whatever its extraction time.
     """
     batch = dedupe_batch(landed_versions(pages)).select(*RAW_COLUMNS)
-    stored = stored_in_slices(raw, batch, digests_comparable)
+    stored = stored_in_slices(raw, landed_slices(pages), digests_comparable)
     return batch.join(stored, list(VERSION_KEY), "left_anti").select(*RAW_COLUMNS)
 
 
-def _loadable(pages: DataFrame, registry: DataFrame) -> DataFrame:
-    """Envelope rows of complete pulls from active registered branches."""
-    pulls = broadcast_if_small(complete_pulls(pages).select(*PULL_KEY))
-    keep = pages.join(pulls, list(PULL_KEY), "left_semi").join(
+def complete_pull_list(pages: DataFrame) -> DataFrame:
+    """Complete pulls, ready to broadcast. The list comes from the markers
+    alone (no bodies), so its size check is cheap."""
+    return broadcast_if_small(complete_pull_keys(pages))
+
+
+def loadable_pages(
+    pages: DataFrame, registry: DataFrame | BranchIndex, complete: DataFrame | None = None
+) -> DataFrame:
+    """Landed rows of complete pulls from active registered branches; the
+    pages never shuffle here, both filters are broadcast semi-joins."""
+    pulls = complete if complete is not None else complete_pull_list(pages)
+    return pages.join(pulls, list(PULL_KEY), "left_semi").join(
         active_branch_keys(registry), ["tenant", "branch_id"], "left_semi"
     )
-    return landed_versions(keep)
+
+
+def _loadable(pages: DataFrame, registry: DataFrame | BranchIndex) -> DataFrame:
+    """Envelope rows of complete pulls from active registered branches."""
+    return landed_versions(loadable_pages(pages, registry))
 
 
 def append_versions(
-    candidates: DataFrame, raw: DataFrame, digests_comparable: bool = False
+    candidates: DataFrame, raw: DataFrame, slices: DataFrame, digests_comparable: bool = False
 ) -> DataFrame:
     """New rows to append: the first copy of each version (smallest
-    ``extracted_at``, then ``ingest_seq``) that the store does not hold."""
+    ``extracted_at``, then ``ingest_seq``) that the store does not hold.
+    ``slices`` covers every (tenant, entity, branch) of the candidates."""
     first = first_arrivals(candidates, VERSION_KEY).select(*RAW_COLUMNS)
-    stored = stored_in_slices(raw, first, digests_comparable)
+    stored = stored_in_slices(raw, slices, digests_comparable)
     return first.join(stored, list(VERSION_KEY), "left_anti").select(*RAW_COLUMNS)
 
 
@@ -120,24 +149,36 @@ def append_load(
 ) -> tuple[DataFrame, DataFrame]:
     """(raw after the load, appended rows): unseen versions of all complete
     pulls of active branches. Applying it to its own output adds nothing."""
-    new = append_versions(_loadable(pages, registry), raw, digests_comparable)
+    index = BranchIndex(registry)
+    new = append_versions(_loadable(pages, index), raw, landed_slices(pages), digests_comparable)
     return raw.select(*RAW_COLUMNS).unionByName(new), new
 
 
-def _mode_by_entity(settings: DataFrame) -> DataFrame:
-    return broadcast_if_small(
-        settings.select(F.col("entity").alias("api_entity"), "load_mode").dropDuplicates(["api_entity"])
-    )
+def _mode_by_entity(settings: DataFrame, n_entities: int | None = None) -> DataFrame:
+    modes = settings.select(F.col("entity").alias("api_entity"), "load_mode").dropDuplicates(["api_entity"])
+    return broadcast_if_small(modes) if n_entities is None else broadcast_within(modes, n_entities)
+
 
+def entities_in_mode(settings: DataFrame, mode: str, n_entities: int | None = None) -> DataFrame:
+    """API entity names (``api_entity``) whose load mode is ``mode``."""
+    names = settings.where(F.col("load_mode") == mode).select(F.col("entity").alias("api_entity")).distinct()
+    return broadcast_if_small(names) if n_entities is None else broadcast_within(names, n_entities)
 
-def latest_snapshots(pages: DataFrame, registry: DataFrame, settings: DataFrame) -> DataFrame:
+
+def latest_snapshots(
+    pages: DataFrame,
+    registry: DataFrame | BranchIndex,
+    settings: DataFrame,
+    complete: DataFrame | None = None,
+    n_entities: int | None = None,
+) -> DataFrame:
     """(tenant, entity, branch_id, extracted_at) of the latest complete pull
     per slice of a full-refresh entity, from an active branch."""
-    full = settings.where(F.col("load_mode") == "full").select(F.col("entity").alias("api"))
+    full = entities_in_mode(settings, "full", n_entities).withColumnRenamed("api_entity", "api")
     pulls = (
-        complete_pulls(pages)
+        (complete if complete is not None else complete_pull_keys(pages))
         .join(active_branch_keys(registry), ["tenant", "branch_id"], "left_semi")
-        .join(broadcast_if_small(full), F.col("entity") == F.col("api"), "left_semi")
+        .join(full, F.col("entity") == F.col("api"), "left_semi")
     )
     latest = pulls.groupBy("tenant", "branch_id", "entity").agg(F.max("extracted_at").alias("extracted_at"))
     return latest.select(
@@ -149,10 +190,20 @@ def latest_snapshots(pages: DataFrame, registry: DataFrame, settings: DataFrame)
     )
 
 
-def full_refresh_rows(pages: DataFrame, snapshots: DataFrame) -> DataFrame:
+def entity_bound(settings: DataFrame) -> int:
+    """Upper bound on API entities: the settings' row count."""
+    return settings.count()
+
+
+def _slice_bound(index: BranchIndex, settings: DataFrame) -> int:
+    """Upper bound on (tenant, entity, branch) slices: branches x entities."""
+    return index.size * entity_bound(settings)
+
+
+def full_refresh_rows(pages: DataFrame, snapshots: DataFrame, bound: int) -> DataFrame:
     """Documents of the given snapshot pulls, one per (record_id, content)."""
-    keys = broadcast_if_small(
-        snapshots.select("tenant", "branch_id", F.col("api_entity").alias("entity"), "extracted_at")
+    keys = broadcast_within(
+        snapshots.select("tenant", "branch_id", F.col("api_entity").alias("entity"), "extracted_at"), bound
     )
     snap_pages = pages.join(keys, list(PULL_KEY), "left_semi")
     return dedupe_batch(landed_versions(snap_pages)).select(*RAW_COLUMNS)
@@ -167,11 +218,13 @@ def full_refresh_load(
     branch is replaced by its latest complete pull; an empty pull empties the
     slice. Every other row is kept as stored.
     """
-    snapshots = latest_snapshots(pages, registry, settings)
-    slices = broadcast_if_small(
-        snapshots.select("tenant", F.col("stored_entity").alias("entity"), "branch_id")
+    index = BranchIndex(registry)
+    bound = _slice_bound(index, settings)
+    snapshots = latest_snapshots(pages, index, settings)
+    slices = broadcast_within(
+        snapshots.select("tenant", F.col("stored_entity").alias("entity"), "branch_id"), bound
     )
-    rows = full_refresh_rows(pages, snapshots)
+    rows = full_refresh_rows(pages, snapshots, bound)
     kept = raw.select(*RAW_COLUMNS).join(slices, list(SLICE_KEY), "left_anti")
     return kept.unionByName(rows), rows, slices
 
@@ -182,14 +235,16 @@ def _cursor_by_pair(cursors: DataFrame) -> DataFrame:
     )
 
 
-def cursor_filter(versions: DataFrame, cursors: DataFrame, settings: DataFrame) -> DataFrame:
+def cursor_filter(
+    versions: DataFrame, cursors: DataFrame, settings: DataFrame, n_entities: int | None = None
+) -> DataFrame:
     """Keep what the source's creation-time filter would send.
 
     Documents of incremental entities need ``source_created_at`` at or after
     the pair's cursor floored to whole seconds (a NULL creation time drops);
     without a cursor everything is kept, as it is for full-refresh entities.
     """
-    modes = _mode_by_entity(settings)
+    modes = _mode_by_entity(settings, n_entities)
     with_cursor = versions.join(modes, "api_entity", "left").join(
         broadcast_if_small(_cursor_by_pair(cursors)), ["tenant", "branch_id", "api_entity"], "left"
     )
@@ -206,7 +261,11 @@ def incremental_scan(pages: DataFrame, cursors: DataFrame, settings: DataFrame)
     return cursor_filter(landed_versions(pages), cursors, settings).select(*RAW_COLUMNS)
 
 
-def cursor_upsert(pages: DataFrame, cursors: DataFrame, registry: DataFrame) -> DataFrame:
+def cursor_upsert(
+    pages: DataFrame,
+    cursors: DataFrame,
+    registry: DataFrame | BranchIndex,
+) -> DataFrame:
     """Cursors after the run: each pair with a complete, non-empty pull of an
     active branch moves to that pull's start time (the latest such pull, even
     if older than the stored cursor); every other cursor stays."""
@@ -328,17 +387,24 @@ def raw_ingest_plan(
     contents of full-refresh slices; ``cursors``: cursors after the run;
     ``audit``: the load audit per pull.
     """
-    loadable = _loadable(pages, registry)
-    modes = _mode_by_entity(settings)
-    typed = loadable.join(modes, "api_entity", "left")
-    incremental = typed.where(F.col("load_mode") == "incremental").drop("load_mode")
-    filtered = cursor_filter(incremental, cursors, settings).select(*RAW_COLUMNS)
-    appended = append_versions(filtered, raw, digests_comparable)
-
-    snapshots = latest_snapshots(pages, registry, settings)
-    replacement = full_refresh_rows(pages, snapshots)
-    slices = broadcast_if_small(
-        snapshots.select("tenant", F.col("stored_entity").alias("entity"), "branch_id")
+    index = BranchIndex(registry)
+    n_entities = entity_bound(settings)
+    bound = index.size * n_entities
+    complete = complete_pull_list(pages)
+    incremental_entities = entities_in_mode(settings, "incremental", n_entities)
+    incremental_pages = loadable_pages(pages, index, complete).join(
+        incremental_entities.withColumnRenamed("api_entity", "entity"), "entity", "left_semi"
+    )
+    versions = landed_versions(incremental_pages)
+    filtered = cursor_filter(versions, cursors, settings, n_entities).select(*RAW_COLUMNS)
+    appended = append_versions(
+        filtered, raw, landed_slices(pages, incremental_entities), digests_comparable
+    )
+
+    snapshots = latest_snapshots(pages, index, settings, complete, n_entities)
+    replacement = full_refresh_rows(pages, snapshots, bound)
+    slices = broadcast_within(
+        snapshots.select("tenant", F.col("stored_entity").alias("entity"), "branch_id"), bound
     )
     kept = raw.select(*RAW_COLUMNS).join(slices, list(SLICE_KEY), "left_anti")
     after = kept.unionByName(replacement).unionByName(appended)
@@ -347,7 +413,7 @@ def raw_ingest_plan(
         "appended": appended,
         "replacement": replacement,
         "replaced_slices": slices,
-        "cursors": cursor_upsert(pages, cursors, registry),
+        "cursors": cursor_upsert(pages, cursors, index),
         "audit": load_audit(pages),
     }
 
