@@ -1,0 +1,39 @@
+"""Combining batches and tenants into one table.
+
+Every key in the library starts with the tenant and the branch, so equal
+source ids from different branches or tenants never merge: these unions only
+stack rows. Many batches are better read as one multi-path scan
+(``spark.read.parquet(*paths)``), which Spark plans as a single scan.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Mapping
+from functools import reduce
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def union_batches(batches: Iterable[DataFrame]) -> DataFrame:
+    """Stack per-branch (or per-run) batches of one table by column name."""
+    frames = list(batches)
+    if not frames:
+        raise ValueError("no batches to combine")
+    return reduce(DataFrame.unionByName, frames)
+
+
+def union_tenants(by_tenant: Mapping[str, DataFrame]) -> DataFrame:
+    """Stack each tenant's table, tagging rows with their tenant.
+
+    A table that already has a ``tenant`` column keeps it only where it agrees
+    with the mapping's key; other rows would belong to another tenant.
+    """
+    frames = []
+    for tenant, df in by_tenant.items():
+        if "tenant" in df.columns:
+            df = df.where(F.col("tenant") == tenant)
+        else:
+            df = df.select(F.lit(tenant).alias("tenant"), *df.columns)
+        frames.append(df)
+    return union_batches(frames)

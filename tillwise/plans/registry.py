@@ -112,6 +112,45 @@ def extraction_status(registry: DataFrame, settings: DataFrame, cursors: DataFra
     )
 
 
+DEFAULT_AS_OF = _dt.datetime(2026, 7, 1, tzinfo=_dt.timezone.utc)
+DEFAULT_MAX_AGE = _dt.timedelta(days=2)
+
+
+def stale_cursors(
+    status: DataFrame,
+    as_of: _dt.datetime = DEFAULT_AS_OF,
+    max_age: _dt.timedelta = DEFAULT_MAX_AGE,
+) -> DataFrame:
+    """Active branch and entity pairs whose extraction is missing or older
+    than ``max_age`` at ``as_of``, for alerting on stalled pulls."""
+    as_of_col = F.lit(as_of).cast("timestamp")
+    age_hours = (F.unix_micros(as_of_col) - F.unix_micros(F.col("last_extracted_at"))) / F.lit(3_600_000_000)
+    return (
+        status.select(
+            "tenant",
+            "branch_id",
+            "id_branch_nro",
+            "entity",
+            "load_mode",
+            "last_extracted_at",
+            age_hours.alias("age_hours"),
+        )
+        .withColumn(
+            "state",
+            F.when(F.col("last_extracted_at").isNull(), F.lit("missing")).when(
+                F.col("age_hours") > max_age.total_seconds() / 3600, F.lit("stale")
+            ),
+        )
+        .where(F.col("state").isNotNull())
+    )
+
+
+def stale_cursors_job(spark: SparkSession, folder: str) -> DataFrame:
+    use_utc(spark)
+    t = Tables(spark, folder)
+    return stale_cursors(extraction_status(t.branch_registry(), t.entity_settings(), t.extraction_cursors()))
+
+
 def extraction_status_job(spark: SparkSession, folder: str) -> DataFrame:
     use_utc(spark)
     t = Tables(spark, folder)

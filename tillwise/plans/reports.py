@@ -13,12 +13,16 @@ import datetime as _dt
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillwise.operators.branches import broadcast_if_small
+from tillwise.functions import casts as C
+from tillwise.operators.branches import attach_branch, broadcast_if_small
 from tillwise.plans.gold import (
     GOLD_PAYMENT_METHODS_SQL,
     GOLD_PAYMENTS_SQL,
     GOLD_SALES_ORDERS_SQL,
     Gold,
+    a,
+    current_fields,
+    r,
 )
 from tillwise.plans.hierarchy import product_category_paths
 
@@ -296,6 +300,54 @@ def sales_by_root_category(g: Gold) -> DataFrame:
     )
 
 
+def payment_method_mix(g: Gold) -> DataFrame:
+    """Sale payments per payment method, branch and month, with each method's
+    share of the branch's sale payments that month.
+
+    Payments are reduced per method before the share is taken, so the window
+    only sees one row per method of a branch and month.
+    """
+    per_method = (
+        g.payments.where((F.col("transaction_type") == "SALE") & F.col("payment_date").isNotNull())
+        .groupBy("tenant", "id_branch_nro", _month(F.col("payment_date")).alias("month"), "payment_method_key")
+        .agg(F.count(F.lit(1)).alias("payments"), F.sum("amount").alias("amount"))
+    )
+    month_total = F.sum("amount").over(Window.partitionBy("tenant", "id_branch_nro", "month"))
+    methods = g.payment_methods.select("tenant", "payment_method_key", "payment_method")
+    return per_method.withColumn(
+        "share", F.when(month_total != 0, F.col("amount") / month_total)
+    ).join(methods, ["tenant", "payment_method_key"], "left").select(
+        "tenant", "id_branch_nro", "month", "payment_method_key", "payment_method", "payments", "amount", "share"
+    )
+
+
+def discounts_by_branch_month(g: Gold) -> DataFrame:
+    """Discounts granted per branch and month of the discounted sale.
+
+    Uses the current version of every discount (the same recipe as the gold
+    tables), linked to its sale by key; a discount whose sale is unknown or
+    undated falls in the NULL month.
+    """
+    current = attach_branch(
+        current_fields(g.raw, "discounts", {"amount": a("amount"), "sale": r("sale")}), g.index
+    ).select(
+        "tenant",
+        "id_branch_nro",
+        C.key(F.col("sale"), F.col("id_branch_nro")).alias("order_key"),
+        C.to_double(F.col("amount"), "amount").alias("amount"),
+    )
+    orders = g.sales_orders.select("tenant", "order_key", _month(F.col("date_order")).alias("month"))
+    return (
+        current.join(orders, ["tenant", "order_key"], "left")
+        .groupBy("tenant", "id_branch_nro", "month")
+        .agg(
+            F.count(F.lit(1)).alias("discounts"),
+            F.count_distinct("order_key").alias("discounted_orders"),
+            F.sum("amount").alias("amount"),
+        )
+    )
+
+
 # --- entry points over a table folder -------------------------------------------
 
 
@@ -339,6 +391,14 @@ def sales_by_root_category_job(spark: SparkSession, folder: str) -> DataFrame:
     return sales_by_root_category(Gold.at(spark, folder))
 
 
+def payment_method_mix_job(spark: SparkSession, folder: str) -> DataFrame:
+    return payment_method_mix(Gold.at(spark, folder))
+
+
+def discounts_by_branch_month_job(spark: SparkSession, folder: str) -> DataFrame:
+    return discounts_by_branch_month(Gold.at(spark, folder))
+
+
 # --- reference SQL (DuckDB) ---------------------------------------------------------
 # Independent statements of some reports over the reference gold SQL, with the
 # session zone at UTC. Tests compare the Spark plans with them.
