@@ -20,7 +20,6 @@ from tillwise.functions.json import content_digest, parse
 from tillwise.operators.branches import (
     BranchIndex,
     active_branch_keys,
-    as_index,
     broadcast_if_small,
     broadcast_within,
 )
