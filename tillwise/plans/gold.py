@@ -16,7 +16,6 @@ Only the text fields a table needs travel through the shuffle of step 3.
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -428,12 +427,20 @@ GOLD_TABLES: list[tuple[str, Callable[..., DataFrame], str]] = [
 
 
 class Gold:
-    """The gold tables of one (raw, registry) pair, each built once on demand."""
+    """The gold tables of one (raw, registry) pair, each built once on demand.
 
-    def __init__(self, raw: DataFrame, registry: DataFrame):
+    With ``published`` (a session where a refresh has published the gold
+    tables), a table that is published is read from its materialised files
+    instead of being rebuilt from the raw store, which is how reports should
+    run between refreshes.
+    """
+
+    def __init__(self, raw: DataFrame, registry: DataFrame, published: SparkSession | None = None):
         self.raw = raw
         self.registry = registry
         self.index = BranchIndex(registry)
+        self.published = published
+        self._tables: dict[str, DataFrame] = {}
 
     @classmethod
     def at(cls, spark: SparkSession, folder: str) -> Gold:
@@ -442,55 +449,65 @@ class Gold:
         return cls(t.raw_records(), t.branch_registry())
 
     def table(self, name: str) -> DataFrame:
-        return getattr(self, name.removeprefix("gold_"))
-
-    @cached_property
+        if name not in self._tables:
+            if self.published is not None and self.published.catalog.tableExists(name):
+                self._tables[name] = self.published.table(name)
+            elif name == "gold_branches":
+                self._tables[name] = gold_branches(self.registry)
+            else:
+                self._tables[name] = _BUILDERS[name](self.raw, self.index)
+        return self._tables[name]
+
+    @property
     def branches(self) -> DataFrame:
-        return gold_branches(self.registry)
+        return self.table("gold_branches")
 
-    @cached_property
+    @property
     def product_categories(self) -> DataFrame:
-        return gold_product_categories(self.raw, self.index)
+        return self.table("gold_product_categories")
 
-    @cached_property
+    @property
     def payment_methods(self) -> DataFrame:
-        return gold_payment_methods(self.raw, self.index)
+        return self.table("gold_payment_methods")
 
-    @cached_property
+    @property
     def products(self) -> DataFrame:
-        return gold_products(self.raw, self.index)
+        return self.table("gold_products")
 
-    @cached_property
+    @property
     def sales_orders(self) -> DataFrame:
-        return gold_sales_orders(self.raw, self.index)
+        return self.table("gold_sales_orders")
 
-    @cached_property
+    @property
     def payments(self) -> DataFrame:
-        return gold_payments(self.raw, self.index)
+        return self.table("gold_payments")
 
-    @cached_property
+    @property
     def expenses(self) -> DataFrame:
-        return gold_expenses(self.raw, self.index)
+        return self.table("gold_expenses")
 
-    @cached_property
+    @property
     def providers(self) -> DataFrame:
-        return gold_providers(self.raw, self.index)
+        return self.table("gold_providers")
 
-    @cached_property
+    @property
     def sales_order_lines(self) -> DataFrame:
-        return gold_sales_order_lines(self.raw, self.index)
+        return self.table("gold_sales_order_lines")
 
-    @cached_property
+    @property
     def expense_categories(self) -> DataFrame:
-        return gold_expense_categories(self.raw, self.index)
+        return self.table("gold_expense_categories")
 
-    @cached_property
+    @property
     def product_category_details(self) -> DataFrame:
-        return gold_product_category_details(self.raw, self.index)
+        return self.table("gold_product_category_details")
 
-    @cached_property
+    @property
     def product_prices_by_branch(self) -> DataFrame:
-        return gold_product_prices_by_branch(self.raw, self.index)
+        return self.table("gold_product_prices_by_branch")
+
+
+_BUILDERS: dict[str, Callable[..., DataFrame]] = {name: builder for name, builder, _ in GOLD_TABLES}
 
 
 # --- entry points over a table folder -------------------------------------------
