@@ -93,9 +93,15 @@ STRICT_CASTS = {
 }
 
 
+# The creation time kept in the envelope must begin with the date itself.
+_DATE_START = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"
+
+
 def lenient_timestamp(text: Column) -> Column:
     """Instant from text starting ``yyyy-MM-dd``; anything else gives NULL."""
-    return try_timestamp(text)
+    return F.when(text.rlike(_DATE_START), text.try_cast("timestamp")).otherwise(
+        F.lit(None).cast("timestamp")
+    )
 
 
 def truncate(text: Column, length: int) -> Column:

@@ -112,11 +112,20 @@ def sale_versions(raw_stream: DataFrame, registry: DataFrame) -> DataFrame:
     return fields.join(branch_numbers(registry), ["tenant", "branch_id"], "inner").drop("id")
 
 
+STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def start_branch_day_sales(
     spark: SparkSession, raw_stream: DataFrame, registry: DataFrame, work: str, available_now: bool = True
 ) -> StreamingQuery:
+    """Start the stream. The state holds one row per sale ever seen, so
+    unless the session names a state store, the RocksDB one is used: it keeps
+    state on local disk with bounded memory instead of in the executor heap."""
     use_utc(spark)
     ship_package(spark)
+    if spark.conf.get(STATE_STORE_CONF, None) is None:
+        spark.conf.set(STATE_STORE_CONF, ROCKSDB_PROVIDER)
     deltas = sale_versions(raw_stream, registry).groupBy("tenant", "branch_id", "record_id").applyInPandasWithState(
         track_current_sale, DELTA_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
     )
