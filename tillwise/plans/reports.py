@@ -348,6 +348,67 @@ def discounts_by_branch_month(g: Gold) -> DataFrame:
     )
 
 
+def customer_activity(g: Gold) -> DataFrame:
+    """First and last sale, orders and revenue per customer and branch.
+
+    Customers are per branch (source ids restart in every branch), so the
+    customer key is ``<customer id>-<branch number>``. Sales use their
+    current version, as in the order fact; the customer's name comes from its
+    current version. Sales whose current version has no customer are left
+    out.
+    """
+    sales = attach_branch(
+        current_fields(
+            g.raw,
+            "sales",
+            {"total": a("total"), "created": a("createdAt"), "customer": r("customer")},
+        ),
+        g.index,
+    ).select(
+        "tenant",
+        "id_branch_nro",
+        C.key(F.col("customer"), F.col("id_branch_nro")).alias("customer_key"),
+        C.to_double(F.col("total"), "total").alias("amount_total"),
+        C.to_timestamp(F.col("created"), "createdAt").alias("date_order"),
+    ).where(F.col("customer_key").isNotNull())
+    per_customer = sales.groupBy("tenant", "id_branch_nro", "customer_key").agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.sum("amount_total").alias("revenue"),
+        F.min("date_order").alias("first_order_at"),
+        F.max("date_order").alias("last_order_at"),
+    )
+    names = attach_branch(current_fields(g.raw, "customers", {"name": a("name")}), g.index).select(
+        "tenant",
+        C.key(F.col("id"), F.col("id_branch_nro")).alias("customer_key"),
+        F.col("name").alias("customer_name"),
+    )
+    return per_customer.join(names, ["tenant", "customer_key"], "left").select(
+        "tenant",
+        "id_branch_nro",
+        "customer_key",
+        "customer_name",
+        "orders",
+        "revenue",
+        "first_order_at",
+        "last_order_at",
+    )
+
+
+def inactive_branch_sales(g: Gold) -> DataFrame:
+    """Sales still present for branches registered as inactive, per branch and
+    month: the order fact keeps them, the branch dimension does not."""
+    inactive = broadcast_if_small(
+        g.registry.dropDuplicates(["tenant", "branch_id"])
+        .where(~F.coalesce(F.col("is_active"), F.lit(False)))
+        .select("tenant", "id_branch_nro", "branch_id", F.col("is_active"))
+    )
+    return (
+        g.sales_orders.join(inactive, ["tenant", "id_branch_nro"], "inner")
+        .groupBy("tenant", "id_branch_nro", "branch_id", "is_active", _month(F.col("date_order")).alias("month"))
+        .agg(F.count(F.lit(1)).alias("orders"), F.sum("amount_total").alias("revenue"))
+    )
+
+
 # --- entry points over a table folder -------------------------------------------
 
 
@@ -399,6 +460,14 @@ def discounts_by_branch_month_job(spark: SparkSession, folder: str) -> DataFrame
     return discounts_by_branch_month(Gold.at(spark, folder))
 
 
+def customer_activity_job(spark: SparkSession, folder: str) -> DataFrame:
+    return customer_activity(Gold.at(spark, folder))
+
+
+def inactive_branch_sales_job(spark: SparkSession, folder: str) -> DataFrame:
+    return inactive_branch_sales(Gold.at(spark, folder))
+
+
 # --- reference SQL (DuckDB) ---------------------------------------------------------
 # Independent statements of some reports over the reference gold SQL, with the
 # session zone at UTC. Tests compare the Spark plans with them.
