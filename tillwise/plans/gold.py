@@ -561,7 +561,7 @@ def gold_product_prices_by_branch_job(spark: SparkSession, folder: str) -> DataF
     return Gold.at(spark, folder).product_prices_by_branch
 
 
-# --- reference SQL (DuckDB) ---------------------------------------------------------
+# --- DuckDB statements ---------------------------------------------------------------
 # Independent statements of what some gold tables hold, over tables registered
 # as views under their names, with the session zone at UTC. Tests compare the
 # Spark plans with them.

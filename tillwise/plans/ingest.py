@@ -460,7 +460,7 @@ def sparse_fields_scan_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 
-# --- reference SQL (DuckDB) ---------------------------------------------------------
+# --- DuckDB statements ---------------------------------------------------------------
 # An independent statement of the load audit; tests compare with it.
 
 LOAD_AUDIT_SQL = """

@@ -239,7 +239,7 @@ def product_price_history_job(spark: SparkSession, folder: str) -> DataFrame:
     return product_price_history(Tables(spark, folder).raw_records())
 
 
-# --- reference SQL (DuckDB) ---------------------------------------------------------
+# --- DuckDB statements ---------------------------------------------------------------
 # Independent statements of some raw-store queries; tests compare with them.
 
 LATEST_VERSION_SQL = """

@@ -157,7 +157,7 @@ def extraction_status_job(spark: SparkSession, folder: str) -> DataFrame:
     return extraction_status(t.branch_registry(), t.entity_settings(), t.extraction_cursors())
 
 
-# --- reference SQL (DuckDB) ---------------------------------------------------------
+# --- DuckDB statements ---------------------------------------------------------------
 # An independent statement of the extraction plan; tests compare with it.
 
 EXTRACTION_STATUS_SQL = """

@@ -468,8 +468,8 @@ def inactive_branch_sales_job(spark: SparkSession, folder: str) -> DataFrame:
     return inactive_branch_sales(Gold.at(spark, folder))
 
 
-# --- reference SQL (DuckDB) ---------------------------------------------------------
-# Independent statements of some reports over the reference gold SQL, with the
+# --- DuckDB statements ---------------------------------------------------------------
+# Independent statements of some reports over the gold statements above, with the
 # session zone at UTC. Tests compare the Spark plans with them.
 
 SALES_BY_BRANCH_MONTH_SQL = f"""
