@@ -69,15 +69,6 @@ def new_run_id() -> str:
     return f"{stamp}-{uuid.uuid4().hex[:8]}"
 
 
-def local_path(path: str) -> str | None:
-    """The file-system path behind ``path`` when it is a local one, else None."""
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    if "://" in path:
-        return None
-    return path if os.path.isabs(path) else None
-
-
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new, empty folder for one run of ``job`` under the warehouse."""
     return f"{warehouse_dir(spark).rstrip('/')}/{job}/run-{new_run_id()}"
