@@ -1,0 +1,70 @@
+"""Neighbours in order within a key, without putting one key in one task.
+
+A window ``lag``/``lead`` partitioned by the key sends every row of a key to
+one task, so a key holding a large share of the rows would stall on one
+executor. Here the rows are instead range-partitioned by (key, order): the
+sampled boundaries split even a single huge key over several partitions of
+similar size. Each partition is scanned in order, and the first row of a
+partition takes its neighbour from the last row of the previous non-empty
+partition; that boundary table has one row per partition and is broadcast.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+
+def _partitions(df: DataFrame, partitions: int | None) -> int:
+    if partitions:
+        return partitions
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+
+
+def with_previous(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    values: Sequence[str],
+    partitions: int | None = None,
+    descending: bool = False,
+) -> DataFrame:
+    """Add ``prev_<value>`` and ``has_prev``: the values of the row just before
+    each row within its key, in ``order`` (or just after it when
+    ``descending``). Rows equal in key and order are ordered arbitrarily."""
+    cols = [*keys, *order]
+
+    def sort(c: str) -> Column:
+        # NULLs sort as the smallest value, as in struct comparison below.
+        return F.col(c).desc_nulls_last() if descending else F.col(c).asc_nulls_first()
+
+    n = _partitions(df, partitions)
+    ranged = df.repartitionByRange(n, *[sort(c) for c in cols]).withColumn("_part", F.spark_partition_id())
+    in_part = Window.partitionBy("_part").orderBy(*[sort(c) for c in cols])
+    carried = [*keys, *values]
+    scanned = ranged.select(
+        "*",
+        F.row_number().over(in_part).alias("_pos"),
+        *[F.lag(c).over(in_part).alias(f"_lag_{c}") for c in carried],
+    )
+    position = F.struct(*[F.col(c) for c in cols])
+    pick_last = F.min_by if descending else F.max_by
+    last_of_part = ranged.groupBy("_part").agg(pick_last(F.struct(*carried), position).alias("_last"))
+    # One row per partition: the previous non-empty partition's last row.
+    boundary = F.broadcast(
+        last_of_part.select("_part", F.lag("_last").over(Window.orderBy("_part")).alias("_before"))
+    )
+    joined = scanned.join(boundary, "_part", "left")
+    first = F.col("_pos") == 1
+    prev = {c: F.when(first, F.col(f"_before.{c}")).otherwise(F.col(f"_lag_{c}")) for c in carried}
+    same_key = F.lit(True)
+    for k in keys:
+        same_key = same_key & prev[k].eqNullSafe(F.col(k))
+    has_prev = F.coalesce(same_key & (~first | F.col("_before").isNotNull()), F.lit(False))
+    return joined.select(
+        *df.columns,
+        *[F.when(has_prev, prev[v]).alias(f"prev_{v}") for v in values],
+        has_prev.alias("has_prev"),
+    )

@@ -3,12 +3,13 @@ version statistics and the change history of prices."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.functions import casts as C
-from tillwise.functions.json import attr, doc_id, parse
+from tillwise.functions.json import attr, parse
 from tillwise.operators.branches import broadcast_if_small, registered
+from tillwise.operators.sequence import with_previous
 from tillwise.operators.versions import RECORD_KEY, current_versions
 from tillwise.session import use_utc
 from tillwise.sources.tables import RAW_COLUMNS, Tables
@@ -167,42 +168,41 @@ def uncastable_values(raw: DataFrame) -> DataFrame:
     )
 
 
-def product_price_history(raw: DataFrame) -> DataFrame:
+def product_price_history(raw: DataFrame, partitions: int | None = None) -> DataFrame:
     """Every change of a product's price as validity intervals per branch.
 
-    Versions are ordered per record (a handful each), the first version and
-    every price change are kept, and each kept row is valid until the next.
+    A version is kept when it is its record's first or its price differs from
+    the version before it (a change to or from NULL counts); it is valid until
+    the next kept version. Neighbouring versions are found with a
+    range-partitioned scan, so a product with a very long history is split
+    over several tasks instead of landing in one.
     """
-    versions = raw.where(F.col("entity") == "products").select(
-        "tenant", "branch_id", "record_id", "extracted_at", "ingest_seq", "payload_checksum",
-        parse(F.col("payload")).alias("doc"),
-    )
-    priced = versions.select(
-        "tenant", "branch_id", "record_id", "extracted_at", "ingest_seq", "payload_checksum",
-        doc_id(F.col("doc")).alias("id"),
-        C.to_double(attr(F.col("doc"), "price"), "price").alias("price"),
-    ).where(F.col("id").isNotNull())
-    order = Window.partitionBy("tenant", "branch_id", "record_id").orderBy(
-        "extracted_at", "ingest_seq", "payload_checksum"
+    order = ["extracted_at", "ingest_seq", "payload_checksum"]
+    record = ["tenant", "branch_id", "record_id"]
+    versions = (
+        raw.where(F.col("entity") == "products")
+        .where(F.get_json_object(F.col("payload"), "$.id").isNotNull())
+        .select(
+            *record,
+            *order,
+            C.to_double(attr(parse(F.col("payload")), "price"), "price").alias("price"),
+        )
     )
-    previous = F.lag("price").over(order)
-    first = F.row_number().over(order) == 1
-    changes = priced.select(
-        "tenant", "branch_id", "record_id", "extracted_at", "ingest_seq", "payload_checksum", "price",
-        previous.alias("previous_price"),
-        first.alias("first"),
-    ).where(F.col("first") | ~F.col("price").eqNullSafe(F.col("previous_price")))
-    kept_order = Window.partitionBy("tenant", "branch_id", "record_id").orderBy(
-        "extracted_at", "ingest_seq", "payload_checksum"
+    with_prev = with_previous(versions, record, order, ["price"], partitions)
+    changes = with_prev.where(
+        ~F.col("has_prev") | ~F.col("price").eqNullSafe(F.col("prev_price"))
+    ).select(*record, *order, "price", F.col("prev_price").alias("previous_price"))
+    with_next = with_previous(
+        changes, record, order, ["extracted_at"], partitions, descending=True
     )
-    return changes.select(
+    return with_next.select(
         "tenant",
         "branch_id",
         F.col("record_id").alias("product_id"),
         F.col("extracted_at").alias("valid_from"),
-        F.lead("extracted_at").over(kept_order).alias("valid_to"),
+        F.col("prev_extracted_at").alias("valid_to"),
         "price",
-        F.when(~F.col("first"), F.col("previous_price")).alias("previous_price"),
+        "previous_price",
     )
 
 
