@@ -45,9 +45,3 @@ def current_versions(df: DataFrame, keys: Sequence[str] = RECORD_KEY) -> DataFra
 def first_arrivals(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The first copy per ``keys``: smallest ``extracted_at``, then ``ingest_seq``."""
     return top_per_key(df, keys, earliest_first())
-
-
-def with_current_flag(df: DataFrame, keys: Sequence[str] = RECORD_KEY) -> DataFrame:
-    """Adds ``is_current``: whether the row is its record's current version."""
-    w = Window.partitionBy(*keys).orderBy(*latest_first())
-    return df.withColumn("is_current", F.row_number().over(w) == 1)
