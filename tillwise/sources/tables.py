@@ -109,12 +109,26 @@ def table_path(folder: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read one table, with its fixed schema when the library owns one."""
-    reader = spark.read
+    """Read one table, with its fixed schema when the library owns one.
+
+    On storage the driver cannot list directly, the single-file form is tried
+    first and the dataset folder second, through Spark's own file system.
+    """
+    from pyspark.errors import AnalysisException
+
     schema = SCHEMAS.get(name)
-    if schema is not None:
-        reader = reader.schema(schema)
-    df = reader.parquet(table_path(folder, name))
+
+    def load(path: str) -> DataFrame:
+        reader = spark.read if schema is None else spark.read.schema(schema)
+        return reader.parquet(path)
+
+    path = table_path(folder, name)
+    try:
+        df = load(path)
+    except AnalysisException:
+        if not path.endswith(".parquet"):
+            raise
+        df = load(path[: -len(".parquet")])
     if schema is not None:
         df = df.select(*[f.name for f in schema.fields])
     return df
