@@ -41,8 +41,9 @@ DELTA_SCHEMA = (
 )
 _DELTA_COLUMNS = ["tenant", "branch_id", "record_id", "id_branch_nro", "total", "created", "sign"]
 
-# Revenue is summed at this precision so retractions cancel exactly.
-REVENUE_DECIMAL = "decimal(38,10)"
+# Revenue is summed at this precision so retractions cancel exactly; six
+# decimals keep money amounts exact and leave 32 digits for the total.
+REVENUE_DECIMAL = "decimal(38,6)"
 
 
 def _order(row) -> tuple:
@@ -144,7 +145,7 @@ def start_branch_day_sales(
             "id_branch_nro",
             F.to_date(created).alias("day"),
             F.col("sign").cast("long").alias("orders"),
-            (amount.cast(REVENUE_DECIMAL) * F.col("sign")).alias("revenue"),
+            (amount.try_cast(REVENUE_DECIMAL) * F.col("sign")).alias("revenue"),
             F.when(amount.isNotNull(), F.col("sign")).otherwise(F.lit(0)).cast("long").alias("priced"),
             F.when(bad, F.col("sign")).otherwise(F.lit(0)).cast("long").alias("uncastable"),
         ).write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
