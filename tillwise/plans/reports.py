@@ -231,8 +231,9 @@ def expense_aging(g: Gold, as_of: _dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     )
 
 
-# Relative rank error of the quantile sketch: 1 / accuracy of the group size.
-QUANTILE_ACCURACY = 10_000
+# Relative rank error of the quantile sketch is 1 / accuracy of the group
+# size: 0.1%, inside the report's 1% tolerance, with a small sketch per group.
+QUANTILE_ACCURACY = 1_000
 
 
 def approx_ticket_quantiles(g: Gold, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
