@@ -260,23 +260,20 @@ def incremental_scan(pages: DataFrame, cursors: DataFrame, settings: DataFrame)
     return cursor_filter(landed_versions(pages), cursors, settings).select(*RAW_COLUMNS)
 
 
-def cursor_upsert(
-    pages: DataFrame,
-    cursors: DataFrame,
-    registry: DataFrame | BranchIndex,
+def advance_cursors(
+    loading: DataFrame, cursors: DataFrame, registry: DataFrame | BranchIndex
 ) -> DataFrame:
-    """Cursors after the run: each pair with a complete, non-empty pull of an
-    active branch moves to that pull's start time (the latest such pull, even
-    if older than the stored cursor); every other cursor stays."""
-    loading = (
-        complete_pulls(pages)
-        .where(F.col("records") > 0)
-        .join(active_branch_keys(registry), ["tenant", "branch_id"], "left_semi")
+    """Cursors after a run, given the pulls that loaded (tenant, branch_id,
+    entity, extracted_at): each pair of an active branch moves to its latest
+    loading pull's start time, even if older than the stored cursor; every
+    other cursor stays, NULL ones included."""
+    moved = (
+        loading.join(active_branch_keys(registry), ["tenant", "branch_id"], "left_semi")
         .groupBy("tenant", "branch_id", "entity")
         .agg(F.max("extracted_at").alias("moved_to"))
     )
     stored = cursors.dropDuplicates(["tenant", "branch_id", "entity"])
-    return stored.join(loading, ["tenant", "branch_id", "entity"], "full").select(
+    return stored.join(moved, ["tenant", "branch_id", "entity"], "full").select(
         "tenant",
         "branch_id",
         "entity",
@@ -286,6 +283,24 @@ def cursor_upsert(
     )
 
 
+def cursor_upsert(
+    pages: DataFrame,
+    cursors: DataFrame,
+    registry: DataFrame | BranchIndex,
+) -> DataFrame:
+    """Cursors after the run: each pair with a complete, non-empty pull of an
+    active branch moves to that pull's start time (the latest such pull, even
+    if older than the stored cursor); every other cursor stays."""
+    loading = complete_pulls(pages).where(F.col("records") > 0).select(*PULL_KEY)
+    return advance_cursors(loading, cursors, registry)
+
+
+def cursors_from_audit(audit: DataFrame, cursors: DataFrame, registry: DataFrame | BranchIndex) -> DataFrame:
+    """The same cursors from a run's load audit: a ``loaded`` pull is exactly
+    a complete, non-empty one, so the pages need not be read again."""
+    return advance_cursors(audit.where(F.col("outcome") == "loaded").select(*PULL_KEY), cursors, registry)
+
+
 def load_audit(pages: DataFrame) -> DataFrame:
     """Per pull: distinct pages, documents and outcome (loaded, empty, failed).
 
@@ -383,8 +398,8 @@ def raw_ingest_plan(
 
     ``raw``: the store after the run; ``appended``: new versions of
     incremental entities; ``replacement`` and ``replaced_slices``: the new
-    contents of full-refresh slices; ``cursors``: cursors after the run;
-    ``audit``: the load audit per pull.
+    contents of full-refresh slices; ``audit``: the load audit per pull
+    (cursors follow from it with :func:`cursors_from_audit`).
     """
     index = BranchIndex(registry)
     n_entities = entity_bound(settings)
@@ -412,7 +427,6 @@ def raw_ingest_plan(
         "appended": appended,
         "replacement": replacement,
         "replaced_slices": slices,
-        "cursors": cursor_upsert(pages, cursors, index),
         "audit": load_audit(pages),
     }
 

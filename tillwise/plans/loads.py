@@ -72,7 +72,7 @@ def raw_ingest_run(
 
     Reads the landed pages (fixed schema), loads only complete pulls of active
     branches, replaces full-refresh slices, appends unseen versions of
-    incremental entities, and writes the moved cursors and the load audit
+    incremental entities, and writes the load audit and the cursors it moves
     under ``out``. The new rows are computed before the store changes: the
     replacement and the appended rows are written to ``out`` first and read
     back from there, so neither write reads the files it replaces.
@@ -81,8 +81,9 @@ def raw_ingest_run(
     write_table(plan["replacement"], f"{out}/replacement")
     write_table(plan["appended"], f"{out}/appended")
     write_table(plan["replaced_slices"], f"{out}/replaced_slices")
-    write_table(plan["cursors"], f"{out}/extraction_cursors")
     write_table(plan["audit"], f"{out}/load_audit")
+    audit = spark.read.parquet(f"{out}/load_audit")
+    write_table(ingest.cursors_from_audit(audit, cursors, registry), f"{out}/extraction_cursors")
     replacement = spark.read.parquet(f"{out}/replacement")
     slices = spark.read.parquet(f"{out}/replaced_slices")
     store.replace_slices(replacement, slices)
