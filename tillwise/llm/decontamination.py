@@ -4,7 +4,7 @@ The items form a small inverted index with BM25 weights, divided by what an item
 would score against itself, so that a passage's score is the weighted share of the
 item's words that it holds. Every passage of every document is a query. Postings
 are grouped in blocks with their largest weights, and only items that could reach
-the threshold are scored (block-max WAND). A retrieved item counts as leaked when
+the threshold are looked at (block-max WAND). A retrieved item counts as leaked when
 the document holds at least `OVERLAP` of its five-word shingles, and at least half
 of its answer's words where the item has an answer line.
 """
@@ -16,6 +16,7 @@ from bisect import bisect_left
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import repeat
 from math import log
 
 import numpy as np
@@ -30,7 +31,7 @@ SHINGLE = 5
 OVERLAP = 0.8
 THRESHOLD = 0.6  # weighted share of an item's words that a passage has to hold
 PASSAGE = 64  # words; passages are twice as long and overlap by half
-BLOCK = 16  # items
+BLOCKS = 32  # groups of parts with their own largest weights
 SHARD = 20_000  # items indexed at a time
 _WORD = re.compile(r"[^\W_]+")
 
@@ -70,63 +71,72 @@ class ItemIndex:
             for w, x in weight.items():
                 postings[w].append((n, x / whole))
         self.postings = {w: ([n for n, _ in p], [x for _, x in p]) for w, p in postings.items()}
-        self.largest = {w: max(x) for w, (_, x) in self.postings.items()}
-        self.blocks = {w: self._block_max(*p) for w, p in self.postings.items()}
-
-    @staticmethod
-    def _block_max(parts: list[int], weights: list[float]) -> dict[int, float]:
-        most: dict[int, float] = {}
-        for n, x in zip(parts, weights, strict=True):
-            most[n // BLOCK] = max(x, most.get(n // BLOCK, 0.0))
-        return most
-
-    def search(self, words: set[str], threshold: float = THRESHOLD) -> list[tuple[int, float]]:
-        """Parts that score at least the threshold, by block-max WAND."""
-        cursors = [[self.postings[w][0][0], 0, w] for w in words if w in self.postings]
-        found = []
+        self.numbers = {w: i for i, w in enumerate(self.postings)}
+        self.words = list(self.postings)
+        self.block = max(1, -(-len(parts) // BLOCKS))
+        # The largest weight of each word in each block of parts.
+        self.block_max = np.zeros((len(self.words), BLOCKS), np.float32)
+        for i, (numbers, weights) in enumerate(self.postings.values()):
+            np.maximum.at(self.block_max[i], np.array(numbers) // self.block, weights)
+
+    def promising(self, words: list[str]) -> Iterator[tuple[set[str], int]]:
+        """Passages of a text with the blocks whose parts could reach the threshold.
+
+        A passage's bound for a block adds up its distinct words' largest weights there.
+        """
+        found = np.fromiter(map(self.numbers.get, words, repeat(-1)), np.int64, len(words))
+        at = np.flatnonzero(found >= 0)
+        if not len(at):
+            return
+        # A word stands in the passage that starts before it and in the one before that.
+        passage, word = at // PASSAGE, found[at]
+        keys = np.unique(np.concatenate([passage * len(self.words) + word, (np.maximum(passage - 1, 0)) * len(self.words) + word]))
+        passage, word = np.divmod(keys, len(self.words))
+        first = np.flatnonzero(np.diff(passage, prepend=-1))
+        bounds = np.add.reduceat(self.block_max[word], first, axis=0)
+        for i, block in zip(*np.nonzero(bounds >= THRESHOLD - 1e-4), strict=True):
+            end = first[i + 1] if i + 1 < len(first) else len(word)
+            yield {self.words[w] for w in word[first[i] : end]}, int(block)
+
+    def search(self, words: set[str], block: int) -> list[tuple[int, float]]:
+        """Parts of a block that score at least the threshold. The cursors of the words'
+        postings skip parts that their largest weights together cannot lift that far (WAND)."""
+        start, stop = block * self.block, (block + 1) * self.block
+        cursors, found = [], []
+        for w in words:
+            numbers, _ = self.postings[w]
+            at = bisect_left(numbers, start)
+            if at < len(numbers) and numbers[at] < stop:
+                cursors.append([numbers[at], at, w, float(self.block_max[self.numbers[w], block])])
         while cursors:
             cursors.sort(key=lambda c: c[0])
             bound, pivot = 0.0, None
-            for i, (part, _, w) in enumerate(cursors):
-                bound += self.largest[w]
-                if bound >= threshold - 1e-9:
+            for part, _, _, most in cursors:
+                bound += most
+                if bound >= THRESHOLD - 1e-4:
                     pivot = part
-                    last = i
                     break
             if pivot is None:
                 break
-            while last + 1 < len(cursors) and cursors[last + 1][0] == pivot:
-                last += 1
-            block = pivot // BLOCK
-            if sum(self.blocks[w].get(block, 0.0) for _, _, w in cursors[: last + 1]) < threshold - 1e-9:
-                # No item up to the block's end or the next word's item can reach the threshold.
-                target = min((block + 1) * BLOCK, cursors[last + 1][0] if last + 1 < len(cursors) else 1 << 60)
-            elif cursors[0][0] == pivot:
-                score = sum(self.postings[w][1][at] for _, at, w in cursors[: last + 1])
-                if score >= threshold - 1e-9:
+            if cursors[0][0] == pivot:
+                score = sum(self.postings[w][1][at] for part, at, w, _ in cursors if part == pivot)
+                if score >= THRESHOLD - 1e-9:
                     found.append((pivot, score))
                 target = pivot + 1
             else:
                 target = pivot
-            kept = []
             for cursor in cursors:
-                parts = self.postings[cursor[2]][0]
                 if cursor[0] < target:
-                    cursor[1] = bisect_left(parts, target, cursor[1])
-                    cursor[0] = parts[cursor[1]] if cursor[1] < len(parts) else -1
-                if cursor[0] >= 0:
-                    kept.append(cursor)
-            cursors = kept
+                    numbers = self.postings[cursor[2]][0]
+                    cursor[1] = bisect_left(numbers, target, cursor[1])
+                    cursor[0] = numbers[cursor[1]] if cursor[1] < len(numbers) else stop
+            cursors = [c for c in cursors if c[0] < stop]
         return found
 
     def leaks(self, text: str) -> list[tuple[int, float]]:
         """Items that the text contains, with the share of their shingles found."""
         words = words_of(text)
-        bounds = np.fromiter((self.largest.get(w, 0.0) for w in words), float, len(words))
-        total = np.concatenate([[0.0], np.cumsum(bounds)])
-        starts = np.arange(0, max(1, len(words) - PASSAGE), PASSAGE)
-        ends = np.minimum(starts + 2 * PASSAGE, len(words))
-        candidates = {self.part_item[part] for i in np.flatnonzero(total[ends] - total[starts] >= THRESHOLD - 1e-9) for part, _ in self.search(set(words[starts[i] : ends[i]]))}
+        candidates = {self.part_item[part] for passage, block in self.promising(words) for part, _ in self.search(passage, block)}
         if not candidates:
             return []
         shingles = {n: shingles_of(words, n) for n in {len(next(iter(self.items[i].shingles))) for i in candidates}}

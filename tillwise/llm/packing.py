@@ -14,8 +14,10 @@ where a sequence is full, so only a window's last sequence has padding.
 from __future__ import annotations
 
 import os
+from array import array
 from collections import Counter
 from collections.abc import Iterator, Mapping
+from functools import cache
 from zlib import crc32
 
 import numpy as np
@@ -29,38 +31,51 @@ from tillwise.llm.tables import prepare, read_table, saved, text_of
 SEQUENCE = 2048  # tokens
 WINDOW_TOKENS = 256 * SEQUENCE
 END_OF_DOCUMENT = 1
-KNOWN_WORDS = 300_000  # words whose ids a task remembers before it starts afresh
+KNOWN_WORDS = 300_000  # words whose ids a worker remembers before it starts afresh
+MARKS = ".,!?;:*%$#&|"
 
 
 class WordIds(dict):
     """Token ids of space-separated pieces of text, as bytes, each tokenised once.
 
-    Only for tokenizers that drop white space, whose ids of a text are then the
-    ids of its pieces in turn.
+    Only for byte-level tokenizers that lower-case, drop white space and part
+    letters from marks: the ids of a text are then the ids of its pieces in turn.
     """
 
     def __init__(self, tokenizer_file: str) -> None:
         from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import ByteLevel
 
         super().__init__()
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.model = self.tokenizer.model
-        self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 65536 else "<u4")
+        self.code = "H" if self.tokenizer.get_vocab_size() <= 65536 else "I"
+        as_bytes = ByteLevel(add_prefix_space=False, use_regex=False)
+        # Letters as the vocabulary spells their bytes.
+        self.spelling = {c: "".join(part for part, _ in as_bytes.pre_tokenize_str(chr(c))) for c in range(0x80, 0x250)}
 
     def __missing__(self, piece: str) -> bytes:
-        if piece.isascii() and piece.isalpha():  # one word: no splitting needed
-            ids = [t.id for t in self.model.tokenize(piece.lower())]
-        elif len(piece) > 1 and piece[-1] in ".,!?;:" and piece[:-1].isascii() and piece[:-1].isalpha():
-            return self[piece[:-1]] + self[piece[-1]]
+        word = piece.rstrip(MARKS)
+        if word and len(word) < len(piece) and word.isalpha():
+            return self[word] + self[piece[len(word) :]]
+        if word.isalpha() and max(word) < "\u0250" and "\u0130" not in word:  # one plain word: nothing to split or normalise
+            word = word.lower()
+            ids = [t.id for t in self.model.tokenize(word if word.isascii() else word.translate(self.spelling))]
         else:
             ids = self.tokenizer.encode(piece, add_special_tokens=False).ids
-        found = self[piece] = np.array(ids, self.dtype).tobytes()
+        found = self[piece] = array(self.code, ids).tobytes()
         return found
 
     def of(self, text: str) -> bytes:
         return b"".join([self[piece] for line in text.split("\n") for piece in line.split(" ")])
 
 
+@cache
+def word_ids(tokenizer_file: str) -> WordIds:
+    """One memory of words per worker process."""
+    return WordIds(tokenizer_file)
+
+
 def token_segments(documents: DataFrame, tokenizer_file: str, sequence: int = SEQUENCE) -> DataFrame:
     """Segments of every document's ids: doc_id, source, start, doc_tokens, part, queued, length and ids.
 
@@ -68,9 +83,9 @@ def token_segments(documents: DataFrame, tokenizer_file: str, sequence: int = SE
     """
 
     def segments(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        words, queued, part = WordIds(tokenizer_file), Counter(), TaskContext.get().partitionId()
-        size = words.dtype.itemsize
-        end = np.array([END_OF_DOCUMENT], words.dtype).tobytes()
+        words, queued, part = word_ids(tokenizer_file), Counter(), TaskContext.get().partitionId()
+        end = array(words.code, [END_OF_DOCUMENT]).tobytes()
+        size = len(end)
         for batch in batches:
             rows = []
             for doc_id, source, text in zip(batch["doc_id"], batch["source"], batch["text"], strict=True):

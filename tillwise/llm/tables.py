@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 from tillwise.session import checkpoint_dir, ship_package
 
 
+_BATCH = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+
 def saved(df: DataFrame, name: str) -> DataFrame:
     """Write an intermediate table to the shared checkpoint folder and read it back.
 
@@ -28,8 +31,14 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def prepare(spark: SparkSession) -> None:
-    """Make this package importable in Python workers."""
+    """Make this package importable in Python workers, and bound what they get at once.
+
+    Texts can be long, so batches are smaller than Spark's default unless the
+    session sets a size of its own.
+    """
     ship_package(spark)
+    if spark.conf.get(_BATCH) == "10000":
+        spark.conf.set(_BATCH, "1000")
 
 
 def text_of(column: str = "text") -> Column:
