@@ -67,7 +67,7 @@ class WordIds(dict):
         return found
 
     def of(self, text: str) -> bytes:
-        return b"".join([self[piece] for line in text.split("\n") for piece in line.split(" ")])
+        return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
 
 
 @cache
