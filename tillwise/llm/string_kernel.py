@@ -27,7 +27,8 @@ DECAY = 0.6  # weight per skipped character
 SLOTS = 1 << 18  # hashed subsequences
 FLOOR = 0.5  # less similar words count as unrelated
 CLEAR = 5  # standard deviations by which a landmark occurs too often in toxic documents
-SHARPNESS = 2  # power of the normalised kernel
+SHARPNESS = 6  # power of the normalised kernel; only close words respond
+ALIKE = 0.85  # landmarks are less similar than this to each other
 
 # Within a window that starts at a character: the other two offsets.
 _STEPS = [(i, j) for i in range(1, WINDOW - 1) for j in range(i + 1, WINDOW)]
@@ -170,7 +171,7 @@ def choose_landmarks(documents: list[np.ndarray], toxic: np.ndarray, vocabulary:
     alike = _similarity(marked, *table)
     chosen, nearest = [], np.zeros(len(marked))
     for i in range(len(marked)):
-        if nearest[i] < 0.6 and len(chosen) < count:
+        if nearest[i] < ALIKE**SHARPNESS and len(chosen) < count:
             chosen.append(marked[i])
             nearest = np.maximum(nearest, alike[:, i])
     return chosen
@@ -178,14 +179,15 @@ def choose_landmarks(documents: list[np.ndarray], toxic: np.ndarray, vocabulary:
 
 def without_copies(texts: list[str]) -> list[int]:
     """Numbers of the texts that are no (near) copy of an earlier one. Copies of one toxic
-    text would make all of its words look toxic. Two min-hashes over the long words tell them."""
+    text would make all of its words look toxic. Texts that agree in three min-hashes of
+    their words count as copies; others seldom do."""
     seen, kept = set(), []
     for i, text in enumerate(texts):
-        words = {w.encode() for w in text.lower().split() if len(w) >= 7}
-        marks = {(salt, min(crc32(w, salt) for w in words)) for salt in (1, 2)} if words else {(0, crc32(text.encode()))}
-        if not marks & seen:
+        words = [w.encode("utf-8", "surrogatepass") for w in set(text.lower().split())]
+        mark = tuple(min((crc32(w, salt) for w in words), default=0) for salt in (1, 2, 3))
+        if mark not in seen:
             kept.append(i)
-        seen |= marks
+        seen.add(mark)
     return kept
 
 
@@ -204,7 +206,7 @@ def fit_hinge(x: np.ndarray, y: np.ndarray, cost: np.ndarray, steps: int = 25) -
     return w
 
 
-def fit(texts: list[str], toxic: np.ndarray, landmarks: int = 128, rounds: int = 4, penalty: float = 1.0) -> SentenceMachine | None:
+def fit(texts: list[str], toxic: np.ndarray, landmarks: int = 256, rounds: int = 4, penalty: float = 1.0) -> SentenceMachine | None:
     """Fit on labelled documents; None when only one label occurs."""
     kept = without_copies(texts)
     texts, toxic = [texts[i] for i in kept], np.asarray(toxic, bool)[kept]
