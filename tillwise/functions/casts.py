@@ -19,6 +19,9 @@ FALSE_WORDS = ["false", "f", "no", "off", "0"]
 # accept a bare year such as "2024".
 _DATE_PREFIX = r"^\s*[0-9]{4}-[0-9]{2}-[0-9]{2}"
 
+# Spark reads "12d" and "12f" as numbers, as in a program's source.
+_TYPE_SUFFIX = r"[0-9.][dDfF]\s*$"
+
 
 def _fail(text: Column, target: str, label: str) -> Column:
     return F.raise_error(
@@ -32,7 +35,7 @@ def _fail(text: Column, target: str, label: str) -> Column:
 
 def try_double(text: Column) -> Column:
     """Number or numeric text to double; anything else gives NULL."""
-    return text.try_cast("double")
+    return F.when(~text.rlike(_TYPE_SUFFIX), text.try_cast("double"))
 
 
 def try_int(text: Column) -> Column:

@@ -1,38 +1,10 @@
-"""The branch registry: active branches, branch numbers and the size-checked
-broadcast used for small dimension tables."""
+"""The branch registry: registered and active branches, and branch numbers."""
 
 from __future__ import annotations
 
-from functools import cached_property
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A registry holds one row per branch; tens of thousands of branches is still a
-# few megabytes, well inside one executor's memory.
-MAX_BROADCAST_ROWS = 200_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only when it has at most ``max_rows`` rows.
-
-    The check is a bounded count, so use it on cheap inputs: base tables or a
-    few columns of one. Beyond the bound the join is left to Spark's planner
-    (sort-merge join, or a broadcast chosen at run time by adaptive
-    execution), so a table that outgrows the bound degrades to a shuffle
-    instead of failing executors.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
-def broadcast_within(df: DataFrame, bound_rows: int, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast when an upper bound on its rows, known by
-    construction (such as branches x entities), is within ``max_rows``;
-    nothing is computed to decide."""
-    return F.broadcast(df) if bound_rows <= max_rows else df
-
 
 def registered(registry: DataFrame) -> DataFrame:
     """One row per (tenant, branch_id); repeated rows of one branch are copies."""
@@ -44,43 +16,12 @@ def active(registry: DataFrame) -> DataFrame:
     return registered(registry).where(F.col("is_active"))
 
 
-class BranchIndex:
-    """A registry prepared once per job: its size is counted a single time and
-    bounds every branch-keyed side table the job broadcasts."""
-
-    def __init__(self, registry: DataFrame):
-        self.registry = registry
-
-    @cached_property
-    def size(self) -> int:
-        """Upper bound on registered branches: the registry's row count (no
-        shuffle needed, repeated rows only raise the bound)."""
-        return self.registry.limit(MAX_BROADCAST_ROWS + 1).count()
-
-    @cached_property
-    def numbers(self) -> DataFrame:
-        """(tenant, branch_id, id_branch_nro) of every registered branch."""
-        return broadcast_within(
-            registered(self.registry).select("tenant", "branch_id", "id_branch_nro"), self.size
-        )
-
-    @cached_property
-    def active_keys(self) -> DataFrame:
-        """(tenant, branch_id) of active branches."""
-        return broadcast_within(active(self.registry).select("tenant", "branch_id"), self.size)
-
-
-def as_index(registry: DataFrame | BranchIndex) -> BranchIndex:
-    return registry if isinstance(registry, BranchIndex) else BranchIndex(registry)
-
-
-def branch_numbers(registry: DataFrame | BranchIndex) -> DataFrame:
-    """(tenant, branch_id, id_branch_nro) of every registered branch, active or
-    not, ready to broadcast."""
-    return as_index(registry).numbers
+def branch_numbers(registry: DataFrame) -> DataFrame:
+    """(tenant, branch_id, id_branch_nro) of every registered branch, active or not."""
+    return registered(registry).select("tenant", "branch_id", "id_branch_nro")
 
 
-def attach_branch(df: DataFrame, registry: DataFrame | BranchIndex) -> DataFrame:
+def attach_branch(df: DataFrame, registry: DataFrame) -> DataFrame:
     """Add ``id_branch_nro`` by an inner join on (tenant, branch_id).
 
     Unregistered branches drop out; inactive ones stay, since only the branch
@@ -89,6 +30,6 @@ def attach_branch(df: DataFrame, registry: DataFrame | BranchIndex) -> DataFrame
     return df.join(branch_numbers(registry), ["tenant", "branch_id"], "inner")
 
 
-def active_branch_keys(registry: DataFrame | BranchIndex) -> DataFrame:
-    """(tenant, branch_id) of active branches, ready to broadcast."""
-    return as_index(registry).active_keys
+def active_branch_keys(registry: DataFrame) -> DataFrame:
+    """(tenant, branch_id) of active branches."""
+    return active(registry).select("tenant", "branch_id")

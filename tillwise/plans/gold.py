@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from tillwise.functions import casts as C
 from tillwise.functions.json import attr, doc_id, parse, rel
-from tillwise.operators.branches import BranchIndex, active, attach_branch
+from tillwise.operators.branches import active, attach_branch
 from tillwise.operators.versions import current_versions
 from tillwise.session import use_utc
 from tillwise.sources.tables import Tables
@@ -438,7 +438,6 @@ class Gold:
     def __init__(self, raw: DataFrame, registry: DataFrame, published: SparkSession | None = None):
         self.raw = raw
         self.registry = registry
-        self.index = BranchIndex(registry)
         self.published = published
         self._tables: dict[str, DataFrame] = {}
 
@@ -455,7 +454,7 @@ class Gold:
             elif name == "gold_branches":
                 self._tables[name] = gold_branches(self.registry)
             else:
-                self._tables[name] = _BUILDERS[name](self.raw, self.index)
+                self._tables[name] = _BUILDERS[name](self.raw, self.registry)
         return self._tables[name]
 
     @property

@@ -37,12 +37,25 @@ def resolve_paths(nodes: DataFrame) -> DataFrame:
     spark = nodes.sparkSession
     checkpoint_dir(spark)
     nodes = nodes.dropDuplicates(["tenant", "key"]).checkpoint()
+    # Names are collected only along paths that end at a root; in a cycle they would pile up.
+    rooted = _climb(nodes.withColumn("name", F.lit(None).cast("string")), named=False)
+    climbable = rooted.where(F.col("status") == _DONE).select("tenant", "key")
+    resolved = _climb(nodes.join(climbable, ["tenant", "key"], "left_semi"), named=True).select(
+        "tenant", "key", "root_key", F.col("depth").cast("int").alias("depth"), F.array_join("path", PATH_SEPARATOR).alias("path")
+    )
+    return nodes.select("tenant", "key", "name").join(resolved, ["tenant", "key"], "left")
+
+
+def _climb(nodes: DataFrame, named: bool) -> DataFrame:
+    """Jump from ancestor to ancestor, twice as far each round, until every node
+    has reached its root or has gone farther than there are nodes."""
+    nodes = nodes.checkpoint()
     bound = nodes.count()
 
     parents = nodes.select("tenant", F.col("key").alias("parent_key"), F.lit(True).alias("_has_parent"))
     linked = nodes.join(parents, ["tenant", "parent_key"], "left")
     is_root = F.col("_has_parent").isNull()
-    names = F.array(F.col("name"))
+    names = F.array(F.col("name")) if named else F.lit(None).cast(T.ArrayType(T.StringType()))
     empty = F.lit(None).cast(T.ArrayType(T.StringType()))
     state = linked.select(
         "tenant",
@@ -89,14 +102,7 @@ def resolve_paths(nodes: DataFrame) -> DataFrame:
         )
         state = state.where(F.col("status") != _OPEN).unionByName(stepped).checkpoint()
 
-    resolved = state.select(
-        "tenant",
-        "key",
-        F.when(F.col("status") == _DONE, F.col("root_key")).alias("root_key"),
-        F.when(F.col("status") == _DONE, F.col("depth").cast("int")).alias("depth"),
-        F.when(F.col("status") == _DONE, F.array_join("path", PATH_SEPARATOR)).alias("path"),
-    )
-    return nodes.select("tenant", "key", "name").join(resolved, ["tenant", "key"], "inner")
+    return state
 
 
 def product_category_paths(categories: DataFrame) -> DataFrame:

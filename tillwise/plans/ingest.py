@@ -18,10 +18,7 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.json import content_digest, parse
 from tillwise.operators.branches import (
-    BranchIndex,
     active_branch_keys,
-    broadcast_if_small,
-    broadcast_within,
 )
 from tillwise.operators.pulls import (
     PAGE_SIZE,
@@ -79,14 +76,12 @@ def stored_versions(raw: DataFrame, digests_comparable: bool = False) -> DataFra
 def landed_slices(pages: DataFrame, entities: DataFrame | None = None) -> DataFrame:
     """(tenant, entity, branch_id) with stored entity names of the slices that
     landed pages touch, optionally only for the API ``entities`` given (a
-    one-column frame ``api_entity``). Reads three small columns, so its
-    size check is cheap; it holds at most one row per branch and entity."""
+    one-column frame ``api_entity``). Holds
+    at most one row per branch and entity."""
     keys = pages.select("tenant", F.col("entity").alias("api_entity"), "branch_id").distinct()
     if entities is not None:
         keys = keys.join(entities, "api_entity", "left_semi")
-    return broadcast_if_small(
-        keys.select("tenant", F.regexp_replace("api_entity", "-", "_").alias("entity"), "branch_id")
-    )
+    return keys.select("tenant", F.regexp_replace("api_entity", "-", "_").alias("entity"), "branch_id")
 
 
 def stored_in_slices(raw: DataFrame, slices: DataFrame, digests_comparable: bool = False) -> DataFrame:
@@ -99,6 +94,12 @@ def stored_in_slices(raw: DataFrame, slices: DataFrame, digests_comparable: bool
     return stored_versions(raw.join(slices, list(SLICE_KEY), "left_semi"), digests_comparable)
 
 
+def stored_records(raw: DataFrame, landed: DataFrame, digests_comparable: bool = False) -> DataFrame:
+    """Stored version keys of only the records that landed; the others' payloads are not parsed."""
+    records = ["tenant", "entity", "branch_id", "record_id"]
+    return stored_versions(raw.join(landed.select(*records).distinct(), records, "left_semi"), digests_comparable)
+
+
 def unseen_versions(pages: DataFrame, raw: DataFrame, digests_comparable: bool = False) -> DataFrame:
     """Versions in landed pages that the raw store does not hold yet.
 
@@ -106,18 +107,17 @@ def unseen_versions(pages: DataFrame, raw: DataFrame, digests_comparable: bool =
     The stored row wins whatever its extraction time.
     """
     batch = dedupe_batch(landed_versions(pages)).select(*RAW_COLUMNS)
-    stored = stored_in_slices(raw, landed_slices(pages), digests_comparable)
+    stored = stored_records(raw, batch, digests_comparable)
     return batch.join(stored, list(VERSION_KEY), "left_anti").select(*RAW_COLUMNS)
 
 
 def complete_pull_list(pages: DataFrame) -> DataFrame:
-    """Complete pulls, ready to broadcast. The list comes from the markers
-    alone (no bodies), so its size check is cheap."""
-    return broadcast_if_small(complete_pull_keys(pages))
+    """Complete pulls; the list comes from the markers alone (no bodies)."""
+    return complete_pull_keys(pages)
 
 
 def loadable_pages(
-    pages: DataFrame, registry: DataFrame | BranchIndex, complete: DataFrame | None = None
+    pages: DataFrame, registry: DataFrame, complete: DataFrame | None = None
 ) -> DataFrame:
     """Landed rows of complete pulls from active registered branches; the
     pages never shuffle here, both filters are broadcast semi-joins."""
@@ -127,7 +127,7 @@ def loadable_pages(
     )
 
 
-def _loadable(pages: DataFrame, registry: DataFrame | BranchIndex) -> DataFrame:
+def _loadable(pages: DataFrame, registry: DataFrame) -> DataFrame:
     """Envelope rows of complete pulls from active registered branches."""
     return landed_versions(loadable_pages(pages, registry))
 
@@ -148,32 +148,30 @@ def append_load(
 ) -> tuple[DataFrame, DataFrame]:
     """(raw after the load, appended rows): unseen versions of all complete
     pulls of active branches. Applying it to its own output adds nothing."""
-    index = BranchIndex(registry)
-    new = append_versions(_loadable(pages, index), raw, landed_slices(pages), digests_comparable)
+    new = append_versions(_loadable(pages, registry), raw, landed_slices(pages), digests_comparable)
     return raw.select(*RAW_COLUMNS).unionByName(new), new
 
 
-def _mode_by_entity(settings: DataFrame, n_entities: int | None = None) -> DataFrame:
+def _mode_by_entity(settings: DataFrame) -> DataFrame:
     modes = settings.select(F.col("entity").alias("api_entity"), "load_mode").dropDuplicates(["api_entity"])
-    return broadcast_if_small(modes) if n_entities is None else broadcast_within(modes, n_entities)
+    return modes
 
 
-def entities_in_mode(settings: DataFrame, mode: str, n_entities: int | None = None) -> DataFrame:
+def entities_in_mode(settings: DataFrame, mode: str) -> DataFrame:
     """API entity names (``api_entity``) whose load mode is ``mode``."""
     names = settings.where(F.col("load_mode") == mode).select(F.col("entity").alias("api_entity")).distinct()
-    return broadcast_if_small(names) if n_entities is None else broadcast_within(names, n_entities)
+    return names
 
 
 def latest_snapshots(
     pages: DataFrame,
-    registry: DataFrame | BranchIndex,
+    registry: DataFrame,
     settings: DataFrame,
     complete: DataFrame | None = None,
-    n_entities: int | None = None,
 ) -> DataFrame:
     """(tenant, entity, branch_id, extracted_at) of the latest complete pull
     per slice of a full-refresh entity, from an active branch."""
-    full = entities_in_mode(settings, "full", n_entities).withColumnRenamed("api_entity", "api")
+    full = entities_in_mode(settings, "full").withColumnRenamed("api_entity", "api")
     pulls = (
         (complete if complete is not None else complete_pull_keys(pages))
         .join(active_branch_keys(registry), ["tenant", "branch_id"], "left_semi")
@@ -189,21 +187,9 @@ def latest_snapshots(
     )
 
 
-def entity_bound(settings: DataFrame) -> int:
-    """Upper bound on API entities: the settings' row count."""
-    return settings.count()
-
-
-def _slice_bound(index: BranchIndex, settings: DataFrame) -> int:
-    """Upper bound on (tenant, entity, branch) slices: branches x entities."""
-    return index.size * entity_bound(settings)
-
-
-def full_refresh_rows(pages: DataFrame, snapshots: DataFrame, bound: int) -> DataFrame:
+def full_refresh_rows(pages: DataFrame, snapshots: DataFrame) -> DataFrame:
     """Documents of the given snapshot pulls, one per (record_id, content)."""
-    keys = broadcast_within(
-        snapshots.select("tenant", "branch_id", F.col("api_entity").alias("entity"), "extracted_at"), bound
-    )
+    keys = snapshots.select("tenant", "branch_id", F.col("api_entity").alias("entity"), "extracted_at")
     snap_pages = pages.join(keys, list(PULL_KEY), "left_semi")
     return dedupe_batch(landed_versions(snap_pages)).select(*RAW_COLUMNS)
 
@@ -217,13 +203,9 @@ def full_refresh_load(
     branch is replaced by its latest complete pull; an empty pull empties the
     slice. Every other row is kept as stored.
     """
-    index = BranchIndex(registry)
-    bound = _slice_bound(index, settings)
-    snapshots = latest_snapshots(pages, index, settings)
-    slices = broadcast_within(
-        snapshots.select("tenant", F.col("stored_entity").alias("entity"), "branch_id"), bound
-    )
-    rows = full_refresh_rows(pages, snapshots, bound)
+    snapshots = latest_snapshots(pages, registry, settings)
+    slices = snapshots.select("tenant", F.col("stored_entity").alias("entity"), "branch_id")
+    rows = full_refresh_rows(pages, snapshots)
     kept = raw.select(*RAW_COLUMNS).join(slices, list(SLICE_KEY), "left_anti")
     return kept.unionByName(rows), rows, slices
 
@@ -235,7 +217,7 @@ def _cursor_by_pair(cursors: DataFrame) -> DataFrame:
 
 
 def cursor_filter(
-    versions: DataFrame, cursors: DataFrame, settings: DataFrame, n_entities: int | None = None
+    versions: DataFrame, cursors: DataFrame, settings: DataFrame
 ) -> DataFrame:
     """Keep what the source's creation-time filter would send.
 
@@ -243,9 +225,9 @@ def cursor_filter(
     the pair's cursor floored to whole seconds (a NULL creation time drops);
     without a cursor everything is kept, as it is for full-refresh entities.
     """
-    modes = _mode_by_entity(settings, n_entities)
+    modes = _mode_by_entity(settings)
     with_cursor = versions.join(modes, "api_entity", "left").join(
-        broadcast_if_small(_cursor_by_pair(cursors)), ["tenant", "branch_id", "api_entity"], "left"
+        _cursor_by_pair(cursors), ["tenant", "branch_id", "api_entity"], "left"
     )
     keep = (
         (F.coalesce(F.col("load_mode"), F.lit("full")) != "incremental")
@@ -261,7 +243,7 @@ def incremental_scan(pages: DataFrame, cursors: DataFrame, settings: DataFrame)
 
 
 def advance_cursors(
-    loading: DataFrame, cursors: DataFrame, registry: DataFrame | BranchIndex
+    loading: DataFrame, cursors: DataFrame, registry: DataFrame
 ) -> DataFrame:
     """Cursors after a run, given the pulls that loaded (tenant, branch_id,
     entity, extracted_at): each pair of an active branch moves to its latest
@@ -286,7 +268,7 @@ def advance_cursors(
 def cursor_upsert(
     pages: DataFrame,
     cursors: DataFrame,
-    registry: DataFrame | BranchIndex,
+    registry: DataFrame,
 ) -> DataFrame:
     """Cursors after the run: each pair with a complete, non-empty pull of an
     active branch moves to that pull's start time (the latest such pull, even
@@ -295,7 +277,7 @@ def cursor_upsert(
     return advance_cursors(loading, cursors, registry)
 
 
-def cursors_from_audit(audit: DataFrame, cursors: DataFrame, registry: DataFrame | BranchIndex) -> DataFrame:
+def cursors_from_audit(audit: DataFrame, cursors: DataFrame, registry: DataFrame) -> DataFrame:
     """The same cursors from a run's load audit: a ``loaded`` pull is exactly
     a complete, non-empty one, so the pages need not be read again."""
     return advance_cursors(audit.where(F.col("outcome") == "loaded").select(*PULL_KEY), cursors, registry)
@@ -333,7 +315,7 @@ def sparse_fields(pages: DataFrame, settings: DataFrame) -> DataFrame:
     within ``attributes`` and ``relationships``, only the listed keys; other
     entities pass unchanged. Runs on variant maps inside the JVM.
     """
-    fields = broadcast_if_small(
+    fields = (
         settings.where(F.col("fields").isNotNull()).select(
             F.col("entity").alias("entity"), F.col("fields").alias("wanted")
         )
@@ -401,25 +383,20 @@ def raw_ingest_plan(
     contents of full-refresh slices; ``audit``: the load audit per pull
     (cursors follow from it with :func:`cursors_from_audit`).
     """
-    index = BranchIndex(registry)
-    n_entities = entity_bound(settings)
-    bound = index.size * n_entities
     complete = complete_pull_list(pages)
-    incremental_entities = entities_in_mode(settings, "incremental", n_entities)
-    incremental_pages = loadable_pages(pages, index, complete).join(
+    incremental_entities = entities_in_mode(settings, "incremental")
+    incremental_pages = loadable_pages(pages, registry, complete).join(
         incremental_entities.withColumnRenamed("api_entity", "entity"), "entity", "left_semi"
     )
     versions = landed_versions(incremental_pages)
-    filtered = cursor_filter(versions, cursors, settings, n_entities).select(*RAW_COLUMNS)
+    filtered = cursor_filter(versions, cursors, settings).select(*RAW_COLUMNS)
     appended = append_versions(
         filtered, raw, landed_slices(pages, incremental_entities), digests_comparable
     )
 
-    snapshots = latest_snapshots(pages, index, settings, complete, n_entities)
-    replacement = full_refresh_rows(pages, snapshots, bound)
-    slices = broadcast_within(
-        snapshots.select("tenant", F.col("stored_entity").alias("entity"), "branch_id"), bound
-    )
+    snapshots = latest_snapshots(pages, registry, settings, complete)
+    replacement = full_refresh_rows(pages, snapshots)
+    slices = snapshots.select("tenant", F.col("stored_entity").alias("entity"), "branch_id")
     kept = raw.select(*RAW_COLUMNS).join(slices, list(SLICE_KEY), "left_anti")
     after = kept.unionByName(replacement).unionByName(appended)
     return {

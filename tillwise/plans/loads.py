@@ -16,15 +16,13 @@ from pyspark.sql import DataFrame, SparkSession
 from tillwise.plans import ingest
 from tillwise.plans.registry import branch_registry_upsert
 from tillwise.session import run_folder, use_utc
-from tillwise.sources.store import RawStore, write_table
+from tillwise.sources.store import OverlaidStore, RawStore, write_table
 from tillwise.sources.tables import Tables
 
 
-def _imported_store(spark: SparkSession, raw: DataFrame, job: str) -> RawStore:
-    """A raw store in a new run folder, seeded with the stored history."""
-    store = RawStore(spark, f"{run_folder(spark, job)}/raw_records")
-    store.write_all(raw)
-    return store
+def _changed_store(spark: SparkSession, raw: DataFrame, job: str) -> OverlaidStore:
+    """The stored history, with the job's changes in a new run folder."""
+    return OverlaidStore(raw, f"{run_folder(spark, job)}/raw_records")
 
 
 def append_load_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -33,7 +31,7 @@ def append_load_job(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     raw = t.raw_records()
     _, new = ingest.append_load(t.api_pages(), raw, t.branch_registry())
-    store = _imported_store(spark, raw, "append_load")
+    store = _changed_store(spark, raw, "append_load")
     store.append(new)
     return store.read()
 
@@ -44,7 +42,7 @@ def full_refresh_load_job(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     raw = t.raw_records()
     _, rows, slices = ingest.full_refresh_load(t.api_pages(), raw, t.entity_settings(), t.branch_registry())
-    store = _imported_store(spark, raw, "full_refresh_load")
+    store = _changed_store(spark, raw, "full_refresh_load")
     store.replace_slices(rows, slices)
     return store.read()
 
@@ -60,7 +58,7 @@ def cursor_upsert_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def raw_ingest_run(
     spark: SparkSession,
-    store: RawStore,
+    store: RawStore | OverlaidStore,
     pages: DataFrame,
     cursors: DataFrame,
     settings: DataFrame,
@@ -96,11 +94,11 @@ def raw_ingest_run(
 
 
 def raw_ingest_run_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Ingest the landed pages of ``folder`` into a raw store seeded with its
-    stored history; returns the store after the run."""
+    """Ingest the landed pages of ``folder`` over its stored
+    history; returns the store after the run."""
     use_utc(spark)
     t = Tables(spark, folder)
-    store = _imported_store(spark, t.raw_records(), "raw_ingest_run")
+    store = _changed_store(spark, t.raw_records(), "raw_ingest_run")
     out = store.path.rsplit("/", 1)[0]
     result = raw_ingest_run(
         spark,

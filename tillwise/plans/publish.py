@@ -1,27 +1,33 @@
 """Materialising gold, publishing tables and views under stable names, tenant
 models, and the scheduled run over every tenant.
 
-Gold tables are written to a new run folder each time, checked, and only then
-published (a temporary view over the written files), so readers never see a
-half-built table and a failed table keeps its previous version readable.
+Gold tables are written to a new run folder each time, partitioned by tenant,
+checked, and only then published: the warehouse records which folder is a
+table's current one. A failed table keeps its previous folder, readers never see
+a half-built table, and a later session finds the same tables with
+:func:`open_published`.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
-from collections.abc import Callable
+import json
+import logging
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillwise.plans.gold import GOLD_TABLES, Gold
 from tillwise.plans.loads import DEFAULT_NOW, raw_ingest_run
 from tillwise.plans.registry import branch_registry_upsert
 from tillwise.plans.silver import publish_silver
-from tillwise.session import new_run_id, run_folder, use_utc, warehouse_dir
-from tillwise.sources.store import RawStore, write_table
+from tillwise.session import new_run_id, read_parquet_if_present, run_folder, use_utc, warehouse_dir
+from tillwise.sources.store import OverlaidStore, RawStore, write_table
 from tillwise.sources.tables import Tables
 
 REFRESH_SCHEMA = "table_name string, status string, rows bigint"
@@ -31,26 +37,52 @@ REFRESH_SCHEMA = "table_name string, status string, rows bigint"
 PARALLEL_TABLES = 4
 
 
-def _published_rows(spark: SparkSession, name: str) -> int | None:
-    if spark.catalog.tableExists(name):
-        return spark.table(name).count()
-    return None
+PUBLISHED_SCHEMA = "path string, columns string, published_at timestamp"
+log = logging.getLogger(__name__)
+
+
+def record_published(root: str, name: str, path: str, table: DataFrame) -> None:
+    """Make ``path``, which holds ``table``, the current folder of table ``name`` for every session that uses ``root``."""
+    spark = table.sparkSession
+    row = spark.createDataFrame([(path, table.schema.json())], "path string, columns string").withColumn("published_at", F.current_timestamp())
+    row.coalesce(1).write.mode("append").parquet(f"{root.rstrip('/')}/published/{name}")
+
+
+def read_published(spark: SparkSession, root: str, name: str) -> DataFrame | None:
+    """The table last published as ``name``, or None."""
+    folder = f"{root.rstrip('/')}/published/{name}"
+    if read_parquet_if_present(spark, folder) is None:
+        return None
+    latest = spark.read.schema(PUBLISHED_SCHEMA).parquet(folder).orderBy(F.desc("published_at"), F.desc("path")).first()
+    if latest is None:
+        return None
+    schema = StructType.fromJson(json.loads(latest.columns))
+    return spark.read.schema(schema).parquet(latest.path).select(*schema.names)
+
+
+def open_published(spark: SparkSession, root: str) -> list[str]:
+    """Register the gold tables published under ``root`` in this session; returns their names."""
+    found = {name: read_published(spark, root, name) for name, _, _ in GOLD_TABLES}
+    for name, table in found.items():
+        if table is not None:
+            table.createOrReplaceTempView(name)
+    return [name for name, table in found.items() if table is not None]
 
 
 def materialize_table(
-    spark: SparkSession, name: str, df: DataFrame, key: str, path: str
+    spark: SparkSession, name: str, df: DataFrame, key: str, root: str, run: str
 ) -> int:
-    """Write one table to ``path``, check its key is unique per tenant, and
+    """Write one table to the run folder, check its key is unique per tenant, and
     publish it under ``name``. Raises if the build or the check fails, in
-    which case ``name`` still points at the previous table."""
-    df.write.mode("errorifexists").parquet(path)
-    written = spark.read.parquet(path)
-    duplicated = (
-        written.groupBy("tenant", key).count().where(F.col("count") > 1).limit(1).count()
-    )
+    which case ``name`` still means the previous table."""
+    path = f"{run}/{name}"
+    df.write.mode("errorifexists").partitionBy("tenant").parquet(path)
+    written = spark.read.schema(df.schema).parquet(path).select(*df.columns)
+    duplicated = written.groupBy("tenant", key).count().where(F.col("count") > 1).first()
     if duplicated:
-        raise ValueError(f"{name}: key {key} is not unique within a tenant")
+        raise ValueError(f"{name}: key {key} {duplicated[key]} is not unique within tenant {duplicated.tenant}")
     rows = written.count()
+    record_published(root, name, path, df)
     written.createOrReplaceTempView(name)
     return rows
 
@@ -60,7 +92,7 @@ def refresh_gold(spark: SparkSession, gold: Gold, root: str) -> DataFrame:
 
     Returns one row per table: ``ok`` with its row count, or ``failed`` with
     the row count of the table still published (NULL if none). One failure
-    stops no other table.
+    stops no other table; its cause is logged.
     """
     use_utc(spark)
     run = f"{root.rstrip('/')}/run-{new_run_id()}"
@@ -68,10 +100,11 @@ def refresh_gold(spark: SparkSession, gold: Gold, root: str) -> DataFrame:
     def build(item: tuple[str, Callable[..., DataFrame], str]) -> tuple[str, str, int | None]:
         name, _, key = item
         try:
-            rows = materialize_table(spark, name, gold.table(name), key, f"{run}/{name}")
-            return name, "ok", rows
+            return name, "ok", materialize_table(spark, name, gold.table(name), key, root, run)
         except Exception:
-            return name, "failed", _published_rows(spark, name)
+            log.exception("gold table %s was not rebuilt", name)
+        previous = read_published(spark, root, name)
+        return name, "failed", None if previous is None else previous.count()
 
     with ThreadPoolExecutor(max_workers=PARALLEL_TABLES) as pool:
         results = list(pool.map(build, GOLD_TABLES))
@@ -90,6 +123,19 @@ def publish_gold_views(gold: Gold) -> list[str]:
     return [name for name, _, _ in GOLD_TABLES]
 
 
+@contextmanager
+def gold_views(gold: Gold) -> Iterator[None]:
+    """Gold views for the models resolved meanwhile; afterwards tables that were published before stand again."""
+    spark = gold.raw.sparkSession
+    before = {name: spark.table(name) for name, _, _ in GOLD_TABLES if spark.catalog.tableExists(name)}
+    publish_gold_views(gold)
+    try:
+        yield
+    finally:
+        for name, table in before.items():
+            table.createOrReplaceTempView(name)
+
+
 Model = str | Callable[[SparkSession], DataFrame]
 
 
@@ -123,8 +169,8 @@ def custom_model_job(spark: SparkSession, folder: str) -> DataFrame:
     use_utc(spark)
     gold = Gold.at(spark, folder)
     publish_silver(spark, gold.raw)
-    publish_gold_views(gold)
-    return apply_model(spark, "sale_state_mix", SALE_STATE_MIX_SQL)
+    with gold_views(gold):
+        return apply_model(spark, "sale_state_mix", SALE_STATE_MIX_SQL)
 
 
 RUN_REPORT_SCHEMA = "tenant string, step string, table_name string, rows bigint"
@@ -133,32 +179,41 @@ RUN_REPORT_SCHEMA = "tenant string, step string, table_name string, rows bigint"
 def tenant_refresh_run(
     spark: SparkSession,
     tables: Tables,
-    store: RawStore,
+    store: RawStore | OverlaidStore,
     out: str,
     now: _dt.datetime = DEFAULT_NOW,
+    state: str | None = None,
 ) -> DataFrame:
     """The scheduled run: upsert branches, ingest landed pages, rebuild gold.
 
     Every tenant goes through the same run at once: tenant is part of every
     key, join, window and partition, so tenants never mix, and one pass over
-    all of them replaces a loop of per-tenant jobs. Returns per tenant the row
+    all of them replaces a loop of per-tenant jobs. With ``state``, a folder kept
+    from run to run, the run continues from the registry and cursors that the
+    last one left there, and publishes its own. Returns per tenant the row
     counts of what the run wrote.
     """
     use_utc(spark)
-    registry = branch_registry_upsert(tables.branch_registry(), tables.branch_config(), now)
+    state = state or out
+    registry = read_published(spark, state, "branch_registry")
+    cursors = read_published(spark, state, "extraction_cursors")
+    registry = tables.branch_registry() if registry is None else registry
+    registry = branch_registry_upsert(registry, tables.branch_config(), now)
     write_table(registry, f"{out}/branch_registry")
     registry = spark.read.parquet(f"{out}/branch_registry")
+    record_published(state, "branch_registry", f"{out}/branch_registry", registry)
     ingested = raw_ingest_run(
         spark,
         store,
         tables.api_pages(),
-        tables.extraction_cursors(),
+        tables.extraction_cursors() if cursors is None else cursors,
         tables.entity_settings(),
         registry,
         f"{out}/ingest",
     )
+    record_published(state, "extraction_cursors", f"{out}/ingest/extraction_cursors", ingested["cursors"])
     gold = Gold(ingested["raw"], registry)
-    refresh = refresh_gold(spark, gold, f"{out}/gold")
+    refresh = refresh_gold(spark, gold, f"{state}/gold")
     built = [r["table_name"] for r in refresh.where(F.col("status") == "ok").collect()]
     counted = [
         ("registry", "branch_registry", registry),
@@ -176,10 +231,9 @@ def tenant_refresh_run(
 
 
 def tenant_refresh_run_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Run the scheduled refresh on the tables of ``folder``, with a raw store
-    seeded from its stored history."""
+    """Run the scheduled refresh on the tables of ``folder``, over its
+    stored history."""
     tables = Tables(spark, folder)
     out = run_folder(spark, "tenant_refresh_run")
-    store = RawStore(spark, f"{out}/raw_records")
-    store.write_all(tables.raw_records())
+    store = OverlaidStore(tables.raw_records(), f"{out}/raw_records")
     return tenant_refresh_run(spark, tables, store, out)

@@ -3,13 +3,12 @@ version statistics and the change history of prices."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillwise.functions import casts as C
 from tillwise.functions.json import attr, parse
-from tillwise.operators.branches import broadcast_if_small, registered
-from tillwise.operators.sequence import with_previous
+from tillwise.operators.branches import registered
 from tillwise.operators.versions import RECORD_KEY, current_versions
 from tillwise.session import use_utc
 from tillwise.sources.tables import RAW_COLUMNS, Tables
@@ -59,7 +58,7 @@ def raw_version_stats(raw: DataFrame) -> DataFrame:
 
 def orphan_branch_records(raw: DataFrame, registry: DataFrame) -> DataFrame:
     """Stored records of branches missing from the registry (gold drops them)."""
-    known = broadcast_if_small(registered(registry).select("tenant", "branch_id"))
+    known = registered(registry).select("tenant", "branch_id")
     orphans = raw.join(known, ["tenant", "branch_id"], "left_anti")
     per_record = orphans.groupBy("tenant", "branch_id", "entity", "record_id").agg(
         F.count(F.lit(1)).alias("n"),
@@ -168,14 +167,12 @@ def uncastable_values(raw: DataFrame) -> DataFrame:
     )
 
 
-def product_price_history(raw: DataFrame, partitions: int | None = None) -> DataFrame:
+def product_price_history(raw: DataFrame) -> DataFrame:
     """Every change of a product's price as validity intervals per branch.
 
     A version is kept when it is its record's first or its price differs from
     the version before it (a change to or from NULL counts); it is valid until
-    the next kept version. Neighbouring versions are found with a
-    range-partitioned scan, so a product with a very long history is split
-    over several tasks instead of landing in one.
+    the next kept version.
     """
     order = ["extracted_at", "ingest_seq", "payload_checksum"]
     record = ["tenant", "branch_id", "record_id"]
@@ -188,19 +185,16 @@ def product_price_history(raw: DataFrame, partitions: int | None = None) -> Data
             C.to_double(attr(parse(F.col("payload")), "price"), "price").alias("price"),
         )
     )
-    with_prev = with_previous(versions, record, order, ["price"], partitions)
-    changes = with_prev.where(
-        ~F.col("has_prev") | ~F.col("price").eqNullSafe(F.col("prev_price"))
-    ).select(*record, *order, "price", F.col("prev_price").alias("previous_price"))
-    with_next = with_previous(
-        changes, record, order, ["extracted_at"], partitions, descending=True
-    )
-    return with_next.select(
+    history = Window.partitionBy(*record).orderBy(*order)
+    changes = versions.select(
+        "*", F.lag("price").over(history).alias("previous_price"), F.row_number().over(history).alias("place")
+    ).where((F.col("place") == 1) | ~F.col("price").eqNullSafe(F.col("previous_price")))
+    return changes.select(
         "tenant",
         "branch_id",
         F.col("record_id").alias("product_id"),
         F.col("extracted_at").alias("valid_from"),
-        F.col("prev_extracted_at").alias("valid_to"),
+        F.lead("extracted_at").over(history).alias("valid_to"),
         "price",
         "previous_price",
     )

@@ -8,16 +8,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillwise.functions.casts import cursor_text
-from tillwise.operators.branches import active, broadcast_if_small, registered
+from tillwise.operators.branches import active, registered
 from tillwise.session import use_utc
 from tillwise.sources.tables import BRANCH_REGISTRY_SCHEMA, Tables
 
 REGISTRY_COLUMNS = [f.name for f in BRANCH_REGISTRY_SCHEMA.fields]
 
-# Settings hold one row per API entity; the bound only guards against a
-# mistaken table.
-MAX_ENTITIES = 10_000
-
 
 def branch_registry_upsert(registry: DataFrame, entries: DataFrame, now: _dt.datetime) -> DataFrame:
     """Apply each tenant's branch list to the registry.
@@ -84,18 +80,16 @@ def extraction_status(registry: DataFrame, settings: DataFrame, cursors: DataFra
     """Every active branch with every entity: load mode, cursor and the request
     parameters of its next pull.
 
-    The product is branches x entities, where the settings table is fixed at
-    one row per API entity; it is broadcast after a size check.
+    The product is branches x entities, where the settings table has one row
+    per API entity.
     """
     entity_rows = settings.dropDuplicates(["entity"])
-    if entity_rows.limit(MAX_ENTITIES + 1).count() > MAX_ENTITIES:
-        raise ValueError("entity settings hold more rows than there are API entities")
     branches = active(registry).select("tenant", "branch_id", "id_branch_nro")
-    plan = branches.crossJoin(F.broadcast(entity_rows))
+    plan = branches.crossJoin(entity_rows)
     stored = cursors.groupBy("tenant", "branch_id", "entity").agg(
         F.max("last_extracted_at").alias("last_extracted_at")
     )
-    with_cursor = plan.join(broadcast_if_small(stored), ["tenant", "branch_id", "entity"], "left")
+    with_cursor = plan.join(stored, ["tenant", "branch_id", "entity"], "left")
     incremental = (F.col("load_mode") == "incremental") & F.col("last_extracted_at").isNotNull()
     return with_cursor.select(
         "tenant",

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillwise.functions import casts as C
-from tillwise.operators.branches import attach_branch, broadcast_if_small
+from tillwise.operators.branches import attach_branch
 from tillwise.plans.gold import (
     GOLD_PAYMENT_METHODS_SQL,
     GOLD_PAYMENTS_SQL,
@@ -46,7 +46,7 @@ def sales_by_branch_month(g: Gold) -> DataFrame:
             F.sum(F.col("people").cast("bigint")).alias("guests"),
         )
     )
-    names = broadcast_if_small(g.branches.select("tenant", "id_branch_nro", "branch"))
+    names = g.branches.select("tenant", "id_branch_nro", "branch")
     return agg.join(names, ["tenant", "id_branch_nro"], "left").select(
         "tenant", "id_branch_nro", "branch", "month", "orders", "revenue", "guests"
     )
@@ -330,7 +330,7 @@ def discounts_by_branch_month(g: Gold) -> DataFrame:
     undated falls in the NULL month.
     """
     current = attach_branch(
-        current_fields(g.raw, "discounts", {"amount": a("amount"), "sale": r("sale")}), g.index
+        current_fields(g.raw, "discounts", {"amount": a("amount"), "sale": r("sale")}), g.registry
     ).select(
         "tenant",
         "id_branch_nro",
@@ -364,7 +364,7 @@ def customer_activity(g: Gold) -> DataFrame:
             "sales",
             {"total": a("total"), "created": a("createdAt"), "customer": r("customer")},
         ),
-        g.index,
+        g.registry,
     ).select(
         "tenant",
         "id_branch_nro",
@@ -378,7 +378,7 @@ def customer_activity(g: Gold) -> DataFrame:
         F.min("date_order").alias("first_order_at"),
         F.max("date_order").alias("last_order_at"),
     )
-    names = attach_branch(current_fields(g.raw, "customers", {"name": a("name")}), g.index).select(
+    names = attach_branch(current_fields(g.raw, "customers", {"name": a("name")}), g.registry).select(
         "tenant",
         C.key(F.col("id"), F.col("id_branch_nro")).alias("customer_key"),
         F.col("name").alias("customer_name"),
@@ -398,7 +398,7 @@ def customer_activity(g: Gold) -> DataFrame:
 def inactive_branch_sales(g: Gold) -> DataFrame:
     """Sales still present for branches registered as inactive, per branch and
     month: the order fact keeps them, the branch dimension does not."""
-    inactive = broadcast_if_small(
+    inactive = (
         g.registry.dropDuplicates(["tenant", "branch_id"])
         .where(~F.coalesce(F.col("is_active"), F.lit(False)))
         .select("tenant", "id_branch_nro", "branch_id", F.col("is_active"))

@@ -34,7 +34,6 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.operators.branches import broadcast_if_small
 from tillwise.session import ship_package
 from tillwise.sources.tables import API_PAGES_SCHEMA
 
@@ -52,7 +51,7 @@ class RetryPolicy:
 
 class HttpError(Exception):
     def __init__(self, status: int, text: str):
-        super().__init__(f"HTTP {status}: {text[:200]}")
+        super().__init__(f"HTTP {status}: {text}")
         self.status = status
 
 
@@ -127,7 +126,7 @@ def pull_pages(
         try:
             body = fetch_page(fetch, url, {**params, "page[number]": page}, headers, policy, sleep)
         except Exception as err:
-            yield (*key, page, "failed", str(err)[:1000])
+            yield (*key, page, "failed", str(err))
             return
         yield (*key, page, "page", body)
         try:
@@ -194,5 +193,5 @@ def paged_scan(
 
 def request_plan(status: DataFrame, settings: DataFrame) -> DataFrame:
     """The extraction plan with each entity's field-group name attached."""
-    groups = broadcast_if_small(settings.select("entity", "field_group").dropDuplicates(["entity"]))
+    groups = settings.select("entity", "field_group").dropDuplicates(["entity"])
     return status.join(groups, "entity", "left")

@@ -1,116 +1,45 @@
 """Daily orders and revenue per branch, kept current while sale versions
 stream in.
 
-A sale can be revised at any time (a later version moves it to another day
-or changes its amount), so the state is the current version of every sale,
-kept by a stateful operator keyed by (tenant, branch_id, record_id). When a
-newer version arrives, the operator emits a retraction of the old version's
-contribution and an insertion of the new one. The deltas are appended per
-micro-batch (a replayed batch overwrites its own folder), and the daily table
-is their sum, so the result does not depend on batch boundaries, stops or
-restarts.
-
-Revenue deltas are summed as decimals, so that a retraction cancels its
-insertion exactly; the total is returned as a double.
+A sale can be revised at any time (a later version moves it to another day or
+changes its amount), so the stream's state is the current version of every
+sale. Each micro-batch writes the sales whose current version it changed to its
+own folder; a replayed batch overwrites that folder. The daily table adds up
+each sale's last written version, so it does not depend on batch boundaries,
+stops or restarts.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tillwise.functions import casts as C
 from tillwise.functions.json import attr, doc_id, parse
-from tillwise.operators.branches import branch_numbers
-from tillwise.session import read_parquet_if_present, run_folder, ship_package, use_utc
+from tillwise.operators.branches import attach_branch
+from tillwise.session import read_parquet_if_present, run_folder, use_utc
 from tillwise.sources.tables import RAW_SCHEMA, Tables
 from tillwise.streaming.ingest_stream import stream_table
 
-STATE_SCHEMA = (
-    "extracted_at timestamp, ingest_seq long, checksum string, "
-    "id_branch_nro int, total string, created string"
-)
-DELTA_SCHEMA = (
-    "tenant string, branch_id string, record_id string, id_branch_nro int, "
-    "total string, created string, sign int"
+SALE = ["tenant", "branch_id", "record_id"]
+CURRENT_SCHEMA = (
+    "tenant string, branch_id string, record_id string, "
+    "version struct<extracted_at:timestamp,ingest_seq:bigint,payload_checksum:string>, "
+    "sale struct<total:string,created:string>"
 )
-_DELTA_COLUMNS = ["tenant", "branch_id", "record_id", "id_branch_nro", "total", "created", "sign"]
-
-# Revenue is summed at this precision so retractions cancel exactly; six
-# decimals keep money amounts exact and leave 32 digits for the total.
-REVENUE_DECIMAL = "decimal(38,6)"
-
-
-def _order(row) -> tuple:
-    return (pd.Timestamp(row["extracted_at"]), int(row["ingest_seq"]), str(row["checksum"]))
-
-
-def track_current_sale(
-    key: tuple, frames: Iterator[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    """Keep one sale's current version; emit -1/+1 deltas when it changes."""
-    newest = None
-    for pdf in frames:
-        if pdf.empty:
-            continue
-        top = pdf.sort_values(["extracted_at", "ingest_seq", "checksum"]).iloc[-1]
-        if newest is None or _order(top) > _order(newest):
-            newest = top
-    if newest is None:
-        return
-    old = state.get if state.exists else None
-    if old is not None:
-        old_order = (pd.Timestamp(old[0]), int(old[1]), str(old[2]))
-        if _order(newest) <= old_order:
-            return
-    tenant, branch_id, record_id = key
-    rows = []
-    if old is not None:
-        rows.append((tenant, branch_id, record_id, old[3], old[4], old[5], -1))
-    rows.append(
-        (tenant, branch_id, record_id, int(newest["id_branch_nro"]), newest["total"], newest["created"], 1)
-    )
-    state.update(
-        (
-            newest["extracted_at"],
-            int(newest["ingest_seq"]),
-            newest["checksum"],
-            int(newest["id_branch_nro"]),
-            newest["total"],
-            newest["created"],
-        )
-    )
-    yield pd.DataFrame(rows, columns=_DELTA_COLUMNS)
-
-
-def sale_versions(raw_stream: DataFrame, registry: DataFrame) -> DataFrame:
-    """Sale versions with an id, of registered branches (stream-static join)."""
-    docs = raw_stream.where(F.col("entity") == "sales").select(
-        "tenant",
-        "branch_id",
-        "record_id",
-        "extracted_at",
-        "ingest_seq",
-        F.col("payload_checksum").alias("checksum"),
+
+
+def current_sales(sales: DataFrame) -> DataFrame:
+    """The latest version of every sale; of equal ones the larger position, then checksum."""
+    doc = sales.where(F.col("entity") == "sales").select(
+        *SALE,
+        F.struct("extracted_at", "ingest_seq", "payload_checksum").alias("version"),
         parse(F.col("payload")).alias("doc"),
     )
-    fields = docs.select(
-        "tenant",
-        "branch_id",
-        "record_id",
-        "extracted_at",
-        "ingest_seq",
-        "checksum",
-        doc_id(F.col("doc")).alias("id"),
-        attr(F.col("doc"), "total").alias("total"),
-        attr(F.col("doc"), "createdAt").alias("created"),
-    ).where(F.col("id").isNotNull())
-    return fields.join(branch_numbers(registry), ["tenant", "branch_id"], "inner").drop("id")
+    fields = F.struct(attr(F.col("doc"), "total").alias("total"), attr(F.col("doc"), "createdAt").alias("created"))
+    versions = doc.where(doc_id(F.col("doc")).isNotNull()).select(*SALE, "version", fields.alias("sale"))
+    return versions.groupBy(*SALE).agg(F.max("version").alias("version"), F.max_by("sale", "version").alias("sale"))
 
 
 STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
@@ -118,72 +47,46 @@ ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateS
 
 
 def start_branch_day_sales(
-    spark: SparkSession, raw_stream: DataFrame, registry: DataFrame, work: str, available_now: bool = True
+    spark: SparkSession, raw_stream: DataFrame, work: str, available_now: bool = True
 ) -> StreamingQuery:
     """Start the stream. The state holds one row per sale ever seen, so
     unless the session names a state store, the RocksDB one is used: it keeps
     state on local disk with bounded memory instead of in the executor heap."""
     use_utc(spark)
-    ship_package(spark)
     if spark.conf.get(STATE_STORE_CONF, None) is None:
         spark.conf.set(STATE_STORE_CONF, ROCKSDB_PROVIDER)
-    deltas = sale_versions(raw_stream, registry).groupBy("tenant", "branch_id", "record_id").applyInPandasWithState(
-        track_current_sale, DELTA_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+
+    def write_changed(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{work}/sales/batch={batch_id}")
+
+    writer = (
+        current_sales(raw_stream)
+        .writeStream.outputMode("update")
+        .foreachBatch(write_changed)
+        .option("checkpointLocation", f"{work}/checkpoint")
     )
-    out = f"{work}/deltas"
-
-    def write_deltas(batch: DataFrame, batch_id: int) -> None:
-        amount = C.try_double(F.col("total"))
-        created = C.try_timestamp(F.col("created"))
-        # A value that does not cast is counted, not raised: a later version
-        # may still supersede it. The daily table fails while one is current.
-        bad = (F.col("total").isNotNull() & amount.isNull()) | (
-            F.col("created").isNotNull() & created.isNull()
-        )
-        batch.select(
-            "tenant",
-            "id_branch_nro",
-            F.to_date(created).alias("day"),
-            F.col("sign").cast("long").alias("orders"),
-            (amount.try_cast(REVENUE_DECIMAL) * F.col("sign")).alias("revenue"),
-            F.when(amount.isNotNull(), F.col("sign")).otherwise(F.lit(0)).cast("long").alias("priced"),
-            F.when(bad, F.col("sign")).otherwise(F.lit(0)).cast("long").alias("uncastable"),
-        ).write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
-
-    writer = deltas.writeStream.foreachBatch(write_deltas).option("checkpointLocation", f"{work}/checkpoint")
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
 
 
-def branch_day_sales(spark: SparkSession, work: str) -> DataFrame:
-    """The daily table: sum of all deltas so far; days whose orders all moved
-    away disappear."""
-    deltas = read_parquet_if_present(spark, f"{work}/deltas")
-    if deltas is None:
+def branch_day_sales(spark: SparkSession, registry: DataFrame, work: str) -> DataFrame:
+    """The daily table of registered branches from the sales written so far.
+    Fails while a sale's current total or creation time does not cast."""
+    if read_parquet_if_present(spark, f"{work}/sales") is None:
         return spark.createDataFrame([], "tenant string, id_branch_nro int, day date, orders bigint, revenue double")
-    summed = deltas.groupBy("tenant", "id_branch_nro", "day").agg(
-        F.sum("orders").alias("orders"),
-        F.sum("revenue").alias("revenue"),
-        F.sum("priced").alias("priced"),
-        F.sum("uncastable").alias("uncastable"),
-    )
-    failed = F.raise_error(F.lit("a current sale version holds a total or createdAt that does not cast"))
-    return summed.where(F.col("orders") > 0).select(
-        "tenant",
-        "id_branch_nro",
-        "day",
-        F.when(F.col("uncastable") > 0, failed).otherwise(F.col("orders")).cast("bigint").alias("orders"),
-        F.when(F.col("priced") > 0, F.col("revenue").cast("double")).alias("revenue"),
+    written = spark.read.schema(CURRENT_SCHEMA).parquet(f"{work}/sales")
+    current = written.groupBy(*SALE).agg(F.max_by("sale", "version").alias("sale"))
+    return (
+        attach_branch(current, registry)
+        .groupBy("tenant", "id_branch_nro", F.to_date(C.to_timestamp(F.col("sale.created"), "createdAt")).alias("day"))
+        .agg(F.count(F.lit(1)).alias("orders"), F.sum(C.to_double(F.col("sale.total"), "total")).alias("revenue"))
     )
 
 
 def stream_branch_day_sales_job(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the raw store of ``folder`` through the daily sales state until
     no more rows are available, and return the daily table."""
-    t = Tables(spark, folder)
     work = run_folder(spark, "stream_branch_day_sales")
-    raw_stream = stream_table(spark, folder, "raw_records", RAW_SCHEMA)
-    query = start_branch_day_sales(spark, raw_stream, t.branch_registry(), work)
-    query.awaitTermination()
-    return branch_day_sales(spark, work)
+    start_branch_day_sales(spark, stream_table(spark, folder, "raw_records", RAW_SCHEMA), work).awaitTermination()
+    return branch_day_sales(spark, Tables(spark, folder).branch_registry(), work)
