@@ -28,6 +28,7 @@ SLOTS = 1 << 18  # hashed subsequences
 FLOOR = 0.5  # less similar words count as unrelated
 CLEAR = 5  # standard deviations by which a landmark occurs too often in toxic documents
 SHARPNESS = 6  # power of the normalised kernel; only close words respond
+CAUTION = 300  # by how much errors on clean sentences together weigh more than those on toxic ones
 ALIKE = 0.85  # landmarks are less similar than this to each other
 
 # Within a window that starts at a character: the other two offsets.
@@ -220,27 +221,38 @@ def fit(texts: list[str], toxic: np.ndarray, landmarks: int = 256, rounds: int =
     values, vectors = np.linalg.eigh((among + among.T) / 2)
     kept = values > 1e-6 * values.max()
     root = vectors[:, kept] / np.sqrt(values[kept])  # landmark similarities -> Nystroem features
-    words = (_similarity(vocabulary.words, *table) @ root).astype(np.float32)
-    ids = np.concatenate([ids for ids, _ in read])
-    before = np.cumsum([0, *(len(ids) for ids, _ in read)])
-    starts = np.concatenate([at + n for (_, at), n in zip(read, before, strict=False)])
-    x = np.empty((len(starts), words.shape[1] + 1), np.float32)
-    x[:, -1] = 1
-    for i in range(0, len(starts), 20_000):
-        end = starts[i + 20_000] if i + 20_000 < len(starts) else len(ids)
-        x[i : i + 20_000, :-1] = np.add.reduceat(words[ids[starts[i] : end]], starts[i : i + 20_000] - starts[i], axis=0)
-    owner = np.repeat(np.arange(len(read)), [len(at) for _, at in read])
-    first = np.flatnonzero(np.diff(owner, prepend=-1))
-    suspect = toxic[owner]
-    positive, w = suspect.copy(), None
+    # Few words are like any landmark; the others, and sentences made of them, have no features.
+    found, place = [np.zeros((1, root.shape[1]), np.float32)], np.zeros(len(vocabulary.words), np.int64)
+    for at in range(0, len(place), 8192):
+        alike = _similarity(vocabulary.words[at : at + 8192], *table)
+        rows = np.flatnonzero(alike.any(axis=1))
+        place[at + rows] = sum(map(len, found)) + np.arange(len(rows))
+        found.append((alike[rows] @ root).astype(np.float32))
+    words = np.concatenate(found)
+    sentences, owner, plain = [], [], 0
+    for doc, (ids, starts) in enumerate(read):
+        known = place[ids]
+        told = np.logical_or.reduceat(known > 0, starts)
+        plain += 0 if toxic[doc] else int((~told).sum())
+        for n in np.flatnonzero(told):
+            end = starts[n + 1] if n + 1 < len(starts) else len(ids)
+            sentences.append(words[known[starts[n] : end]].sum(axis=0))
+            owner.append(doc)
+    # The last row stands for all clean sentences without features.
+    x = np.column_stack([np.array([*sentences, np.zeros(words.shape[1])]), np.ones(len(sentences) + 1)])
+    owner = np.array(owner, np.int64)
+    suspect = np.append(toxic[owner], False)
+    positive, w, best = suspect.copy(), np.zeros(x.shape[1]), np.zeros(len(read))
     for _ in range(rounds):
         used = ~suspect | positive
-        y = np.where(positive, 1.0, -1.0)[used]
-        cost = penalty * np.where(y > 0, (y < 0).sum() / max(1, (y > 0).sum()) / 40, 1.0)
-        w = fit_hinge(x[used].astype(np.float64), y, cost)
+        y = np.where(positive, 1.0, -1.0)
+        times = np.append(np.ones(len(owner)), plain)
+        balance = times[y < 0].sum() / max(1, positive.sum()) / CAUTION
+        w = fit_hinge(x[used], y[used], penalty * np.where(y > 0, balance, times)[used])
         margin = x @ w
-        best = np.maximum.reduceat(margin, first)
-        positive = suspect & ((margin > 0) | (margin == best[owner]))
+        best = np.full(len(read), w[-1])
+        np.maximum.at(best, owner, margin[:-1])
+        positive[:-1] = suspect[:-1] & ((margin[:-1] > 0) | (margin[:-1] == best[owner]))
     machine = SentenceMachine(marks, root @ w[:-1], float(w[-1]))
     machine.scale = _calibrate(best, toxic)
     return machine
