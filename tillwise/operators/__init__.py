@@ -1,2 +1,2 @@
 """Reusable DataFrame operators: version choice, branch joins and size-checked
-broadcasts, landed-page handling, unions and ordered-neighbour scans."""
+landed-page handling and version choice."""
