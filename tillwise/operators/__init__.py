@@ -1,2 +1 @@
-"""Reusable DataFrame operators: version choice, branch joins and size-checked
-landed-page handling and version choice."""
+"""Reusable DataFrame operators: version choice, branch joins and landed pages."""
