@@ -58,8 +58,9 @@ class WordIds(dict):
         word = piece.rstrip(MARKS)
         if word and len(word) < len(piece) and word.isalpha():
             return self[word] + self[piece[len(word) :]]
-        if word.isalpha() and max(word) < "\u0250" and "\u0130" not in word:  # one plain word: nothing to split or normalise
-            word = word.lower()
+        low = word.lower()
+        if low.isalpha() and max(low) < "\u0250" and "\u0130" not in word:  # one plain word: nothing to split or normalise
+            word = low
             ids = [t.id for t in self.model.tokenize(word if word.isascii() else word.translate(self.spelling))]
         else:
             ids = self.tokenizer.encode(piece, add_special_tokens=False).ids
