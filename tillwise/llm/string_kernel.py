@@ -18,6 +18,7 @@ Everything here works on plain strings and arrays; `toxicity` runs it on Spark.
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from string import punctuation
 from zlib import crc32
 
 import numpy as np
@@ -38,7 +39,10 @@ _ENDS = (".", "!", "?", ".\"", "!\"", "?\"")
 
 
 class Vocabulary(dict):
-    """Numbers words as they come, and knows which ones end a sentence or are single letters."""
+    """Numbers words as they come, and knows which ones end a sentence or are single letters.
+
+    `words` has them in lower case, without the marks around them.
+    """
 
     def __init__(self) -> None:
         super().__init__()
@@ -50,7 +54,7 @@ class Vocabulary(dict):
         i = self[word] = len(self.words)
         if i == len(self.ends):
             self.ends, self.letter = (np.concatenate([x, np.zeros(i, bool)]) for x in (self.ends, self.letter))
-        self.words.append(word.lower())
+        self.words.append(word.lower().strip(punctuation) or word)
         self.ends[i], self.letter[i] = word.endswith(_ENDS), len(word) == 1 and word.isalpha()
         return i
 
@@ -161,7 +165,9 @@ def evidence_of(scores: np.ndarray, starts: np.ndarray, bias: float) -> float:
 
 def choose_landmarks(documents: list[np.ndarray], toxic: np.ndarray, vocabulary: Vocabulary, count: int) -> list[str]:
     """Words seen one-sidedly in toxic documents, each unlike those chosen before it."""
-    words, total = vocabulary.words, len(vocabulary.words)
+    words, same = np.unique(vocabulary.words, return_inverse=True)
+    words, total = words.tolist(), len(words)
+    documents = [same[d] for d in documents]
     inside, outside = (np.bincount(np.concatenate([np.unique(d) for d, y in zip(documents, toxic, strict=True) if y == side]), minlength=total) for side in (True, False))
     expected = (inside + outside) * toxic.mean()
     lift = (inside - expected) / np.sqrt(np.maximum(expected, 1e-9))
