@@ -47,13 +47,14 @@ def judge(pages: DataFrame, rules: Iterable[tuple[str, str, str]] | DataFrame, d
     spark = pages.sparkSession
     if not isinstance(rules, DataFrame):
         rules = spark.createDataFrame(list(rules), "verdict string, host string, path string")
-    rules = rules.where("host is not null and path is not null").select(F.concat(F.translate("host", UPPER, LOWER), "path").alias("rule"), F.length("path").alias("size"), "verdict")
-    rules = rules.groupBy("rule", "size").agg(F.max(F.struct((F.col("verdict") == "block").alias("blocks"), "verdict"))["verdict"].alias("verdict"))
-    sizes = [r.size for r in rules.select(F.col("size")).distinct().orderBy("size").collect()]  # no more than a URL has characters
+    rules = rules.where("host is not null and path is not null").select(F.concat(F.translate("host", UPPER, LOWER), "path").alias("rule"), F.length("path").alias("size"), F.size(F.split("host", r"\.")).alias("depth"), "verdict")
+    rules = rules.groupBy("rule", "size", "depth").agg(F.max(F.struct((F.col("verdict") == "block").alias("blocks"), "verdict"))["verdict"].alias("verdict"))
+    # Lengths of paths and numbers of host labels that occur in rules; no more than a URL has characters.
+    sizes, depths = rules.agg(F.sort_array(F.collect_set("size")), F.sort_array(F.collect_set("depth"))).first()
     rules = rules.select("rule", F.col("verdict").alias("rule_verdict"), F.sha2("rule", 256).alias("rule_digest")).withColumn("short", F.substring("rule_digest", 1, 8))
 
     labels = F.split("host", r"\.")
-    suffixes = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
+    suffixes = F.transform(F.filter(F.array(*map(F.lit, depths)).cast("array<int>"), lambda n: n <= F.size(labels)), lambda n: F.array_join(F.slice(labels, -n, n), "."))
     starts = F.transform(F.filter(F.array(*map(F.lit, sizes)).cast("array<int>"), lambda n: n <= F.length("path")), lambda n: F.substring(F.col("path"), F.lit(1), n))
     expressions = F.flatten(F.transform(suffixes, lambda host: F.transform(starts, lambda path: F.concat(host, path))))
     urls = pages.select(host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path")).where("host <> ''").distinct()
