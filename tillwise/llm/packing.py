@@ -3,8 +3,8 @@
 Documents are cut into segments no longer than a sequence. Each source has a
 queue of segments, and deficit round-robin serves the queues: in every window of
 `WINDOW_TOKENS` a source earns tokens in proportion to its target share and sends
-segments as long as its credit covers them; what is left over carries on to the
-next window. A segment's window therefore follows from the tokens queued before
+segments as long as its credit covers them; what is left over, or was sent ahead,
+carries on to the next window. A segment's window therefore follows from the tokens queued before
 it, which a running sum over all partitions gives without walking the queues.
 
 Windows are packed independently: their segments are laid end to end and cut
@@ -133,7 +133,10 @@ def pack(documents: DataFrame, tokenizer_file: str, shares: Mapping[str, float]
     quotas = totals.crossJoin(F.broadcast(whole)).select("source", (F.col("weight") / F.col("whole") * window_tokens).alias("quota"))
     queues = saved(sums.select("source", "part", before.alias("before")).join(quotas, "source"), "queues")
 
-    window = F.ceil((F.col("before") + F.col("queued")) / F.col("quota") - 1e-9) - 1
+    # A segment goes out when its source's credit covers a part of it that differs from source to
+    # source; if all had to wait for the whole, every source with one segment would send it in the last window.
+    waiting = F.pmod(F.xxhash64("source"), F.lit(1024)) / 1024
+    window = F.ceil((F.col("before") + F.col("queued") - waiting * F.col("length")) / F.col("quota") - 1e-9) - 1
     served = segments.join(queues, ["source", "part"]).withColumn("window", F.greatest(window, F.lit(0)))
     # A repeated row has equal doc_id and start; part and queued keep it apart.
     order = Window.partitionBy("window").orderBy(F.xxhash64("doc_id"), "doc_id", "part", "queued")
