@@ -75,6 +75,19 @@ def test_window_mixture_follows_the_shares(spark):
     assert (abs(full.cumsum() - np.outer(np.arange(1, len(full) + 1), 4096 * total / total.sum())) <= 128).all().all()
 
 
+def test_many_small_sources_spread_over_the_windows(spark):
+    documents = _documents(spark, ["ba ce di fo gu ha"] * 2000, lambda i: f"site{i}")
+    pieces = packing.pack(documents, packing.default_tokenizer(), sequence=128, window_tokens=1024).toPandas()
+    filled = pieces.groupby(pieces.sequence_id // (1 << 20)).length.sum()
+    assert filled.max() < 2 * 1024
+
+
+def test_rare_letters_get_the_ids_of_the_tokenizer():
+    words = packing.WordIds(packing.default_tokenizer())
+    for text in [*map(chr, range(33, 0x600)), "\u018eb\u0245. \u0130x \u01c5", "it's</s>", "e\u0301 a\u00a0b\tc\r\nd"]:
+        assert list(array(words.code, words.of(text))) == words.tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_packing_nothing(spark):
     assert packing.pack(_documents(spark, []), packing.default_tokenizer()).count() == 0
 
@@ -104,6 +117,7 @@ def test_string_kernel_finds_insults_with_gaps_in_held_out_texts():
     assert max(clean) < 0.3 < min(score(text(True)) for _ in range(50))
     assert np.mean([score(text(True, spoil)) > max(clean) for _ in range(50)]) > 0.9
     assert score(" ".join("blorkhead")) > 0.3  # spelled out
+    assert score("***BLORKHEAD!!") == score("blorkhead") > 0.3
 
 
 def test_toxicity_of_odd_tables(spark, texts):
@@ -181,7 +195,7 @@ def test_quality_shrinks_small_sites_and_keeps_clean_texts(spark):
 
 def test_urls_match_brute_force(spark):
     rules = [*url_rules.PAGE_RULES, ("block", "b.example.org", "/"), ("allow", "b.example.org", "/"), ("block", "net", "")]
-    hosts = ["example.org", "A.b.Example.org", "notexample.org", "x.com", "com", "org", "y.net", "localhost", ""]
+    hosts = ["example.org", "A.b.Example.org", "w." * 5000 + "example.org", "notexample.org", "x.com", "com", "org", "y.net", "localhost", ""]
     paths = ["", "/", "/es/1", "/es", "/en/12?x=/es/", "/fr/#a", "/de/x", "?q=://z/"]
     urls = [f"http://{h}{p}" for h in hosts for p in paths] + [None, "", "no scheme/", "a://b://org/"]
     pages = spark.createDataFrame([(i, u, "old") for i, u in enumerate(urls)] * 2, "page_id long, url string, Verdict string")
