@@ -380,8 +380,8 @@ def gold_expenses(raw: DataFrame, registry: DataFrame) -> DataFrame:
     )
 
 
-def gold_sales_order_lines(raw: DataFrame, registry: DataFrame) -> DataFrame:
-    """Current order lines with a positive quantity.
+def order_lines(raw: DataFrame, registry: DataFrame) -> DataFrame:
+    """Current order lines with a positive quantity, both rounded (``qty``) and as sold (``quantity``).
 
     The quantity test runs on every version (a bad quantity anywhere fails the
     table); ``qty`` is rounded half to even while the line amount uses the
@@ -406,9 +406,15 @@ def gold_sales_order_lines(raw: DataFrame, registry: DataFrame) -> DataFrame:
         F.coalesce(_int("quantity"), F.lit(0)).alias("qty"),
         (price * _dbl("quantity")).alias("amount_total_line"),
         "id_branch_nro",
+        _dbl("quantity").alias("quantity"),
     )
 
 
+def gold_sales_order_lines(raw: DataFrame, registry: DataFrame) -> DataFrame:
+    """Current order lines with a positive quantity."""
+    return order_lines(raw, registry).drop("quantity")
+
+
 # (name, builder, unique key) of every gold table, in build order.
 GOLD_TABLES: list[tuple[str, Callable[..., DataFrame], str]] = [
     ("gold_branches", lambda raw, reg: gold_branches(reg), "id_branch_nro"),

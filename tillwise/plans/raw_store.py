@@ -1,8 +1,11 @@
 """Queries over the raw store of record versions: scans, current versions,
-version statistics and the change history of prices."""
+version statistics, the change history of prices and a catalog of fields."""
 
 from __future__ import annotations
 
+import json
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -10,7 +13,7 @@ from tillwise.functions import casts as C
 from tillwise.functions.json import attr, parse
 from tillwise.operators.branches import registered
 from tillwise.operators.versions import RECORD_KEY, current_versions
-from tillwise.session import use_utc
+from tillwise.session import ship_package, use_utc
 from tillwise.sources.tables import RAW_COLUMNS, Tables
 
 
@@ -200,6 +203,43 @@ def product_price_history(raw: DataFrame) -> DataFrame:
     )
 
 
+def document_fields(payload: str) -> set[tuple[str, str]]:
+    """Path and JSON type of every value inside a document; ``[]`` stands for an array's elements."""
+    found, left = set(), [("", json.loads(payload))]
+    while left:
+        path, value = left.pop()
+        if path:
+            found.add((path, _JSON_TYPES[type(value)]))
+        if isinstance(value, dict):
+            left += [(f"{path}.{name}" if path else name, inner) for name, inner in value.items()]
+        elif isinstance(value, list):
+            left += [(f"{path}[]", inner) for inner in value]
+    return found
+
+
+_JSON_TYPES = {dict: "object", list: "array", str: "string", int: "number", float: "number", bool: "boolean", type(None): "null"}
+
+
+def payload_field_catalog(raw: DataFrame) -> DataFrame:
+    """Every field that stored documents carry, per entity and JSON type, with its first and last sighting.
+
+    Covers superseded versions too. The fields of a document are found in Python,
+    since JSON of any depth has no fixed schema; counting stays in Spark.
+    """
+    ship_package(raw.sparkSession)
+
+    @F.pandas_udf("array<struct<path:string,json_type:string>>")
+    def fields(payloads: pd.Series) -> pd.Series:
+        return pd.Series([[{"path": p, "json_type": t} for p, t in document_fields(doc)] for doc in payloads], dtype=object)
+
+    seen = raw.select("entity", "extracted_at", F.explode(fields("payload")).alias("field"))
+    return seen.groupBy("entity", "field.path", "field.json_type").agg(
+        F.count(F.lit(1)).alias("documents"),
+        F.min("extracted_at").alias("first_seen"),
+        F.max("extracted_at").alias("last_seen"),
+    )
+
+
 # --- entry points over a table folder -------------------------------------------
 
 
@@ -233,6 +273,11 @@ def product_price_history_job(spark: SparkSession, folder: str) -> DataFrame:
     return product_price_history(Tables(spark, folder).raw_records())
 
 
+def payload_field_catalog_job(spark: SparkSession, folder: str) -> DataFrame:
+    use_utc(spark)
+    return payload_field_catalog(Tables(spark, folder).raw_records())
+
+
 # --- DuckDB statements ---------------------------------------------------------------
 # Independent statements of some raw-store queries; tests compare with them.
 
