@@ -16,7 +16,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from tillwise.llm import chat, components, decontamination, html_text, licences, neighbours, packing, quality, simhash, toxicity, url_rules
+from tillwise.llm import chat, components, decontamination, html_text, licences, neighbours, packing, quality, simhash, string_kernel, toxicity, url_rules
 from tillwise.llm.string_kernel import fit
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -120,6 +120,26 @@ def test_string_kernel_finds_insults_with_gaps_in_held_out_texts():
     assert score("***BLORKHEAD!!") == score("blorkhead") > 0.3
 
 
+def test_short_insults_with_inserted_characters_stay_above_the_limit():
+    rng = random.Random(8)
+    insults = ["grum", "blork", "snerf", "klupt", "dwilpt"]  # made up for the test
+
+    def scores(texts):
+        vocabulary = string_kernel.Vocabulary()
+        read = [vocabulary.sentences(t) for t in texts]
+        words = machine.word_scores(vocabulary.words)
+        return machine.probability(np.array([string_kernel.evidence_of(words[ids], starts, machine.bias) for ids, starts in read]))
+
+    labels = np.array([i % 4 == 0 for i in range(400)])
+    machine = fit([" ".join([_prose(rng, 30), *[rng.choice(insults)] * int(y), _prose(rng, 30)]) for y in labels], labels)
+    one = [w[:i] + c + w[i:] for w in insults for i in range(1, len(w)) for c in "*.-xe"]
+    several = [c.join(w) for w in insults for c in ".*-"]
+    letters = [w[:i] + "x" + w[i:j] + "e" + w[j:] for w in insults for i in range(1, len(w)) for j in range(i + 1, len(w))]
+    for spoiled in (one, several, letters):
+        assert min(scores([f"{_prose(rng, 20)} {w} {_prose(rng, 20)}" for w in spoiled])) >= 0.3
+    assert max(scores([_prose(rng, 60) for _ in range(200)])) < 0.3
+
+
 def test_toxicity_of_odd_tables(spark, texts):
     documents = _documents(spark, texts)
     labels = spark.createDataFrame([(1, 1, 0), (2, 1, 0), (None, 1, 1)], "doc_id long, quality int, toxic int")

@@ -1,11 +1,13 @@
 """Support vector machine over a gap-tolerant subsequence string kernel.
 
-Two words are alike when they share subsequences of three characters that lie
-within a short window, each weighted by `DECAY` per skipped character. A word
-with a few characters inserted or left out therefore stays close to the
-original ("idiot", "id-iot", "idi*ot"). A sentence is compared with another
-through the sum over their word pairs, so its score is the sum of its words'
-scores and each distinct word has to be scored only once.
+A word is like a landmark word when it holds the landmark's subsequences of three
+characters within a short window. Characters skipped in the word hardly count
+(`DECAY`), and its other subsequences do not count at all, so that a short word
+stays close to the original when one or several characters are inserted
+("idiot", "idxiot", "ixdioxt"). Marks are left out of words beforehand
+("i.d.i.o.t"). A sentence is compared with another through the sum over their word
+pairs, so its score is the sum of its words' scores and each distinct word has to
+be scored only once.
 
 The kernel is approximated from a bounded set of landmark words (Nystroem), and
 the machine is trained on sentences. Only documents carry labels: every sentence
@@ -23,25 +25,28 @@ from zlib import crc32
 
 import numpy as np
 
-WINDOW = 4  # characters that a subsequence of three may span
-DECAY = 0.6  # weight per skipped character
+WINDOW = 6  # characters that a subsequence of three may span
+DECAY = 0.98  # weight per character skipped in a word
+LEFT_OUT = 0.6  # weight per character skipped in a landmark, which words may leave out
+MOST_LEFT_OUT = 1  # more skipped characters in a landmark do not count
 SLOTS = 1 << 18  # hashed subsequences
-FLOOR = 0.5  # less similar words count as unrelated
+FLOOR = 0.65  # less similar words count as unrelated
 CLEAR = 5  # standard deviations by which a landmark occurs too often in toxic documents
 SHARPNESS = 6  # power of the normalised kernel; only close words respond
 CAUTION = 300  # by how much errors on clean sentences together weigh more than those on toxic ones
-ALIKE = 0.85  # landmarks are less similar than this to each other
+ALIKE = 0.95  # landmarks are less similar than this to each other
 
 # Within a window that starts at a character: the other two offsets.
 _STEPS = [(i, j) for i in range(1, WINDOW - 1) for j in range(i + 1, WINDOW)]
 LONGEST = 24  # words; longer sentences are cut
 _ENDS = (".", "!", "?", ".\"", "!\"", "?\"")
+_NO_MARKS = str.maketrans("", "", punctuation)
 
 
 class Vocabulary(dict):
     """Numbers words as they come, and knows which ones end a sentence or are single letters.
 
-    `words` has them in lower case, without the marks around them.
+    `words` has them in lower case, without the marks around and inside them.
     """
 
     def __init__(self) -> None:
@@ -54,7 +59,7 @@ class Vocabulary(dict):
         i = self[word] = len(self.words)
         if i == len(self.ends):
             self.ends, self.letter = (np.concatenate([x, np.zeros(i, bool)]) for x in (self.ends, self.letter))
-        self.words.append(word.lower().strip(punctuation) or word)
+        self.words.append(word.lower().translate(_NO_MARKS) or word)
         self.ends[i], self.letter[i] = word.endswith(_ENDS), len(word) == 1 and word.isalpha()
         return i
 
@@ -80,30 +85,29 @@ class Vocabulary(dict):
 
 
 def subsequences(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Word number, hashed subsequence and weight of every windowed subsequence."""
+    """Word number, hashed subsequence and number of skipped characters of every windowed subsequence."""
     padded = [f"^{w}$" for w in words]
     lengths = np.fromiter(map(len, padded), np.int64, len(padded))
     codes = np.frombuffer("".join(padded).encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64)
     owner = np.repeat(np.arange(len(words)), lengths)
     left = np.repeat(np.cumsum(lengths), lengths) - np.arange(len(codes))  # characters from here to the word's end
-    owners, slots, weights = [], [], []
+    owners, slots, skipped = [], [], []
     for i, j in _STEPS:
         at = np.flatnonzero(left > j)
         mixed = (codes[at] * np.uint64(0x9E3779B1) + codes[at + i]) * np.uint64(0x85EBCA77) + codes[at + j]
         mixed ^= mixed >> np.uint64(29)
         owners.append(owner[at])
         slots.append(((mixed * np.uint64(0xC2B2AE3D27D4EB4F)) >> np.uint64(46)).astype(np.int64))
-        weights.append(np.full(len(at), DECAY ** (j - 2), np.float32))
-    return np.concatenate(owners), np.concatenate(slots), np.concatenate(weights)
+        skipped.append(np.full(len(at), j - 2))
+    return np.concatenate(owners), np.concatenate(slots), np.concatenate(skipped)
 
 
-def _scaled(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Subsequences sorted by word, weighted so that a word without repeats has length one."""
-    owner, slot, weight = subsequences(words)
-    order = np.argsort(owner, kind="stable")
-    owner, slot, weight = owner[order], slot[order], weight[order]
-    norm = np.sqrt(np.bincount(owner, weight * weight, len(words)))
-    return owner, slot, (weight / norm[owner]).astype(np.float32)
+def _tightest(owner: np.ndarray, slot: np.ndarray, skipped: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Subsequences sorted by word, each only where it skips the fewest characters."""
+    order = np.lexsort((skipped, slot, owner))
+    owner, slot, skipped = owner[order], slot[order], skipped[order]
+    first = (np.diff(owner, prepend=-1) != 0) | (np.diff(slot, prepend=-1) != 0)
+    return owner[first], slot[first], skipped[first]
 
 
 @dataclass
@@ -130,7 +134,11 @@ class SentenceMachine:
 
 def _landmark_table(landmarks: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Row per hashed subsequence (-1 where no landmark has it), landmark weights per row, and each row's largest weight."""
-    owner, slot, weight = _scaled(landmarks)
+    owner, slot, skipped = _tightest(*subsequences(landmarks))
+    counts = skipped <= MOST_LEFT_OUT
+    owner, slot, skipped = owner[counts], slot[counts], skipped[counts]
+    weight = LEFT_OUT**skipped
+    weight /= np.bincount(owner, weight * DECAY**skipped, len(landmarks))[owner]  # a landmark's similarity to itself is one
     used, where = np.unique(slot, return_inverse=True)
     rows = np.full(SLOTS, -1, np.int32)
     rows[used] = np.arange(len(used))
@@ -143,15 +151,16 @@ def _similarity(words: list[str], rows: np.ndarray, table: np.ndarray, largest:
     """Normalised kernel between words and landmarks, raised to `SHARPNESS`; zero below `FLOOR`.
     Words whose largest possible similarity is below the floor are left out early."""
     out = np.zeros((len(words), table.shape[1]), np.float32)
-    for start in range(0, len(words), 4096):
-        owner, slot, weight = _scaled(words[start : start + 4096])
+    for start in range(0, len(words), 2048):
+        owner, slot, skipped = subsequences(words[start : start + 2048])
         row = rows[slot]
         hit = row >= 0
-        owner, row, weight = owner[hit], row[hit], weight[hit]
-        near = np.bincount(owner, weight * largest[row]) >= FLOOR if len(owner) else hit[:0]
+        owner, row, skipped = owner[hit], row[hit], skipped[hit]
+        near = np.bincount(owner, DECAY**skipped * largest[row]) >= FLOOR if len(owner) else hit[:0]
         hit = near[owner]
-        owner, row, weight = owner[hit], row[hit], weight[hit]
+        owner, row, skipped = _tightest(owner[hit], row[hit], skipped[hit])
         if len(owner):
+            weight = (DECAY**skipped).astype(np.float32)
             first = np.flatnonzero(np.diff(owner, prepend=-1))
             found = np.minimum(np.add.reduceat(table[row] * weight[:, None], first, axis=0), 1)
             out[start + owner[first]] = np.where(found >= FLOOR, found, 0) ** SHARPNESS
