@@ -149,6 +149,13 @@ def test_toxicity_of_odd_tables(spark, texts):
     assert toxicity.without_toxic(documents.limit(0), labels).columns == documents.columns
 
 
+def test_documents_judged_toxic_do_not_stay(spark, texts, monkeypatch):
+    documents, labels = _documents(spark, texts), spark.createDataFrame([], "doc_id long, quality int, toxic int")
+    for score, kept in ((0.4, 0), (0.3, 0), (0.29, len(texts))):
+        monkeypatch.setattr(toxicity, "train", lambda *_, score=score: score)
+        assert toxicity.without_toxic(documents, labels).count() == kept
+
+
 def test_neighbours_match_brute_force(spark):
     rng = np.random.default_rng(4)
     vectors = rng.normal(size=(900, 8)).astype("float32")

@@ -18,6 +18,7 @@ from tillwise.llm.tables import prepare, read_table, replaced, text_of
 
 TRAINING_ROWS = 4_000  # labelled documents the machine is fitted on, at most
 TRAINING_CHARS = 10_000  # longer documents are not used for fitting
+TOXIC_FROM = 0.3  # score from which a document counts as toxic
 KNOWN_WORDS = 400_000  # words whose scores a task remembers before it starts afresh
 
 
@@ -67,10 +68,10 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     documents, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
     model = train(documents, labels.where(~held_out(F.col("doc_id"))))
     scored = documents.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), toxicity(F.col("text"), model).alias("score"))
-    return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
+    return scored.withColumn("predicted", (F.col("score") >= TOXIC_FROM).cast("int"))
 
 
-def without_toxic(documents: DataFrame, labels: DataFrame, threshold: float = 0.5) -> DataFrame:
+def without_toxic(documents: DataFrame, labels: DataFrame, threshold: float = TOXIC_FROM) -> DataFrame:
     """Documents that score below the threshold, with their columns unchanged."""
     prepare(documents.sparkSession)
     model = train(documents, labels)
