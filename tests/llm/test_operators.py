@@ -9,6 +9,7 @@ import os
 import random
 from array import array
 from collections import defaultdict
+from inspect import signature
 from zlib import crc32
 
 import numpy as np
@@ -175,6 +176,26 @@ def test_neighbours_match_brute_force(spark):
         assert np.allclose([found[k + 1][1] for k in range(20)], scores[order], rtol=1e-12)
 
 
+@pytest.mark.parametrize("rows", [50_000, 400_000])
+def test_lists_read_hold_the_neighbours_of_vectors_without_clusters(rows):
+    vectors = np.random.default_rng(9).normal(size=(rows, 64)).astype("float32")
+    vectors /= np.linalg.norm(vectors, axis=1)[:, None]
+    count = rows // neighbours.LIST_ROWS
+    graph = neighbours.CentroidGraph.over(neighbours.balanced_centres(vectors[: neighbours.SAMPLE_PER_LIST * count], count))
+    ratio = signature(neighbours.search).parameters["ratio"].default
+
+    def lists(points, most, limit):
+        ids, distance = graph.search(points, most)
+        return [set(i[d <= d[0] * limit]) for i, d in zip(ids, distance, strict=True)]
+
+    nearest = np.argsort(-(vectors[:50] @ vectors.T), axis=1)[:, 1:21]
+    stored = lists(vectors[nearest.ravel()], neighbours.COPIES, neighbours.BORDER)
+    read = lists(vectors[:50], neighbours.lists_to_read(count), ratio)
+    recall = np.mean([bool(own & read[i // 20]) for i, own in enumerate(stored)])
+    print(f"recall {recall:.3f} with {count} lists")
+    assert recall > 0.95
+
+
 def test_neighbours_of_small_tables(spark):
     schema = "vec_id long, embedding array<float>"
     few = spark.createDataFrame([(0, [1.0, 0.0]), (1, [0.5, 0.5])], schema)

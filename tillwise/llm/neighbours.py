@@ -14,6 +14,7 @@ that no task gets more than `BLOCK_ROWS` vectors and `BLOCK_QUERIES` queries.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from math import ceil
 
 import numpy as np
 import pandas as pd
@@ -47,7 +48,14 @@ class CentroidGraph:
         return cls(centres, links, np.unique(rng.integers(0, n, max(8, int(n**0.5)))))
 
     def search(self, points: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
-        """The nearest centres found for each point, nearest first, and their distances (inf: no more)."""
+        """The nearest centres found for each point, nearest first, and their distances (inf: no more).
+
+        Where a walk would look at as many centres as there are, all are compared instead.
+        """
+        if count * self.links.shape[1] >= len(self.centres):
+            distance = np.sqrt(np.maximum(_distances(points, self.centres), 0))
+            ids = np.argsort(distance, axis=1, kind="stable")[:, :count]
+            return ids, np.take_along_axis(distance, ids, 1)
         found = [self._search(points[i : i + 512], count) for i in range(0, len(points), 512)]
         return np.concatenate([f[0] for f in found]), np.concatenate([f[1] for f in found])
 
@@ -95,17 +103,23 @@ def balanced_centres(points: np.ndarray, count: int, branch: int = 16) -> np.nda
     return np.concatenate([balanced_centres(p, max(1, round(count * len(p) / len(points))), branch) for p in parts if len(p)])
 
 
+def lists_to_read(count: int) -> int:
+    """Lists that a query reads of `count`. Without clusters, neighbours lie in ever more
+    lists as these increase; at this rate at least 95 % of them are still found."""
+    return max(48, ceil(0.8 * count**0.75))
+
+
 def usable(embedding: str = "embedding") -> Column:
     """True for vectors that are not null or zero and whose components are all finite numbers."""
     finite = F.forall(embedding, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     return F.coalesce(F.col(embedding).isNotNull() & finite & F.exists(embedding, lambda x: x != 0), F.lit(False))
 
 
-def search(vectors: DataFrame, is_query: Column, k: int = 20, lists: int = 48, ratio: float = 1.5) -> DataFrame:
+def search(vectors: DataFrame, is_query: Column, k: int = 20, lists: int | None = None, ratio: float = 1.5) -> DataFrame:
     """The k rows with the largest inner product for every query row, itself left out.
 
     `vectors` has vec_id and embedding; `is_query` marks the query rows. A query
-    reads at most `lists` lists, none whose centre is more than `ratio` times as
+    reads at most `lists` lists (by default `lists_to_read`), none whose centre is more than `ratio` times as
     far as the nearest. Rows with unusable vectors, or of another length than
     most, take no part. Repeated rows count once. Returns query_id, rank, vec_id
     and score, ties to the smaller vec_id; empty when there are no queries.
@@ -127,6 +141,7 @@ def search(vectors: DataFrame, is_query: Column, k: int = 20, lists: int = 48, r
     count = int(np.clip(round(rows / LIST_ROWS), 1, MOST_LISTS))
     sample = np.array([r.v for r in distinct.orderBy(F.xxhash64("id"), "id").limit(SAMPLE_PER_LIST * count).select("v").collect()])
     graph = spark.sparkContext.broadcast(CentroidGraph.over(balanced_centres(_levelled(sample, longest), count)))
+    lists = lists or lists_to_read(count)
 
     def store(batches):
         for batch in batches:
@@ -137,8 +152,10 @@ def search(vectors: DataFrame, is_query: Column, k: int = 20, lists: int = 48, r
                 yield pd.DataFrame({"list": ids[row, column], "id": batch["id"].to_numpy()[row], "v": batch["v"].to_numpy()[row]})
 
     def ask(batches):
-        for batch in batches:
-            if len(batch):
+        step = max(1, 100_000 // lists)  # bounds the rows made at once
+        for whole in batches:
+            for at in range(0, len(whole), step):
+                batch = whole.iloc[at : at + step]
                 points = np.stack(batch["v"])
                 # A query's own length does not change the order of inner products.
                 points = np.column_stack([points * np.sqrt(longest / (points * points).sum(1))[:, None], np.zeros(len(points))])
