@@ -272,6 +272,23 @@ def test_html_keeps_layout_and_drops_hidden_text():
     assert html_text.page_text("<table><tr><td>" * 300 + "deep").endswith("deep")
 
 
+@pytest.mark.parametrize(
+    ("page", "text"),
+    [
+        ("a <math><semantics><mrow><mi>x</mi><mo>=</mo><mn>2</mn></mrow><annotation>no</annotation></semantics></math> b", "a x=2 b"),
+        ("<svg><title>no</title><desc>no</desc><defs><text>no</text></defs><text>label</text><text>two</text></svg>end", "label two end"),
+        ("<math><mfrac><mrow><mi>a</mi><mo>+</mo><mn>1</mn></mrow> <mn>2</mn></mfrac></math>", "(a+1)/2"),
+        ("<desc>shown outside drawings</desc>", "shown outside drawings"),
+        ("<select><option>no<option selected>chosen<option>no</select> b", "chosen b"),
+        ("<select><option disabled>no<optgroup label=g><option>first<option>no</select>", "first"),
+        ("<select multiple><option>one<option>two</select>", "one two"),
+        ("<textarea>typed text</textarea>", "typed text"),
+    ],
+)
+def test_html_shows_formulas_labels_and_form_texts(page, text):
+    assert html_text.page_text(page) == text
+
+
 def _slow_fingerprint(text):
     words = [w for w in "".join(c.lower() if c.isascii() else c for c in text).replace("\n", " ").split(" ") if w]
     shingles = [" ".join(words[i : i + 3]) for i in range(len(words) - 2)] or ([" ".join(words)] if words else [])

@@ -19,13 +19,18 @@ from pyspark.sql import functions as F
 from tillwise.llm.tables import prepare, read_table
 
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-HIDDEN = set("head script style template noscript iframe object svg math audio video canvas select datalist textarea title".split())
+HIDDEN = set("head script style template noscript iframe object audio video canvas datalist title".split())
+#: Not shown inside formulas and drawings.
+HIDDEN_INSIDE = {"math": {"annotation", "annotation-xml"}, "svg": set("defs desc metadata symbol clippath mask marker pattern".split())}
 BLOCKS = set("address article aside blockquote body dd details dialog div dl dt fieldset figcaption figure footer form header hgroup html legend li main menu nav ol section summary table ul caption tr td th thead tbody tfoot".split())
 SPACED = set("p h1 h2 h3 h4 h5 h6 pre".split())  # a blank line before and after
+APART = {"text", "select", "textarea"}  # a space before and after
 LISTS = {"ul", "ol", "menu", "dir"}
 #: Open elements that a start tag ends, and the elements that keep it from reaching further out.
 IMPLIED_ENDS = {
     "li": ({"li"}, LISTS),
+    "option": ({"option"}, {"select", "datalist"}),
+    "optgroup": ({"option", "optgroup"}, {"select", "datalist"}),
     "dt": ({"dt", "dd"}, {"dl"}),
     "dd": ({"dt", "dd"}, {"dl"}),
     "tr": ({"tr", "td", "th", "caption"}, {"table"}),
@@ -43,10 +48,10 @@ NESTED_TABLES = 8  # tables nested deeper are laid out as blocks
 
 
 class Node:
-    __slots__ = ("tag", "shown", "start", "children")
+    __slots__ = ("tag", "shown", "start", "children", "given")
 
     def __init__(self, tag: str, shown: bool = True, start: int = 1) -> None:
-        self.tag, self.shown, self.start, self.children = tag, shown, start, []
+        self.tag, self.shown, self.start, self.children, self.given = tag, shown, start, [], {}
 
 
 class TreeBuilder(HTMLParser):
@@ -77,9 +82,12 @@ class TreeBuilder(HTMLParser):
         if tag in ENDS_PARAGRAPH:
             self._end({"p"}, {"td", "th", "table", "caption", "button", "object"})
         given = dict(attrs)
-        shown = tag not in HIDDEN and "hidden" not in given and not _INVISIBLE.search(given.get("style") or "")
+        inside = any(tag in parts and any(n.tag == outer for n in self.open) for outer, parts in HIDDEN_INSIDE.items())
+        shown = tag not in HIDDEN and not inside and "hidden" not in given and not _INVISIBLE.search(given.get("style") or "")
         start = given.get("start") or "1"
         node = Node(tag, shown, int(start) if re.fullmatch(r"-?\d{1,9}", start) else 1)
+        if tag in ("select", "option"):
+            node.given = given
         self.open[-1].children.append(node)
         if tag not in VOID:
             self.open.append(node)
@@ -121,6 +129,23 @@ class _Page:
         self.parts.append(text)
 
 
+def _choose(select: Node) -> None:
+    """Leave only the options shown: all of a list box, else the last one selected or the first that can be."""
+    options, stack = [], list(reversed(select.children))
+    while stack:
+        item = stack.pop()
+        if isinstance(item, Node):
+            if item.tag == "option":
+                options.append(item)
+            else:
+                stack += reversed(item.children)
+    size = select.given.get("size") or ""
+    if "multiple" not in select.given and not (size.isdecimal() and int(size[:9]) > 1):
+        chosen = [o for o in options if "selected" in o.given][-1:] or [o for o in options if "disabled" not in o.given][:1]
+        options = chosen
+    select.children = [part for o in options for part in (o, " ")]
+
+
 def render(root: Node, depth: int = 0) -> str:
     """Text of a tree, walked without recursion except into table cells."""
     page, lists, pre = _Page(), [], 0
@@ -154,6 +179,8 @@ def render(root: Node, depth: int = 0) -> str:
         tag = item.tag
         if not item.shown:
             continue
+        if tag == "select":
+            _choose(item)
         if tag == "br":
             page.breaks, page.space = page.breaks + 1, False
             continue
@@ -180,6 +207,12 @@ def render(root: Node, depth: int = 0) -> str:
         pre += tag == "pre"
         if tag in SPACED or tag in BLOCKS:
             stack.append(("close", item))
+        if tag in APART and not pre:
+            page.space = not page.breaks
+            stack.append(("open", " "))
+        if tag == "mfrac":
+            parts = [c for c in item.children if isinstance(c, Node)]
+            item.children = [x for n, c in enumerate(parts) for x in ["/"] * (n > 0) + (["(", c, ")"] if c.tag == "mrow" else [c])]
         stack += [("open", child) for child in reversed(item.children)]
     return "".join(page.parts)
 
