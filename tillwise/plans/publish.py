@@ -230,10 +230,17 @@ def tenant_refresh_run(
     return reduce(DataFrame.unionByName, parts)
 
 
-def tenant_refresh_run_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Run the scheduled refresh on the tables of ``folder``, over its
-    stored history."""
+def tenant_refresh_run_job(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
+    """Run the scheduled refresh on the tables of ``folder``, over its stored history.
+
+    With ``state``, a folder kept from run to run, the next run continues from
+    the stored rows, registry and cursors that this one leaves.
+    """
     tables = Tables(spark, folder)
     out = run_folder(spark, "tenant_refresh_run")
-    store = OverlaidStore(tables.raw_records(), f"{out}/raw_records")
-    return tenant_refresh_run(spark, tables, store, out)
+    if state is None:
+        return tenant_refresh_run(spark, tables, OverlaidStore(tables.raw_records(), f"{out}/raw_records"), out)
+    store = RawStore(spark, f"{state.rstrip('/')}/raw_records")
+    if read_parquet_if_present(spark, store.path) is None:
+        store.write_all(tables.raw_records())
+    return tenant_refresh_run(spark, tables, store, out, state=state)
