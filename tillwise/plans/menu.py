@@ -4,14 +4,16 @@ products ordered together, and the cost history these margins rest on."""
 from __future__ import annotations
 
 import datetime as _dt
+import unicodedata
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillwise.functions import casts as C
 from tillwise.operators.branches import attach_branch
 from tillwise.plans.gold import Gold, a, current_fields, order_lines
-from tillwise.session import run_folder, use_utc
+from tillwise.session import run_folder, ship_package, use_utc
 from tillwise.sources.store import write_table
 from tillwise.sources.tables import Tables
 
@@ -76,11 +78,15 @@ def gross_margin_by_product(g: Gold, costs: DataFrame) -> DataFrame:
     )
 
 
+def plain_name(name: Column) -> Column:
+    """A name in lower case with single blanks, so that branches' spellings of it agree."""
+    return F.trim(F.regexp_replace(F.lower(name), r"\p{IsWhite_Space}+", " "))
+
+
 def chain_menu_comparison(g: Gold) -> DataFrame:
     """Each dish across a tenant's branches, matched by its name without regard to case and spacing."""
-    spaced = F.regexp_replace(F.lower("product_name"), r"\p{IsWhite_Space}+", " ")
     products = g.products.select(
-        "tenant", "product_key", "id_branch_nro", "price", F.trim(spaced).alias("dish")
+        "tenant", "product_key", "id_branch_nro", "price", plain_name(F.col("product_name")).alias("dish")
     ).where("dish <> ''")
     sold = g.sales_order_lines.groupBy("tenant", F.col("product_key_fk").alias("product_key")).agg(
         F.sum(F.col("qty").cast("bigint")).alias("qty"), F.sum("amount_total_line").alias("revenue")
@@ -99,6 +105,53 @@ def chain_menu_comparison(g: Gold) -> DataFrame:
     )
 
 
+MIN_SIMILARITY = 0.5
+
+
+def letter_groups(names: pd.Series) -> pd.Series:
+    """Distinct runs of three characters of each name, without accents and with a blank at each end."""
+
+    def groups(name: str) -> list[str]:
+        plain = "".join(c for c in unicodedata.normalize("NFD", name) if unicodedata.category(c)[0] != "M")
+        padded = f" {plain} "
+        return sorted({padded[i : i + 3] for i in range(len(padded) - 2)})
+
+    return names.map(groups)
+
+
+def similar_dishes(g: Gold, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
+    """Pairs of a tenant's dishes whose names share at least ``min_similarity`` of their letter groups.
+
+    Two names that similar share one of their rarest groups, so only names that do
+    are compared. How many of its rarest groups a name has to offer follows from
+    the number of its groups and the least similarity.
+    """
+    ship_package(g.raw.sparkSession)
+    menu = g.products.select("tenant", "id_branch_nro", plain_name(F.col("product_name")).alias("dish")).where("dish <> ''")
+    dishes = menu.groupBy("tenant", "dish").agg(F.collect_set("id_branch_nro").alias("branches"))
+    each = dishes.select("tenant", "dish", "branches", F.explode(F.pandas_udf(letter_groups, "array<string>")("dish")).alias("group"))
+    common = each.groupBy("tenant", "group").agg(F.count(F.lit(1)).alias("dishes"))
+    ranked = each.join(common, ["tenant", "group"]).groupBy("tenant", "dish").agg(F.first("branches").alias("branches"), F.sort_array(F.collect_list(F.struct("dishes", "group"))).alias("groups"))
+    size = F.size("groups")
+    offered = size - F.ceil(size * min_similarity - 1e-9).cast("int") + 1
+    keyed = ranked.select("tenant", "dish", "branches", F.col("groups.group").alias("groups"), F.explode(F.slice("groups.group", F.lit(1), F.least(size, offered))).alias("group"))
+
+    a, b = keyed.alias("a"), keyed.alias("b")
+    met = a.join(b, (F.col("a.tenant") == F.col("b.tenant")) & (F.col("a.group") == F.col("b.group")) & (F.col("a.dish") < F.col("b.dish")))
+    shared = F.size(F.array_intersect("a.groups", "b.groups"))
+    similarity = shared / (F.size("a.groups") + F.size("b.groups") - shared)
+    pairs = met.select(
+        "a.tenant",
+        F.col("a.dish").alias("dish_a"),
+        F.col("b.dish").alias("dish_b"),
+        similarity.alias("similarity"),
+        F.size("a.branches").cast("bigint").alias("branches_a"),
+        F.size("b.branches").cast("bigint").alias("branches_b"),
+        F.size(F.array_intersect("a.branches", "b.branches")).cast("bigint").alias("branches_both"),
+    )
+    return pairs.where(F.col("similarity") >= min_similarity).dropDuplicates(["tenant", "dish_a", "dish_b"])
+
+
 def products_bought_together(g: Gold) -> DataFrame:
     """Pairs of products that share orders, and how much more often than by chance (lift)."""
     branch = ["tenant", "id_branch_nro"]
@@ -172,6 +225,10 @@ def chain_menu_comparison_job(spark: SparkSession, folder: str) -> DataFrame:
     return chain_menu_comparison(Gold.at(spark, folder))
 
 
+def similar_dishes_job(spark: SparkSession, folder: str) -> DataFrame:
+    return similar_dishes(Gold.at(spark, folder))
+
+
 def products_bought_together_job(spark: SparkSession, folder: str) -> DataFrame:
     return products_bought_together(Gold.at(spark, folder))
 
