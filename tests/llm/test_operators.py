@@ -9,6 +9,7 @@ import os
 import random
 from array import array
 from collections import defaultdict
+from hashlib import sha256
 from inspect import signature
 from zlib import crc32
 
@@ -85,7 +86,7 @@ def test_many_small_sources_spread_over_the_windows(spark):
 
 def test_rare_letters_get_the_ids_of_the_tokenizer():
     words = packing.WordIds(packing.default_tokenizer())
-    for text in [*map(chr, range(33, 0x600)), "\u018eb\u0245. \u0130x \u01c5", "it's</s>", "e\u0301 a\u00a0b\tc\r\nd"]:
+    for text in [*map(chr, range(33, 0x600)), "\u018eb\u0245. \u0130x \u01c5", *(f"GELD\u0130{mark} BELED\u0130YES\u0130{mark}x" for mark in packing.MARKS), "it's</s>", "e\u0301 a\u00a0b\tc\r\nd"]:
         assert list(array(words.code, words.of(text))) == words.tokenizer.encode(text, add_special_tokens=False).ids
 
 
@@ -326,6 +327,22 @@ def test_one_document_of_each_group_stays(spark, texts):
     assert simhash.one_of_each_group(documents.limit(0)).columns == documents.columns
 
 
+def test_exactly_one_row_of_each_group_stays_whatever_the_ids(spark):
+    rng = random.Random(21)
+    long = [_prose(rng, 300) for _ in range(6)]
+    copy = long[0].replace(" ", "  ", 3)  # equal words, another text
+    rows = [(1, long[0]), (1, long[0]), (1, long[0]), (2, copy), (None, long[0])]  # one group, three equal rows
+    rows += [(None, long[1]), (None, long[1]), (None, long[1] + " ")]  # copies without ids
+    rows += [(3, long[2]), (3, long[3]), (4, long[2])]  # two texts under one id, one of them copied
+    rows += [(0, long[3]), (5, long[4]), (6, None), (7, ""), (8, long[5])]
+    documents = spark.createDataFrame([(i, t, "en", f"s{n}", 0) for n, (i, t) in enumerate(rows)], DOCUMENTS).withColumn("a.b", F.lit(1)).withColumn("Digest", F.lit(2))
+    kept = simhash.one_of_each_group(documents)
+    assert kept.columns == documents.columns
+    got = sorted(((r.doc_id is None, r.doc_id, (r.text or "").strip()) for r in kept.collect()), key=str)
+    want = [(False, 1, long[0]), (True, None, long[1]), (False, 3, long[2]), (False, 0, long[3]), (False, 5, long[4]), (False, 6, ""), (False, 8, long[5])]
+    assert got == sorted(want, key=str)
+
+
 def test_components_of_a_long_chain(spark):
     edges = spark.range(300).select(((F.col("id") * 11) % 301).alias("a"), (((F.col("id") + 1) * 11) % 301).alias("b"))
     assert {(r.node, r.root) for r in components.connected_components(edges).collect()} == {(i, 0) for i in range(301)}
@@ -368,6 +385,16 @@ def test_chat_round_trip(spark):
         assert r.formatted.count("</s>") == len(r.turns) == r.formatted.count("<|")
 
 
+def test_chat_texts_of_any_length(spark):
+    text = "ab c" * 6_250_000 + "</s>"  # 25 million characters
+    answer = F.concat(F.repeat(F.concat(F.lit("ab "), F.substring(F.lit("cc"), 1, F.col("id"))), 6_250_000), F.lit("</s>"))
+    turns = spark.range(2).select(F.lit(1).alias("conv_id"), F.col("id").alias("turn"), F.when(F.col("id") == 0, "user").otherwise("assistant").alias("role"), F.when(F.col("id") == 0, "q").otherwise(answer).alias("text"))
+    row = chat.conversation_digests(chat.records_of(turns)).first()
+    assert (row.n_turns, row.loss_chars, row.layout) == (2, len(text), "messages")
+    assert row.turns_sha256 == sha256(f"user\nq\nassistant\n{text}\n".encode()).hexdigest()
+    assert row.loss_sha256 == sha256(text.encode()).hexdigest()
+
+
 def test_chat_layouts_become_the_same_turns(spark):
     records = [
         '{"messages": [{"role": "user", "content": "q"}, {"role": "assistant", "content": "a"}]}',
@@ -375,11 +402,11 @@ def test_chat_layouts_become_the_same_turns(spark):
         '{"response": "a", "prompt": "q"}',
         '{"prompt": "q", "completion": "a"}',
         '{"instruction": "q", "output": "a"}',
-        '{"other": "q"}', "[1]", "not json", None,
+        '{"other": "q"}', "[1]", "not json", None, '{"prompt": [{"a": 1}], "response": "a"}', '{"prompt": "[{}]", "response": "a", "more": 1}',
     ]
     table = spark.createDataFrame([(i, r, "old") for i, r in enumerate(records)], "conv_id long, record string, Turns string")
     got = [r.turns and [tuple(t) for t in r.turns] for r in chat.canonical_turns(table).orderBy("conv_id").collect()]
-    assert got == [[("user", "q"), ("assistant", "a")]] * 5 + [None] * 4
+    assert got == [[("user", "q"), ("assistant", "a")]] * 5 + [None] * 6
 
 
 def test_toxicity_on_held_out_labels(spark):

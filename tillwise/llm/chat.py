@@ -55,14 +55,21 @@ LAYOUTS = [
 ]
 
 
-def field_paths(record: Column) -> Column:
-    """Sorted top-level fields of a JSON object, each array of objects with its first element's fields; null for other JSON."""
+#: Texts may be of any length; by default longer ones than 20 million characters read as null.
+_ANY_LENGTH = {"maxStringLen": str(2**31 - 1)}
+
+
+def field_paths(record: Column, nested: list[str]) -> Column:
+    """Sorted fields of a JSON object; those of the names in `nested` that hold an array of objects show its first element's fields. Null for other JSON."""
+    fields = F.map_keys(F.from_json(record, "map<string,string>", _ANY_LENGTH))
+    arrays = F.from_json(record, ", ".join(f"`{name}` array<map<string,string>>" for name in nested), _ANY_LENGTH)
+    inner = F.create_map(*(c for name in nested for c in (F.lit(name), F.map_keys(F.get(arrays[name], F.lit(0))))))
 
     def path(name: Column) -> Column:
-        inner = F.json_object_keys(F.call_function("get_json_object", record, F.concat(F.lit("$."), name, F.lit("[0]"))))
-        return F.concat(name, F.coalesce(F.concat(F.lit("["), F.array_join(F.array_sort(inner), ","), F.lit("]")), F.lit("")))
+        below = F.concat(F.lit("["), F.array_join(F.array_sort(F.try_element_at(inner, name)), ","), F.lit("]"))
+        return F.concat(name, F.coalesce(below, F.lit("")))
 
-    return F.array_join(F.transform(F.array_sort(F.json_object_keys(record)), path), ",")
+    return F.array_join(F.transform(F.array_sort(fields), path), ",")
 
 
 def canonical_turns(records: DataFrame, layouts: list[Layout] = LAYOUTS) -> DataFrame:
@@ -72,7 +79,8 @@ def canonical_turns(records: DataFrame, layouts: list[Layout] = LAYOUTS) -> Data
     in both. Missing roles and texts are empty. Existing columns of these names
     are replaced.
     """
-    marked = records.withColumn("fingerprint_", F.xxhash64(field_paths(F.col("record"))))
+    nested = sorted({name for layout in layouts for name in (layout.turns, *(f for f, _ in layout.fields)) if name})
+    marked = records.withColumn("fingerprint_", F.xxhash64(field_paths(F.col("record"), nested)))
     name, turns = F.lit(None).cast("string"), F.lit(None).cast(TURNS)
     for layout in layouts:
         known = F.col("fingerprint_") == F.xxhash64(F.lit(layout.paths))
@@ -93,9 +101,9 @@ def _turns(layout: Layout) -> Column:
                 role = F.when(role == old, new).otherwise(role)
             return role
 
-        return F.transform(F.from_json("record", schema)[layout.turns], lambda t: turn(renamed(t[layout.role]), t[layout.text]))
+        return F.transform(F.from_json("record", schema, _ANY_LENGTH)[layout.turns], lambda t: turn(renamed(t[layout.role]), t[layout.text]))
     schema = ", ".join(f"`{name}` string" for name, _ in layout.fields)
-    parsed = F.from_json("record", schema)
+    parsed = F.from_json("record", schema, _ANY_LENGTH)
     return F.array(*(turn(F.lit(role), parsed[name]) for name, role in layout.fields))
 
 

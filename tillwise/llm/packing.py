@@ -56,7 +56,8 @@ class WordIds(dict):
 
     def __missing__(self, piece: str) -> bytes:
         word = piece.rstrip(MARKS)
-        if word and len(word) < len(piece) and word.isalpha():
+        # A capital dotted I is lower-cased to two characters, the second of which may join a mark after it.
+        if word and len(word) < len(piece) and word.isalpha() and "\u0130" not in word:
             return self[word] + self[piece[len(word) :]]
         low = word.lower()
         if low.isalpha() and max(low) < "\u0250" and "\u0130" not in word:  # one plain word: nothing to split or normalise
