@@ -10,7 +10,6 @@ import random
 from array import array
 from collections import defaultdict
 from hashlib import sha256
-from inspect import signature
 from zlib import crc32
 
 import numpy as np
@@ -166,7 +165,7 @@ def test_neighbours_match_brute_force(spark):
     odd = [(1000, None), (1020, [0.0] * 8), (1040, [float("nan")] * 8), (1060, [None] * 8), (1080, [1.0]), (rows[5])]
     table = spark.createDataFrame(rows + odd, "vec_id long, embedding array<float>")
     got = defaultdict(dict)
-    for r in neighbours.search(table, F.col("vec_id") % 20 == 0, k=20, lists=64, ratio=9).collect():
+    for r in neighbours.search(table, F.col("vec_id") % 20 == 0, k=20, ratio=9).collect():
         got[r.query_id][r.rank] = (r.vec_id, r.score)
     exact = vectors.astype(float)
     assert set(got) == set(range(0, 900, 20))
@@ -177,24 +176,28 @@ def test_neighbours_match_brute_force(spark):
         assert np.allclose([found[k + 1][1] for k in range(20)], scores[order], rtol=1e-12)
 
 
-@pytest.mark.parametrize("rows", [50_000, 400_000])
-def test_lists_read_hold_the_neighbours_of_vectors_without_clusters(rows):
-    vectors = np.random.default_rng(9).normal(size=(rows, 64)).astype("float32")
+@pytest.mark.parametrize(("rows", "spread", "most"), [(50_000, None, 0.8), (400_000, None, 0.55), (50_000, 0.6, 0.02)])
+def test_lists_read_hold_the_neighbours(rows, spread, most):
+    """Recall, and the share of rows that a query is compared with, for vectors without clusters and with them."""
+    rng = np.random.default_rng(9)
+    vectors = rng.normal(size=(rows, 64)).astype("float32")
+    if spread:
+        vectors = vectors * spread + rng.normal(size=(rows // 300, 64))[rng.integers(0, rows // 300, rows)]
     vectors /= np.linalg.norm(vectors, axis=1)[:, None]
     count = rows // neighbours.LIST_ROWS
-    graph = neighbours.CentroidGraph.over(neighbours.balanced_centres(vectors[: neighbours.SAMPLE_PER_LIST * count], count))
-    ratio = signature(neighbours.search).parameters["ratio"].default
-
-    def lists(points, most, limit):
-        ids, distance = graph.search(points, most)
-        return [set(i[d <= d[0] * limit]) for i, d in zip(ids, distance, strict=True)]
-
-    nearest = np.argsort(-(vectors[:50] @ vectors.T), axis=1)[:, 1:21]
-    stored = lists(vectors[nearest.ravel()], neighbours.COPIES, neighbours.BORDER)
-    read = lists(vectors[:50], neighbours.lists_to_read(count), ratio)
-    recall = np.mean([bool(own & read[i // 20]) for i, own in enumerate(stored)])
-    print(f"recall {recall:.3f} with {count} lists")
-    assert recall > 0.95
+    sample = vectors[: neighbours.SAMPLE_PER_LIST * count]
+    graph, ratio = neighbours.fit_lists(sample, count, 20 / rows)
+    count = len(graph.centres)
+
+    nearest = np.argsort(-(vectors[-100:] @ vectors.T), axis=1)[:, 1:21]
+    read = np.zeros((100, count), bool)
+    read[graph.within(vectors[-100:], ratio)[:2]] = True
+    row, home = graph.homes(vectors[nearest.ravel()])
+    recall = len(np.unique(row[read[row // 20, home]])) / nearest.size
+    sizes = np.bincount(graph.homes(vectors[:20_000])[1], minlength=count) / 20_000
+    compared = (read @ sizes).mean()
+    print(f"recall {recall:.3f}, compared with {compared:.3f} of {rows} rows, ratio {ratio:.3f}")
+    assert recall > 0.9 and compared < most
 
 
 def test_neighbours_of_small_tables(spark):

@@ -1,10 +1,12 @@
 """Approximate nearest neighbours by inner product, over balanced posting lists.
 
 Vectors are clustered into lists of similar size. A vector near the border of
-several clusters is stored in each of them. A query walks a small graph of the
-centroids to the closest ones and reads the lists whose centroids are not much
-farther than the nearest. Inner products are turned into distances by adding one
-coordinate that gives all vectors the same length.
+several clusters is stored in each of them. A query walks a graph of the centroids
+and reads the lists whose centroid is at most so many times as far as the nearest.
+That ratio is fitted to the vectors: where they form clusters it is small and a
+query reads a list or two; where they don't, neighbours lie in many lists and it
+grows until enough of them are found. Inner products are turned into distances by
+adding one coordinate that gives all vectors the same length.
 
 Identical vectors are searched once: of each group only as many ids as a result
 can hold are kept, which loses nothing. Long lists are split into blocks, so
@@ -26,58 +28,82 @@ from tillwise.llm.tables import prepare, read_table, saved
 LIST_ROWS = 200  # distinct vectors a list is planned for
 MOST_LISTS = 4096  # centroids are held in memory by every task
 SAMPLE_PER_LIST = 64  # vectors the centroids are fitted on, per list
-COPIES, BORDER = 4, 1.15  # lists a vector is stored in, at most, and how much farther than the nearest
+SAMPLE_NUMBERS = 1 << 25  # components of these vectors, at most
+COPIES, BORDER = 4, 1.01  # lists a vector is stored in, at most, and how many times as far as the nearest
+BEAM = 32  # nearest centres whose links are followed in any case
+FOUND = 0.93  # share of a sample's neighbours that the lists read have to hold
 BLOCK_ROWS, BLOCK_QUERIES = 5_000, 5_000
 
 
 @dataclass
 class CentroidGraph:
-    """Cluster centres, each linked to its nearest and to a few arbitrary others."""
+    """Cluster centres, each linked to its nearest and to a few arbitrary others, in both directions.
+
+    The links of centre i are `links[starts[i] : starts[i + 1]]`.
+    """
 
     centres: np.ndarray
     links: np.ndarray
+    starts: np.ndarray
     entries: np.ndarray
 
     @classmethod
-    def over(cls, centres: np.ndarray, near: int = 12, far: int = 4) -> CentroidGraph:
+    def over(cls, centres: np.ndarray, near: int = 16, far: int = 4) -> CentroidGraph:
         n, rng = len(centres), np.random.default_rng(3)
-        links = np.empty((n, min(near, n) + far), np.int64)
+        linked = np.zeros((n, n), bool)
         for at in range(0, n, 1024):
-            links[at : at + 1024, : min(near, n)] = np.argsort(_distances(centres[at : at + 1024], centres), axis=1, kind="stable")[:, : min(near, n)]
-        links[:, min(near, n) :] = rng.integers(0, n, (n, far))
-        return cls(centres, links, np.unique(rng.integers(0, n, max(8, int(n**0.5)))))
-
-    def search(self, points: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
-        """The nearest centres found for each point, nearest first, and their distances (inf: no more).
-
-        Where a walk would look at as many centres as there are, all are compared instead.
-        """
-        if count * self.links.shape[1] >= len(self.centres):
-            distance = np.sqrt(np.maximum(_distances(points, self.centres), 0))
-            ids = np.argsort(distance, axis=1, kind="stable")[:, :count]
-            return ids, np.take_along_axis(distance, ids, 1)
-        found = [self._search(points[i : i + 512], count) for i in range(0, len(points), 512)]
-        return np.concatenate([f[0] for f in found]), np.concatenate([f[1] for f in found])
-
-    def _search(self, points: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
-        beam = min(len(self.centres), max(count, 16))
-        ids = np.broadcast_to(self.entries, (len(points), len(self.entries)))
-        ids, distance = self._best(points, ids, beam)
+            nearest = np.argsort(_distances(centres[at : at + 1024], centres), axis=1, kind="stable")[:, :near]
+            linked[np.arange(at, at + len(nearest))[:, None], nearest] = True
+        linked[np.arange(n)[:, None], rng.integers(0, n, (n, far))] = True
+        linked |= linked.T  # so that every centre can be reached
+        starts = np.concatenate([[0], np.cumsum(linked.sum(1))])
+        return cls(centres, np.nonzero(linked)[1], starts, np.unique(rng.integers(0, n, max(8, n // 4))))
+
+    def within(self, points: np.ndarray, ratio: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The centres at most `ratio` times as far from each point as the nearest: places of point and centre, and distances."""
+        parts = [(at, *self._walk(points[at : at + 256], ratio)) for at in range(0, len(points), 256)]
+        return tuple(np.concatenate(p) for p in zip(*((row + at, centre, distance) for at, row, centre, distance in parts), strict=True))
+
+    def _walk(self, points: np.ndarray, ratio: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Follow links from the nearest centres known until none of those within reach leads to new ones."""
+        n = len(self.centres)
+        distance, followed = np.full((len(points), n), np.inf), np.zeros((len(points), n), bool)
+        distance[:, self.entries] = np.sqrt(np.maximum(_distances(points, self.centres[self.entries]), 0))
+        beam = min(BEAM, n) - 1
         while True:
-            wider = np.concatenate([ids, self.links[ids].reshape(len(points), -1)], axis=1)
-            now, nearer = self._best(points, wider, beam)
-            if now.shape == ids.shape and np.array_equal(np.isinf(nearer), np.isinf(distance)) and np.allclose(nearer, distance, equal_nan=True):
-                return ids[:, :count], distance[:, :count]
-            ids, distance = now, nearer
-
-    def _best(self, points: np.ndarray, ids: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
-        ids = np.sort(ids, axis=1)
-        chosen = self.centres[ids]
-        distance = np.einsum("nkd,nkd->nk", chosen, chosen) - 2 * np.einsum("nkd,nd->nk", chosen, points) + (points * points).sum(1)[:, None]
-        distance = np.sqrt(np.maximum(distance, 0))
-        distance[:, 1:][ids[:, 1:] == ids[:, :-1]] = np.inf
-        order = np.argsort(distance, axis=1, kind="stable")[:, :count]
-        return np.take_along_axis(ids, order, 1), np.take_along_axis(distance, order, 1)
+            reach = np.maximum(distance.min(1) * ratio, 1e-12)
+            row, centre = np.nonzero(~followed & (distance <= np.maximum(reach, np.partition(distance, beam, axis=1)[:, beam])[:, None]) & (distance < np.inf))
+            if not len(row):
+                row, centre = np.nonzero(distance <= reach[:, None])
+                return row, centre, distance[row, centre]
+            followed[row, centre] = True
+            met, degree = np.zeros_like(followed), self.starts[centre + 1] - self.starts[centre]
+            place = np.arange(degree.sum()) + np.repeat(self.starts[centre] - np.cumsum(degree) + degree, degree)
+            met[np.repeat(row, degree), self.links[place]] = True
+            row, centre = np.nonzero(met & np.isinf(distance))
+            for at in range(0, len(row), 1 << 16):
+                r, c = row[at : at + (1 << 16)], centre[at : at + (1 << 16)]
+                distance[r, c] = np.linalg.norm(points[r] - self.centres[c], axis=1)
+
+    def homes(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Places of points and of the lists that store them: the nearest, and up to COPIES in all near a border."""
+        row, centre, distance = self.within(points, BORDER)
+        order = np.lexsort((centre, distance, row))
+        row, centre = row[order], centre[order]
+        rank = np.arange(len(row)) - np.searchsorted(row, row)
+        return row[rank < COPIES], centre[rank < COPIES]
+
+    def reading_ratio(self, points: np.ndarray, k: int, asked: int = 2000) -> float:
+        """The ratio at which some of the points find the share FOUND of their k nearest among all of them."""
+        queries = points[:: max(1, len(points) // asked)]
+        near = np.argsort(_distances(queries, points), axis=1, kind="stable")[:, 1 : k + 1]
+        distance = np.sqrt(np.maximum(_distances(queries, self.centres), 0))
+        needed = distance / np.maximum(distance.min(1, keepdims=True), 1e-12)
+        row, home = self.homes(points[near.ravel()])
+        least = np.full(near.size, np.inf)
+        np.minimum.at(least, row, needed[row // max(near.shape[1], 1), home])
+        # A small sample gets a margin, since its share may be off by about this much.
+        return max(1.0, float(np.quantile(least, min(1, FOUND + near.size**-0.5)))) if near.size else 1.0
 
 
 def _distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -103,10 +129,16 @@ def balanced_centres(points: np.ndarray, count: int, branch: int = 16) -> np.nda
     return np.concatenate([balanced_centres(p, max(1, round(count * len(p) / len(points))), branch) for p in parts if len(p)])
 
 
-def lists_to_read(count: int) -> int:
-    """Lists that a query reads of `count`. Without clusters, neighbours lie in ever more
-    lists as these increase; at this rate at least 95 % of them are still found."""
-    return max(48, ceil(0.8 * count**0.75))
+def fit_lists(sample: np.ndarray, count: int, near: float) -> tuple[CentroidGraph, float]:
+    """About `count` centroids for a sample of vectors, and the ratio at which queries find the share `near` of all vectors closest to them.
+
+    The ratio is fitted on a quarter of the sample that the centroids have not seen, since they lie closer to the others.
+    """
+    unseen = np.arange(len(sample)) % 4 == 3
+    if len(sample) < 100:
+        unseen[:] = True
+    graph = CentroidGraph.over(balanced_centres(sample if unseen.all() else sample[~unseen], count))
+    return graph, graph.reading_ratio(sample[unseen], ceil(near * unseen.sum()))
 
 
 def usable(embedding: str = "embedding") -> Column:
@@ -115,12 +147,12 @@ def usable(embedding: str = "embedding") -> Column:
     return F.coalesce(F.col(embedding).isNotNull() & finite & F.exists(embedding, lambda x: x != 0), F.lit(False))
 
 
-def search(vectors: DataFrame, is_query: Column, k: int = 20, lists: int | None = None, ratio: float = 1.5) -> DataFrame:
+def search(vectors: DataFrame, is_query: Column, k: int = 20, ratio: float | None = None) -> DataFrame:
     """The k rows with the largest inner product for every query row, itself left out.
 
     `vectors` has vec_id and embedding; `is_query` marks the query rows. A query
-    reads at most `lists` lists (by default `lists_to_read`), none whose centre is more than `ratio` times as
-    far as the nearest. Rows with unusable vectors, or of another length than
+    reads the lists whose centre is at most `ratio` times as far as the nearest;
+    by default the ratio is fitted to a sample of the vectors. Rows with unusable vectors, or of another length than
     most, take no part. Repeated rows count once. Returns query_id, rank, vec_id
     and score, ties to the smaller vec_id; empty when there are no queries.
     """
@@ -139,29 +171,28 @@ def search(vectors: DataFrame, is_query: Column, k: int = 20, lists: int | None
     norm2 = F.aggregate("v", F.lit(0.0), lambda total, x: total + x * x)
     rows, longest = distinct.agg(F.count("*"), F.max(norm2)).first()
     count = int(np.clip(round(rows / LIST_ROWS), 1, MOST_LISTS))
-    sample = np.array([r.v for r in distinct.orderBy(F.xxhash64("id"), "id").limit(SAMPLE_PER_LIST * count).select("v").collect()])
-    graph = spark.sparkContext.broadcast(CentroidGraph.over(balanced_centres(_levelled(sample, longest), count)))
-    lists = lists or lists_to_read(count)
+    sample = distinct.orderBy(F.xxhash64("id"), "id").limit(max(1, min(SAMPLE_PER_LIST * count, SAMPLE_NUMBERS // common.n)))
+    sample = _levelled(np.stack(sample.select(F.col("v").cast("array<float>")).toPandas()["v"]), longest)
+    centroids, fitted = fit_lists(sample, count, k / rows)
+    ratio = ratio or fitted
+    graph = spark.sparkContext.broadcast(centroids)
+
+    def placed(batch: pd.DataFrame, row: np.ndarray, place: np.ndarray) -> pd.DataFrame:
+        return pd.DataFrame({"list": place, "id": batch["id"].to_numpy()[row], "v": batch["v"].to_numpy()[row]})
 
     def store(batches):
         for batch in batches:
             if len(batch):
-                points = _levelled(np.stack(batch["v"]), longest)
-                ids, distance = graph.value.search(points, COPIES)
-                row, column = np.nonzero(distance <= np.maximum(distance[:, :1], 1e-12) * BORDER)
-                yield pd.DataFrame({"list": ids[row, column], "id": batch["id"].to_numpy()[row], "v": batch["v"].to_numpy()[row]})
+                yield placed(batch, *graph.value.homes(_levelled(np.stack(batch["v"]), longest)))
 
     def ask(batches):
-        step = max(1, 100_000 // lists)  # bounds the rows made at once
         for whole in batches:
-            for at in range(0, len(whole), step):
-                batch = whole.iloc[at : at + step]
+            for at in range(0, len(whole), 50):  # a query can read many lists
+                batch = whole.iloc[at : at + 50]
                 points = np.stack(batch["v"])
                 # A query's own length does not change the order of inner products.
                 points = np.column_stack([points * np.sqrt(longest / (points * points).sum(1))[:, None], np.zeros(len(points))])
-                ids, distance = graph.value.search(points, lists)
-                row, column = np.nonzero(distance <= np.maximum(distance[:, :1], 1e-12) * ratio)
-                yield pd.DataFrame({"list": ids[row, column], "id": batch["id"].to_numpy()[row], "v": batch["v"].to_numpy()[row]})
+                yield placed(batch, *graph.value.within(points, ratio)[:2])
 
     schema = "list long, id long, v array<double>"
     stored = saved(distinct.select("id", "v").mapInPandas(store, schema), "posting-lists")

@@ -128,8 +128,8 @@ def pack(documents: DataFrame, tokenizer_file: str, shares: Mapping[str, float]
     totals = sums.groupBy("source").agg(F.sum("tokens").alias("weight"))
     if shares:
         given = F.create_map(*(F.lit(x) for pair in shares.items() for x in pair))
-        everything = F.sum("weight").over(Window.partitionBy())
-        totals = totals.withColumn("weight", F.coalesce(given[F.col("source")] * everything, F.col("weight")))
+        everything = totals.agg(F.sum("weight").alias("everything"))
+        totals = totals.crossJoin(F.broadcast(everything)).select("source", F.coalesce(given[F.col("source")] * F.col("everything"), F.col("weight")).alias("weight"))
     whole = totals.agg(F.sum("weight").alias("whole"))
     quotas = totals.crossJoin(F.broadcast(whole)).select("source", (F.col("weight") / F.col("whole") * window_tokens).alias("quota"))
     queues = saved(sums.select("source", "part", before.alias("before")).join(quotas, "source"), "queues")

@@ -109,13 +109,13 @@ def quality(documents: DataFrame, labels: DataFrame, host: Column, path: Column,
     overall = 0.5 if total is None else total
     by_host, by_path = _strength(hosts), _strength(paths)
     host_share = (F.col("h.good") + by_host * overall) / (F.col("h.n") + by_host)
-    sites = paths.alias("p").join(hosts.alias("h"), "host").select("host", "path", F.col("p.n").alias("site_n"), F.col("p.good").alias("site_good"), host_share.alias("site_prior"))
+    sites = paths.alias("p").join(hosts.alias("h"), "host").select("host", "path", F.col("p.n").alias("quality_site_n_"), F.col("p.good").alias("quality_site_good_"), host_share.alias("quality_site_prior_"))
 
     judged = replaced(documents, quality_host_=F.coalesce(host.cast("string"), F.lit("")), quality_path_=F.coalesce(path.cast("string"), F.lit("")), quality_own_=evidence(features(F.col("text"))))
     sites = saved(sites, "sites").withColumnsRenamed({"host": "quality_host_", "path": "quality_path_"})
     own = F.col("quality_own_")
     # The document's own share is taken out of its path before the path speaks for it.
-    others = (F.col("site_good") - chance(own) + by_path * F.col("site_prior")) / (F.col("site_n") - 1 + by_path)
+    others = (F.col("quality_site_good_") - chance(own) + by_path * F.col("quality_site_prior_")) / (F.col("quality_site_n_") - 1 + by_path)
     joined = judged.join(sites, ["quality_host_", "quality_path_"], "left")
     names = [c for c in documents.columns if c.lower() != "quality_score"]
     return joined.select(*(f"`{c}`" for c in names), chance(own - base + _log_odds(others)).alias("quality_score"))

@@ -60,12 +60,12 @@ def judge(pages: DataFrame, rules: Iterable[tuple[str, str, str]] | DataFrame, d
     urls = pages.select(host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path")).where("host <> ''").distinct()
     expanded = urls.select("host", "path", F.explode(expressions).alias("expression")).withColumn("digest", F.sha2("expression", 256)).withColumn("short", F.substring("digest", 1, 8))
     matched = expanded.join(rules, "short").where("digest = rule_digest")
-    decided = matched.groupBy("host", "path").agg(F.max(F.struct(F.length("rule").alias("size"), "rule", F.col("rule_verdict").alias("verdict"))).alias("best"))
+    decided = matched.groupBy("host", "path").agg(F.max(F.struct(F.length("rule").alias("size"), "rule", F.col("rule_verdict").alias("verdict"))).alias("best_rule_"))
 
     judged = replaced(pages, host=host_of(F.col("url")), path=path_of(F.col("url")))
     judged = judged.join(decided, ["host", "path"], "left")
     kept = [c for c in pages.columns if c.lower() not in ("host", "path", "rule", "verdict")]
-    return judged.select(*(f"`{c}`" for c in kept), "host", "path", F.col("best.rule").alias("rule"), F.coalesce("best.verdict", F.lit(default)).alias("verdict"))
+    return judged.select(*(f"`{c}`" for c in kept), "host", "path", F.col("best_rule_.rule").alias("rule"), F.coalesce("best_rule_.verdict", F.lit(default)).alias("verdict"))
 
 
 def judged_pages(spark: SparkSession, folder: str) -> DataFrame:
