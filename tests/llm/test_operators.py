@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import os
 import random
+import time
 from array import array
 from collections import defaultdict
 from hashlib import sha256
@@ -293,6 +294,33 @@ def test_html_shows_formulas_labels_and_form_texts(page, text):
     assert html_text.page_text(page) == text
 
 
+@pytest.mark.parametrize(
+    ("rows", "lines"),
+    [
+        ("<tr><th colspan=2>Both<th>C<tr><td>a<td>b<td>c", ["Both  C", "a  b  c"]),
+        ("<tr><td rowspan=2>R<td>1<tr><td>2<tr><td>x<td>3", ["R  1", "   2", "x  3"]),
+        ("<tr><td>a<td>b<tr><td colspan='2'>a long cell<td>c", ["a  b", "a long cell  c"]),
+        ("<thead><tr><td rowspan=0>h<td>1<tr><td>2</thead><tbody><tr><td>b<td>3", ["h  1", "   2", "b  3"]),
+        ("<tr><td rowspan=9 colspan=x>a<td>b<tr><td colspan=99999>c", ["a  b", "   c"]),
+        ("<tr><td style='visibility:hidden'>no<td>b<tr><td>aa<td>c", ["    b", "aa  c"]),
+    ],
+)
+def test_html_cells_stand_under_their_headings(rows, lines):
+    assert html_text.page_text(f"x<table>{rows}</table>").split("\n")[2:] == lines
+
+
+def test_html_shows_visible_parts_of_invisible_elements():
+    page = "<div style='visibility: hidden'>no<p>no <b style='visibility:visible'>yes <i>and this</i></b> no</div><p style='display:none'>no<b style='visibility:visible'>no</b></p>end"
+    assert html_text.page_text(page) == "yes and this\n\nend"
+
+
+@pytest.mark.parametrize("tag", ["<div>", "<p><span>", "<ul><li>", "<b>"])
+def test_html_time_grows_with_the_page(tag):
+    start = time.process_time()
+    assert html_text.page_text(tag * 20_000 + "deep").endswith("deep")
+    assert time.process_time() - start < 3
+
+
 def _slow_fingerprint(text):
     words = [w for w in "".join(c.lower() if c.isascii() else c for c in text).replace("\n", " ").split(" ") if w]
     shingles = [" ".join(words[i : i + 3]) for i in range(len(words) - 2)] or ([" ".join(words)] if words else [])

@@ -8,8 +8,10 @@ list items are marked and indented, and table cells are aligned in columns.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
+from itertools import accumulate
 from unicodedata import east_asian_width
 
 import pandas as pd
@@ -43,15 +45,19 @@ IMPLIED_ENDS = {
 }
 ENDS_PARAGRAPH = (BLOCKS | SPACED | {"hr"}) - {"td", "th", "tr", "thead", "tbody", "tfoot", "caption"}
 IN_HEAD = {"head", "title", "meta", "link", "base", "script", "style", "noscript", "template"}
-_INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse)", re.I)
-NESTED_TABLES = 8  # tables nested deeper are laid out as blocks
+_NOT_DISPLAYED = re.compile(r"display\s*:\s*none", re.I)
+_VISIBILITY = re.compile(r"visibility\s*:\s*(visible|hidden|collapse)", re.I)
+NESTED_TABLES = 100  # tables nested deeper are laid out as blocks
+MOST_COLUMNS, MOST_ROWS = 1000, 65534  # that a cell can span
 
 
 class Node:
-    __slots__ = ("tag", "shown", "start", "children", "given")
+    """An element. What is not shown takes no space; the text of an invisible one is left out, but parts of it can be visible again."""
 
-    def __init__(self, tag: str, shown: bool = True, start: int = 1) -> None:
-        self.tag, self.shown, self.start, self.children, self.given = tag, shown, start, [], {}
+    __slots__ = ("tag", "shown", "visible", "start", "children", "given")
+
+    def __init__(self, tag: str, shown: bool = True, visible: bool = True, start: int = 1) -> None:
+        self.tag, self.shown, self.visible, self.start, self.children, self.given = tag, shown, visible, start, [], {}
 
 
 class TreeBuilder(HTMLParser):
@@ -61,11 +67,19 @@ class TreeBuilder(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.root = Node("html")
         self.open = [self.root]
+        self.counts = Counter()  # open elements by tag, to look only for those there are
+
+    def _close(self, i: int) -> None:
+        """End the open elements from the i-th on."""
+        self.counts.subtract(node.tag for node in self.open[i:])
+        del self.open[i:]
 
     def _end(self, tags: set[str], barriers: set[str]) -> None:
+        if not any(self.counts[tag] for tag in tags):
+            return None
         for i in range(len(self.open) - 1, 0, -1):
             if self.open[i].tag in tags:
-                del self.open[i:]
+                self._close(i)
                 # One start tag can end a cell and its row.
                 return self._end(tags, barriers)
             if self.open[i].tag in barriers:
@@ -76,35 +90,40 @@ class TreeBuilder(HTMLParser):
         if tag == "html":
             return
         if tag not in IN_HEAD and len(self.open) > 1 and self.open[1].tag == "head":
-            del self.open[1:]  # content ends an unclosed head
+            self._close(1)  # content ends an unclosed head
         if tag in IMPLIED_ENDS:
             self._end(*IMPLIED_ENDS[tag])
         if tag in ENDS_PARAGRAPH:
             self._end({"p"}, {"td", "th", "table", "caption", "button", "object"})
         given = dict(attrs)
-        inside = any(tag in parts and any(n.tag == outer for n in self.open) for outer, parts in HIDDEN_INSIDE.items())
-        shown = tag not in HIDDEN and not inside and "hidden" not in given and not _INVISIBLE.search(given.get("style") or "")
+        inside = any(tag in parts and self.counts[outer] for outer, parts in HIDDEN_INSIDE.items())
+        style = given.get("style") or ""
+        shown = tag not in HIDDEN and not inside and "hidden" not in given and not _NOT_DISPLAYED.search(style)
+        visibility = _VISIBILITY.findall(style)
+        visible = visibility[-1].lower() == "visible" if visibility else self.open[-1].visible
         start = given.get("start") or "1"
-        node = Node(tag, shown, int(start) if re.fullmatch(r"-?\d{1,9}", start) else 1)
-        if tag in ("select", "option"):
+        node = Node(tag, shown, visible, int(start) if re.fullmatch(r"-?\d{1,9}", start) else 1)
+        if tag in ("select", "option", "td", "th"):
             node.given = given
         self.open[-1].children.append(node)
         if tag not in VOID:
             self.open.append(node)
+            self.counts[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
         barriers = {"table"} if tag not in ("table", "body", "html") else set()
-        for i in range(len(self.open) - 1, 0, -1):
+        for i in range(len(self.open) - 1, 0, -1) if self.counts[tag] else ():
             if self.open[i].tag == tag:
-                del self.open[i:]
+                self._close(i)
                 return
             if self.open[i].tag in barriers:
                 return
 
     def handle_data(self, data: str) -> None:
         if len(self.open) > 1 and self.open[-1].tag == "head" and data.strip():
-            del self.open[1:]
-        self.open[-1].children.append(data)
+            self._close(1)
+        if self.open[-1].visible:
+            self.open[-1].children.append(data)
 
 
 class _Page:
@@ -221,30 +240,59 @@ def _width(text: str) -> int:
     return len(text) if text.isascii() else sum(2 if east_asian_width(c) in "WF" else 1 for c in text)
 
 
+def _span(cell: Node, name: str, most: int) -> int:
+    """Columns or rows that a cell covers; 0 rows mean all that follow in its part of the table."""
+    given = (cell.given.get(name) or "").strip()
+    number = int(given[:9]) if given.isdecimal() and given.isascii() else 1
+    return min(number, most) or (most if name == "rowspan" else 1)
+
+
 def _table(table: Node, depth: int) -> list[str]:
-    """Lines of a table with its cells in columns two spaces apart; captions and stray text come first."""
-    rows, first, stack = [], [], list(reversed(table.children))
+    """Lines of a table with its cells in columns two spaces apart; captions and stray text come first.
+
+    A cell that covers several columns or rows keeps them free for the cells around it.
+    """
+    rows: list[list[tuple[int, int, list[str]]]] = []  # column, columns covered and lines of each cell
+    first, taken, stack = [], {}, list(reversed(table.children))
     while stack:
         item = stack.pop()
-        if isinstance(item, str):
+        if item is None:  # cells don't reach beyond their part of the table
+            taken = {}
+        elif isinstance(item, str):
             first += [" ".join(item.split())] * bool(item.strip())
         elif item.shown and item.tag in ("thead", "tbody", "tfoot"):
-            stack += reversed(item.children)
+            stack += [None, *reversed(item.children), None]
         elif item.shown and item.tag == "tr":
             cells = [c for c in item.children if isinstance(c, Node) and c.shown and c.tag in ("td", "th")]
-            other = [c for c in item.children if c not in cells and (not isinstance(c, str) or c.strip())]
-            rows.append([render(c, depth + 1).split("\n") for c in cells] + [render(_wrapped(other), depth + 1).split("\n")] * bool(other))
+            known = set(map(id, cells))
+            other = [c for c in item.children if id(c) not in known and (not isinstance(c, str) or c.strip())]
+            row, column, below = [], 0, {c: n - 1 for c, n in taken.items() if n > 1}
+            for cell in [*cells, *([_wrapped(other)] if other else [])]:
+                while column in taken:
+                    column += 1
+                width, height = _span(cell, "colspan", MOST_COLUMNS), _span(cell, "rowspan", MOST_ROWS)
+                row.append((column, width, render(cell, depth + 1).split("\n")))
+                if height > 1:
+                    below |= dict.fromkeys(range(column, column + width), height - 1)
+                column += width
+            rows.append(row)
+            taken = below
         elif item.shown:
             first += render(_wrapped([item]), depth + 1).split("\n")
-    widths: list[int] = []
-    for row in rows:
-        widths += [0] * (len(row) - len(widths))
-        for i, cell in enumerate(row):
-            widths[i] = max(widths[i], *map(_width, cell))
+    widths = [0] * max((column + width for row in rows for column, width, _ in row), default=0)
+    for column, width, lines in sorted((cell for row in rows for cell in row), key=lambda cell: cell[1]):
+        # What a wide cell needs beyond the columns it covers goes to the last of them.
+        short = max(map(_width, lines)) - sum(widths[column : column + width]) - 2 * (width - 1)
+        widths[column + width - 1] += max(0, short)
+    starts = [0, *accumulate(width + 2 for width in widths)]
     for row in rows:
-        for n in range(max(map(len, row), default=0)):
-            line = [cell[n] if n < len(cell) else "" for cell in row]
-            first.append("  ".join(x + " " * (widths[i] - _width(x)) for i, x in enumerate(line)).rstrip())
+        for n in range(max((len(lines) for _, _, lines in row), default=0)):
+            text, end = "", 0
+            for column, _, lines in row:
+                if n < len(lines) and lines[n]:
+                    text += " " * (starts[column] - end) + lines[n]
+                    end = starts[column] + _width(lines[n])
+            first.append(text.rstrip())
     return [line for line in first if line]
 
 

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from tillwise.llm.tables import prepare, read_table, saved, text_of
 
 ORDER = 4  # bytes of context
-TRAINING_TEXTS = 1_000  # texts that a language is learned from, at most
+TRAINING_TEXTS = 1_000  # texts that a language is learned from, on average where it has more
 CONTEXTS = 500_000  # contexts with their next byte that are kept in all, the most frequent ones of each language and length
 SURE = 200  # bytes: longer texts don't raise the score further
 UNKNOWN = "und"
@@ -109,10 +109,10 @@ def train(documents: DataFrame, texts: int = TRAINING_TEXTS, contexts: int = CON
     Null languages and texts teach nothing. Returns None when there is nothing to learn from.
     """
     prepare(documents.sparkSession)
-    known = documents.where("lang is not null and text is not null and doc_id is not null")
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    picked = known.select("lang", "doc_id").distinct().withColumn("place", F.row_number().over(order)).where(F.col("place") <= texts).drop("place")
-    counts = saved(count_contexts(known.join(saved(picked, "language-sample"), ["lang", "doc_id"]).select("lang", "text")), "contexts")
+    known = documents.where("lang is not null and text is not null and doc_id is not null").select("lang", "doc_id", "text")
+    shares = known.groupBy("lang").agg((F.lit(float(texts)) / F.count("*")).alias("share"))
+    sample = known.join(saved(shares, "languages"), "lang").where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < F.col("share") * (1 << 30))
+    counts = saved(count_contexts(sample.select("lang", "text")), "contexts")
     languages = counts.select("lang").distinct().count()
     if not languages:
         return None
