@@ -13,6 +13,8 @@ and a failed or cut-off pull leaves its branch untouched.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -53,8 +55,8 @@ def dedupe_batch(versions: DataFrame) -> DataFrame:
     )
 
 
-def stored_versions(raw: DataFrame, digests_comparable: bool = False) -> DataFrame:
-    """(tenant, entity, branch_id, record_id, payload_checksum) of stored rows.
+def stored_versions(raw: DataFrame, digests_comparable: bool = False, extra: Sequence[str] = ()) -> DataFrame:
+    """(tenant, entity, branch_id, record_id, payload_checksum) of stored rows, and their ``extra`` columns.
 
     Stored checksums written by another tool are not comparable with this
     library's digests, so by default the digest is recomputed from the stored
@@ -63,13 +65,14 @@ def stored_versions(raw: DataFrame, digests_comparable: bool = False) -> DataFra
     reading payloads altogether.
     """
     if digests_comparable:
-        return raw.select(*VERSION_KEY)
+        return raw.select(*VERSION_KEY, *extra)
     return raw.select(
         "tenant",
         "entity",
         "branch_id",
         "record_id",
         content_digest(parse(F.col("payload"))).alias("payload_checksum"),
+        *extra,
     )
 
 
@@ -375,9 +378,13 @@ def raw_ingest_plan(
     settings: DataFrame,
     registry: DataFrame,
     digests_comparable: bool = False,
+    stored: DataFrame | None = None,
 ) -> dict[str, DataFrame]:
     """Everything one ingest run derives, as lazy DataFrames.
 
+    ``stored`` may give the keys and digests of ``raw``'s versions, so that its
+    payloads need not be read to compare them.
+
     ``raw``: the store after the run; ``appended``: new versions of
     incremental entities; ``replacement`` and ``replaced_slices``: the new
     contents of full-refresh slices; ``audit``: the load audit per pull
@@ -391,7 +398,10 @@ def raw_ingest_plan(
     versions = landed_versions(incremental_pages)
     filtered = cursor_filter(versions, cursors, settings).select(*RAW_COLUMNS)
     appended = append_versions(
-        filtered, raw, landed_slices(pages, incremental_entities), digests_comparable
+        filtered,
+        raw if stored is None else stored,
+        landed_slices(pages, incremental_entities),
+        digests_comparable or stored is not None,
     )
 
     snapshots = latest_snapshots(pages, registry, settings, complete)
@@ -425,12 +435,6 @@ def dedupe_batch_job(spark: SparkSession, folder: str) -> DataFrame:
     return dedupe_batch(landed_versions(Tables(spark, folder).api_pages())).select(*RAW_COLUMNS)
 
 
-def unseen_versions_job(spark: SparkSession, folder: str) -> DataFrame:
-    use_utc(spark)
-    t = Tables(spark, folder)
-    return unseen_versions(t.api_pages(), t.raw_records())
-
-
 def incremental_scan_job(spark: SparkSession, folder: str) -> DataFrame:
     use_utc(spark)
     t = Tables(spark, folder)

@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.plans import ingest
 from tillwise.plans.registry import branch_registry_upsert
-from tillwise.session import run_folder, use_utc
+from tillwise.session import run_folder, use_utc, warehouse_dir
+from tillwise.sources.digests import stored_digests
 from tillwise.sources.store import OverlaidStore, RawStore, write_table
 from tillwise.sources.tables import Tables
 
@@ -25,12 +26,23 @@ def _changed_store(spark: SparkSession, raw: DataFrame, job: str) -> OverlaidSto
     return OverlaidStore(raw, f"{run_folder(spark, job)}/raw_records")
 
 
+def unseen_versions_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Record versions in the landed pages that the raw store does not hold yet."""
+    use_utc(spark)
+    t = Tables(spark, folder)
+    stored = stored_digests(t.raw_records(), warehouse_dir(spark))
+    return ingest.unseen_versions(t.api_pages(), stored, digests_comparable=True)
+
+
 def append_load_job(spark: SparkSession, folder: str) -> DataFrame:
     """Append unseen versions of complete pulls to the raw store."""
     use_utc(spark)
     t = Tables(spark, folder)
     raw = t.raw_records()
-    _, new = ingest.append_load(t.api_pages(), raw, t.branch_registry())
+    pages = t.api_pages()
+    loadable = ingest.landed_versions(ingest.loadable_pages(pages, t.branch_registry()))
+    stored = stored_digests(raw, warehouse_dir(spark))
+    new = ingest.append_versions(loadable, stored, ingest.landed_slices(pages), digests_comparable=True)
     store = _changed_store(spark, raw, "append_load")
     store.append(new)
     return store.read()
@@ -65,8 +77,9 @@ def raw_ingest_run(
     registry: DataFrame,
     out: str,
     digests_comparable: bool = False,
+    stored: DataFrame | None = None,
 ) -> dict[str, DataFrame]:
-    """One ingest run against a live raw store.
+    """One ingest run against a live raw store, whose versions' digests ``stored`` may give.
 
     Reads the landed pages (fixed schema), loads only complete pulls of active
     branches, replaces full-refresh slices, appends unseen versions of
@@ -75,7 +88,7 @@ def raw_ingest_run(
     replacement and the appended rows are written to ``out`` first and read
     back from there, so neither write reads the files it replaces.
     """
-    plan = ingest.raw_ingest_plan(pages, store.read(), cursors, settings, registry, digests_comparable)
+    plan = ingest.raw_ingest_plan(pages, store.read(), cursors, settings, registry, digests_comparable, stored)
     write_table(plan["replacement"], f"{out}/replacement")
     write_table(plan["appended"], f"{out}/appended")
     write_table(plan["replaced_slices"], f"{out}/replaced_slices")
@@ -108,6 +121,7 @@ def raw_ingest_run_job(spark: SparkSession, folder: str) -> DataFrame:
         t.entity_settings(),
         t.branch_registry(),
         out,
+        stored=stored_digests(t.raw_records(), warehouse_dir(spark)),
     )
     return result["raw"]
 
