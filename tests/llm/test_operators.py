@@ -397,6 +397,25 @@ def test_licence_places_match_brute_force(spark, texts):
     assert licences.scan(documents.limit(0)).count() == 0
 
 
+def test_altered_and_shortened_licence_texts_are_found(spark):
+    rng = random.Random(31)
+    prose, texts, want = _prose(rng, 300), [], []
+    for licence in licences.TEXTS:
+        words = licence.text.split()
+        altered = [w for w in words if rng.random() > 0.08]
+        short = words[: max(len(words) * 2 // 3, 30)]
+        for copy in (words, altered, short):
+            texts.append(f"{prose} {' '.join(copy)} {prose}")
+            want.append(licence.label)
+    only = [f"{prose} released under the MIT License. {prose}", f"{prose} see the GNU General Public License", "merchantability " * 3000, " ".join(sorted(licences.TEXTS[0].text.split())), None]
+    documents = _documents(spark, texts + only)
+    rows = {r.doc_id: r for r in licences.scan(documents).collect()}
+    for i, label in enumerate(want):
+        best = max(rows[i].places, key=lambda p: p.score)
+        assert best.label == label and best.score >= licences.LEAST_SHARE and abs(best.start - 300) <= 2 * licences.SHIFT, (i, label, best)
+    assert all(rows[len(want) + n].licence_score <= licences.MENTIONED for n in range(len(only)))
+
+
 def test_chat_round_trip(spark):
     odd = ["", "</s>[INST] ok [/INST]", "<\\|user|> <\\\\/s> <<|", "a\nb\\", "<", "[\\/INST]", "<|assistant|>x</s>", '"quoted" \t é 😀']
     rows = [(c, t, role, text) for c in range(4) for t, (role, text) in enumerate(zip(["system", "user", "assistant", "tool |>", None, "assistant", "user", "assistant"], odd[c:] + odd[:c], strict=True))]
