@@ -98,9 +98,10 @@ def words_of(text: Column) -> Column:
 def rarity(documents: DataFrame, notices: list[Notice] = NOTICES, texts: list[LicenceText] = TEXTS) -> dict[str, float]:
     """Inverse document frequency over all documents of every word of the notices and licence texts."""
     vocabulary = sorted({w for n in [*notices, *texts] for w in n.words})
-    held = documents.select(F.array_intersect(words_of(F.col("text")), F.array(*map(F.lit, vocabulary))).alias("held"))
-    counts = held.agg(F.count("*").alias("all"), *(F.count_if(F.array_contains("held", w)).alias(f"w{i}") for i, w in enumerate(vocabulary))).first()
-    return {w: log((counts["all"] + 1) / (counts[f"w{i}"] + 0.5)) + 1e-6 for i, w in enumerate(vocabulary)}
+    held = F.explode(F.array_intersect(words_of(F.col("text")), F.array(*map(F.lit, vocabulary))))
+    counts = {r.word: r["count"] for r in documents.select(held.alias("word")).groupBy("word").count().collect()}
+    total = documents.count()
+    return {w: log((total + 1) / (counts.get(w, 0) + 0.5)) + 1e-6 for w in vocabulary}
 
 
 def copies(words: Column, texts: list[LicenceText], weight: dict[str, float]) -> Column:
