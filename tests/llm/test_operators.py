@@ -142,6 +142,36 @@ def test_short_insults_with_inserted_characters_stay_above_the_limit():
     assert max(scores([_prose(rng, 60) for _ in range(200)])) < 0.3
 
 
+def test_length_alone_makes_no_text_toxic():
+    rng = random.Random(4)
+    mild, insult = "plonk", "blorkhead"  # made up for the test; clean texts use the first now and then
+    labels = np.array([i % 4 == 0 for i in range(400)])
+    sentence = lambda extra="": f"{_prose(rng, 12)} {extra}."
+    text = lambda y: " ".join(sentence(mild if rng.random() < (0.3 if y else 0.01) else insult if y and rng.random() < 0.3 else "") for _ in range(10))
+    machine = fit([text(y) for y in labels], labels)
+
+    def score(text):
+        vocabulary = string_kernel.Vocabulary()
+        ids, starts = vocabulary.sentences(text)
+        return machine.probability(np.array([string_kernel.evidence_of(machine.word_scores(vocabulary.words)[ids], starts, machine.bias)]))[0]
+
+    assert score(" ".join(text(False) for _ in range(200))) < 0.3
+    assert score("".join(rng.choices("abcdefghijklmnopqrstuvwxyz0123456789", k=20_000))) < 0.3
+    assert score(" ".join(text(True) for _ in range(200))) >= 0.3
+    assert score(f"{'q' * 100}{insult}{'z' * 100}") > score("q" * 209)
+
+
+def test_long_labelled_documents_are_learned_from(spark, monkeypatch):
+    sizes = []
+    monkeypatch.setattr(toxicity, "fit", lambda texts, toxic: sizes.append([len(t) for t in texts]))
+    documents = spark.createDataFrame([(i, "word " * 10_000) for i in range(6)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(6)], "doc_id long, toxic int")
+    toxicity.train(documents, labels)
+    monkeypatch.setattr(toxicity, "TRAINING_CHARS", 120_000)
+    toxicity.train(documents, labels)
+    assert sizes == [[50_000] * 6, [50_000] * 2]
+
+
 def test_toxicity_of_odd_tables(spark, texts):
     documents = _documents(spark, texts)
     labels = spark.createDataFrame([(1, 1, 0), (2, 1, 0), (None, 1, 1)], "doc_id long, quality int, toxic int")

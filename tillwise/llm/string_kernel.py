@@ -7,7 +7,9 @@ stays close to the original when one or several characters are inserted
 ("idiot", "idxiot", "ixdioxt"). Marks are left out of words beforehand
 ("i.d.i.o.t"). A sentence is compared with another through the sum over their word
 pairs, so its score is the sum of its words' scores and each distinct word has to
-be scored only once.
+be scored only once. A document is judged by its sentences' mean on an exponential scale
+(`evidence_of`): one clear insult is enough in a text of usual length, while joining
+clean texts never scores above the worst of them.
 
 The kernel is approximated from a bounded set of landmark words (Nystroem), and
 the machine is trained on sentences. Only documents carry labels: every sentence
@@ -39,6 +41,8 @@ ALIKE = 0.95  # landmarks are less similar than this to each other
 # Within a window that starts at a character: the other two offsets.
 _STEPS = [(i, j) for i in range(1, WINDOW - 1) for j in range(i + 1, WINDOW)]
 LONGEST = 24  # words; longer sentences are cut
+PIECE, SHARED = 32, 16  # characters; longer words are read in pieces that overlap
+POOLING = 4.0  # how much a document's strongest sentences outweigh its others
 _ENDS = (".", "!", "?", ".\"", "!\"", "?\"")
 _NO_MARKS = str.maketrans("", "", punctuation)
 
@@ -54,20 +58,26 @@ class Vocabulary(dict):
         self.words: list[str] = []
         self.ends = np.zeros(1024, bool)
         self.letter = np.zeros(1024, bool)
+        self.long = np.zeros(1024, bool)
 
     def __missing__(self, word: str) -> int:
         i = self[word] = len(self.words)
         if i == len(self.ends):
-            self.ends, self.letter = (np.concatenate([x, np.zeros(i, bool)]) for x in (self.ends, self.letter))
-        self.words.append(word.lower().translate(_NO_MARKS) or word)
+            self.ends, self.letter, self.long = (np.concatenate([x, np.zeros(i, bool)]) for x in (self.ends, self.letter, self.long))
+        self.long[i] = len(word) > PIECE
+        self.words.append("" if self.long[i] else word.lower().translate(_NO_MARKS) or word)
         self.ends[i], self.letter[i] = word.endswith(_ENDS), len(word) == 1 and word.isalpha()
         return i
 
     def sentences(self, text: str) -> tuple[np.ndarray, np.ndarray]:
         """Word numbers of a text and where its sentences start. Four or more
-        letters spelled out one by one ("i d i o t") are read as one word."""
+        letters spelled out one by one ("i d i o t") are read as one word, and words
+        of more than `PIECE` characters as several."""
         words = text.split()
         ids = np.fromiter(map(self.__getitem__, words), np.int64, len(words))
+        if self.long[ids].any():
+            words = [piece for word in words for piece in pieces_of(word)]
+            ids = np.fromiter(map(self.__getitem__, words), np.int64, len(words))
         single = self.letter[ids]
         if single.sum() >= 4:
             edge = np.flatnonzero(np.diff(single, prepend=False, append=False))
@@ -84,6 +94,11 @@ class Vocabulary(dict):
         return ids, np.flatnonzero(opens)
 
 
+def pieces_of(word: str) -> list[str]:
+    """A word, or its overlapping pieces if it is long."""
+    return [word[at : at + PIECE] for at in range(0, max(1, len(word) - SHARED), PIECE - SHARED)]
+
+
 def subsequences(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Word number, hashed subsequence and number of skipped characters of every windowed subsequence."""
     padded = [f"^{w}$" for w in words]
@@ -168,8 +183,14 @@ def _similarity(words: list[str], rows: np.ndarray, table: np.ndarray, largest:
 
 
 def evidence_of(scores: np.ndarray, starts: np.ndarray, bias: float) -> float:
-    """A document's evidence: its strongest sentence."""
-    return float(np.add.reduceat(scores, starts).max() + bias) if len(scores) else bias
+    """A document's evidence from its words' scores. A document without words has that of a plain sentence."""
+    return pooled(np.add.reduceat(scores, starts)) + bias if len(scores) else bias
+
+
+def pooled(sentences: np.ndarray) -> float:
+    """The sentences' mean on an exponential scale: between their mean and the strongest one."""
+    most = sentences.max()
+    return float(most + np.log(np.exp(POOLING * (sentences - most)).mean()) / POOLING)
 
 
 def choose_landmarks(documents: list[np.ndarray], toxic: np.ndarray, vocabulary: Vocabulary, count: int) -> list[str]:
@@ -269,7 +290,8 @@ def fit(texts: list[str], toxic: np.ndarray, landmarks: int = 256, rounds: int =
         np.maximum.at(best, owner, margin[:-1])
         positive[:-1] = suspect[:-1] & ((margin[:-1] > 0) | (margin[:-1] == best[owner]))
     machine = SentenceMachine(marks, root @ w[:-1], float(w[-1]))
-    machine.scale = _calibrate(best, toxic)
+    scores = (words @ w[:-1])[place]
+    machine.scale = _calibrate(np.array([evidence_of(scores[ids], starts, machine.bias) for ids, starts in read]), toxic)
     return machine
 
 

@@ -17,21 +17,26 @@ from tillwise.llm.string_kernel import SentenceMachine, Vocabulary, evidence_of,
 from tillwise.llm.tables import prepare, read_table, replaced, text_of
 
 TRAINING_ROWS = 4_000  # labelled documents the machine is fitted on, at most
-TRAINING_CHARS = 10_000  # longer documents are not used for fitting
+TRAINING_CHARS = 8_000_000  # and characters that these have together, at most
 TOXIC_FROM = 0.3  # score from which a document counts as toxic
 KNOWN_WORDS = 400_000  # words whose scores a task remembers before it starts afresh
 
 
 def train(documents: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> SentenceMachine | float:
-    """Fit on a fixed pseudo-random sample of the labelled documents.
+    """Fit on a fixed pseudo-random sample of the labelled documents, long ones included.
 
     `labels` has doc_id and toxic (0/1). Returns the machine, or the share of
     toxic labels when only one kind occurs.
     """
     known = labels.where("doc_id is not null and toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     picked = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
-    texts = documents.select("doc_id", text_of().alias("text")).where(F.length("text") <= TRAINING_CHARS)
-    sample = sorted(texts.join(F.broadcast(picked), "doc_id").collect())
+    texts = documents.select("doc_id", text_of().alias("text")).join(F.broadcast(picked), "doc_id")
+    sample, size = [], 0
+    for row in texts.orderBy(F.xxhash64("doc_id"), "doc_id", "text").toLocalIterator():
+        size += len(row.text)
+        if size > TRAINING_CHARS and sample:
+            break
+        sample.append(row)
     toxic = np.array([r.toxic > 0 for r in sample], bool)
     machine = fit([r.text for r in sample], toxic) if len(sample) else None
     return machine or (float(toxic.mean()) if len(sample) else 0.0)
