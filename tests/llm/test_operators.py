@@ -263,6 +263,22 @@ def test_leaks_match_brute_force(spark):
     assert decontamination.find_leaks(documents, benchmark.limit(0)).where(F.size("leaks") > 0).count() == 0
 
 
+def test_benchmark_shards_find_the_same_leaks(spark, monkeypatch):
+    rng = random.Random(15)
+    items = [_prose(rng, 30) for _ in range(9)]
+    texts = [" ".join([_prose(rng, 20), *rng.sample(items, i % 4), _prose(rng, 20)]) for i in range(30)]
+    benchmark = spark.createDataFrame([*enumerate(items)], "item_id long, text string")
+    documents = _documents(spark, [*texts, *texts[:5], None, ""]).withColumn("Leaks", F.lit(1))
+
+    def rows():
+        found = decontamination.find_leaks(documents, benchmark)
+        return found.columns, sorted((r.doc_id, r.text or "", r.leaks) for r in found.collect())
+
+    whole = rows()
+    monkeypatch.setattr(decontamination, "SHARD", 2)
+    assert rows() == whole and sum(bool(leaks) for *_, leaks in whole[1]) > 20
+
+
 def test_quality_shrinks_small_sites_and_keeps_clean_texts(spark):
     rng = random.Random(6)
     texts = [_prose(rng, 80) if i % 3 else _prose(rng, 80).upper() + " !!" for i in range(300)]

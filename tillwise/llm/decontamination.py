@@ -16,6 +16,7 @@ from bisect import bisect_left
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 from itertools import repeat
 from math import log
 
@@ -25,7 +26,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.llm.tables import prepare, read_table, text_of
+from tillwise.llm.tables import prepare, read_table, replaced, saved, text_of
 
 SHINGLE = 5
 OVERLAP = 0.8
@@ -167,20 +168,31 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Add `leaks`, an array of (item_id, overlap), to the documents.
 
     Items without words match nothing; null texts are empty. The items are
-    indexed in shards of `SHARD`, so that the index sent to executors has a
-    bounded number of items however large the benchmark is. An existing column
-    `leaks` is replaced.
+    indexed in shards of `SHARD`, one after the other, so that executors hold one
+    index of a bounded number of items however large the benchmark is. An
+    existing column `leaks` is replaced.
     """
     prepare(documents.sparkSession)
     items = benchmark.select("item_id", "text").where("item_id is not null and text is not null").distinct()
     shards = max(1, -(-items.count() // SHARD))
-    found = documents.select(*(f"`{c}`" for c in documents.columns if c.lower() != "leaks"), F.array().cast("array<struct<item_id:bigint,overlap:double>>").alias("leaks"))
-    for shard in range(shards):
+    kept = [f"`{c}`" for c in documents.columns if c.lower() != "leaks"]
+
+    def index_of(shard: int) -> Broadcast:
         part = items.where(F.pmod(F.xxhash64("item_id"), F.lit(shards)) == shard)
-        index = documents.sparkSession.sparkContext.broadcast(ItemIndex(sorted((r.item_id, r.text) for r in part.collect())))
+        return documents.sparkSession.sparkContext.broadcast(ItemIndex(sorted((r.item_id, r.text) for r in part.collect())))
 
-        found = found.withColumn("leaks", F.concat("leaks", _leak_finder(index)(text_of())))
-    return found
+    if shards == 1:
+        return documents.select(*kept, _leak_finder(index_of(0))(text_of()).alias("leaks"))
+
+    # What a text leaks depends on the text alone, so each shard's finds are kept by the text's digest.
+    digest, found = F.sha2(text_of().cast("binary"), 256), []
+    for shard in range(shards):
+        index = index_of(shard)
+        found.append(saved(documents.select(digest.alias("leaking_text_"), F.explode(_leak_finder(index)(text_of())).alias("leak")).distinct(), "leaks"))
+        index.unpersist()
+    leaks = reduce(DataFrame.union, found).groupBy("leaking_text_").agg(F.array_sort(F.collect_list("leak")).alias("leaks"))
+    marked = replaced(documents.select(*kept), leaking_text_=digest).join(leaks, "leaking_text_", "left")
+    return marked.select(*kept, F.coalesce("leaks", F.array().cast(leaks.schema["leaks"].dataType)).alias("leaks"))
 
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
