@@ -14,6 +14,7 @@ import logging
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -99,22 +100,38 @@ def publish_tenants(gold: Gold, root: str) -> DataFrame:
     return spark.createDataFrame(report, REPORT_SCHEMA)
 
 
-def open_tenant_tables(spark: SparkSession, root: str) -> list[str]:
-    """Register the tables last published for each tenant under their stable names; returns the names."""
+class TenantTable(NamedTuple):
+    """A published table: the tenants that have it, also without rows, and their rows."""
+
+    tenants: list[str]
+    rows: DataFrame
+
+
+def published_tables(spark: SparkSession, root: str) -> dict[str, TenantTable]:
+    """The tables last published under ``root`` for each tenant, by name. Later publishing does not change them."""
     entries = read_parquet_if_present(spark, f"{root.rstrip('/')}/published-tenants")
     if entries is None:
-        return []
+        return {}
     latest = entries.groupBy("tenant", "table_name").agg(F.max(F.struct("published_at", "path", "columns")).alias("last"))
     folders: dict[str, dict[tuple[str, str], list[str]]] = {}
     for r in latest.collect():  # one row per tenant and table
         folders.setdefault(r.table_name, {}).setdefault((r["last"].path, r["last"].columns), []).append(r.tenant)
+    found = {}
     for name, parts in folders.items():
         tables = []
         for (path, columns), tenants in parts.items():
             schema = StructType.fromJson(json.loads(columns))
             tables.append(spark.read.schema(schema).parquet(path).select(*schema.names).where(F.col("tenant").isin(tenants)))
-        reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tables).createOrReplaceTempView(name)
-    return sorted(folders)
+        found[name] = TenantTable(sorted(t for part in parts.values() for t in part), reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tables))
+    return found
+
+
+def open_tenant_tables(spark: SparkSession, root: str) -> list[str]:
+    """Register the tables last published for each tenant under their stable names; returns the names."""
+    found = published_tables(spark, root)
+    for name, table in found.items():
+        table.rows.createOrReplaceTempView(name)
+    return sorted(found)
 
 
 def tenant_gold_publish_job(spark: SparkSession, folder: str) -> DataFrame:
