@@ -8,6 +8,7 @@ from __future__ import annotations
 import os
 import random
 import time
+import tracemalloc
 from array import array
 from collections import defaultdict
 from hashlib import sha256
@@ -231,6 +232,26 @@ def test_lists_read_hold_the_neighbours(rows, spread, most):
     assert recall > 0.9 and compared < most
 
 
+def test_fitting_holds_few_distances_at_once():
+    points = np.random.default_rng(2).normal(size=(20_000, 16)).astype("float32")
+    graph = neighbours.CentroidGraph.over(points[:100])
+    tracemalloc.start()
+    graph.reading_ratio(points, 2)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 100e6  # distances of 2,000 queries to all points would take 160 MB and their order 320 MB
+
+
+def test_enough_vectors_of_the_lists_read_reach_a_querys_least_score():
+    rng = np.random.default_rng(4)
+    queries, vectors = (v / np.linalg.norm(v, axis=1)[:, None] for v in (rng.normal(size=(30, 8)), rng.normal(size=(900, 8))))
+    home, read = rng.integers(0, 10, 900), rng.random((30, 10)) < 0.5
+    read[0] = False
+    least = neighbours.least_scores(queries, read, home, vectors.astype("float32"), 21)
+    reached = ((queries @ vectors.T >= least[:, None]) & read[:, home]).sum(1)
+    assert least[0] == -np.inf and (reached[1:] == 21).all()
+
+
 def test_neighbours_of_small_tables(spark):
     schema = "vec_id long, embedding array<float>"
     few = spark.createDataFrame([(0, [1.0, 0.0]), (1, [0.5, 0.5])], schema)

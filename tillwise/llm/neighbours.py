@@ -8,6 +8,10 @@ query reads a list or two; where they don't, neighbours lie in many lists and it
 grows until enough of them are found. Inner products are turned into distances by
 adding one coordinate that gives all vectors the same length.
 
+Before its lists are read, a query gets a least score: that of its k-th best among
+a sample of the vectors stored in them. Lists then return only what reaches it, so
+the rows to be ranked grow with the queries, not with queries times lists.
+
 Identical vectors are searched once: of each group only as many ids as a result
 can hold are kept, which loses nothing. Long lists are split into blocks, so
 that no task gets more than `BLOCK_ROWS` vectors and `BLOCK_QUERIES` queries.
@@ -33,6 +37,7 @@ COPIES, BORDER = 4, 1.01  # lists a vector is stored in, at most, and how many t
 BEAM = 32  # nearest centres whose links are followed in any case
 FOUND = 0.93  # share of a sample's neighbours that the lists read have to hold
 BLOCK_ROWS, BLOCK_QUERIES = 5_000, 5_000
+KNOWN_SHARE, KNOWN_NUMBERS = 1 / 8, 1 << 23  # share of the vectors that give each query a least score, and their components, at most
 
 
 @dataclass
@@ -93,17 +98,26 @@ class CentroidGraph:
         rank = np.arange(len(row)) - np.searchsorted(row, row)
         return row[rank < COPIES], centre[rank < COPIES]
 
-    def reading_ratio(self, points: np.ndarray, k: int, asked: int = 2000) -> float:
+    def reading_ratio(self, points: np.ndarray, k: int, asked: int = 8000) -> float:
         """The ratio at which some of the points find the share FOUND of their k nearest among all of them."""
-        queries = points[:: max(1, len(points) // asked)]
-        near = np.argsort(_distances(queries, points), axis=1, kind="stable")[:, 1 : k + 1]
-        distance = np.sqrt(np.maximum(_distances(queries, self.centres), 0))
-        needed = distance / np.maximum(distance.min(1, keepdims=True), 1e-12)
-        row, home = self.homes(points[near.ravel()])
-        least = np.full(near.size, np.inf)
-        np.minimum.at(least, row, needed[row // max(near.shape[1], 1), home])
+        queries, k, leasts = points[:: max(1, len(points) // asked)], min(k, len(points) - 1), []
+        for at in range(0, len(queries) if k else 0, 128):  # so many queries' distances to all points are in memory at once
+            part = queries[at : at + 128]
+            near = _nearest(_distances(part, points), k + 1)[:, 1:]
+            distance = np.sqrt(np.maximum(_distances(part, self.centres), 0))
+            needed = distance / np.maximum(distance.min(1, keepdims=True), 1e-12)
+            row, home = self.homes(points[near.ravel()])
+            least = np.full(near.size, np.inf)
+            np.minimum.at(least, row, needed[row // k, home])
+            leasts.append(least)
         # A small sample gets a margin, since its share may be off by about this much.
-        return max(1.0, float(np.quantile(least, min(1, FOUND + near.size**-0.5)))) if near.size else 1.0
+        return max(1.0, float(np.quantile(np.concatenate(leasts), min(1, FOUND + (len(queries) * k) ** -0.5)))) if leasts else 1.0
+
+
+def _nearest(distances: np.ndarray, k: int) -> np.ndarray:
+    """Places of the k smallest distances in each row, nearest first."""
+    places = np.argpartition(distances, k - 1, axis=1)[:, :k]
+    return np.take_along_axis(places, np.argsort(np.take_along_axis(distances, places, 1), axis=1, kind="stable"), 1)
 
 
 def _distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -177,32 +191,42 @@ def search(vectors: DataFrame, is_query: Column, k: int = 20, ratio: float | Non
     ratio = ratio or fitted
     graph = spark.sparkContext.broadcast(centroids)
 
-    def placed(batch: pd.DataFrame, row: np.ndarray, place: np.ndarray) -> pd.DataFrame:
-        return pd.DataFrame({"list": place, "id": batch["id"].to_numpy()[row], "v": batch["v"].to_numpy()[row]})
+    def placed(batch: pd.DataFrame, row: np.ndarray, place: np.ndarray, **more: np.ndarray) -> pd.DataFrame:
+        return pd.DataFrame({"list": place, "id": batch["id"].to_numpy()[row], "v": batch["v"].to_numpy()[row], **more})
 
     def store(batches):
         for batch in batches:
             if len(batch):
                 yield placed(batch, *graph.value.homes(_levelled(np.stack(batch["v"]), longest)))
 
+    schema = "list long, id long, v array<double>"
+    stored = saved(distinct.select("id", "v").mapInPandas(store, schema), "posting-lists")
+    share = min(KNOWN_SHARE, KNOWN_NUMBERS / common.n / rows)
+    picked = stored.where(F.pmod(F.xxhash64("id"), F.lit(1 << 20)) < int(share * (1 << 20)))
+    picked = picked.select("list", "id", F.transform("v", lambda x: (x / float(np.sqrt(longest))).cast("float")).alias("v")).toPandas().drop_duplicates("id")
+    known = spark.sparkContext.broadcast((picked["list"].to_numpy(), np.stack(picked["v"]) if len(picked) else np.zeros((0, common.n), "float32")))
+
     def ask(batches):
         for whole in batches:
             for at in range(0, len(whole), 50):  # a query can read many lists
                 batch = whole.iloc[at : at + 50]
                 points = np.stack(batch["v"])
+                lengths = np.sqrt((points * points).sum(1))
                 # A query's own length does not change the order of inner products.
-                points = np.column_stack([points * np.sqrt(longest / (points * points).sum(1))[:, None], np.zeros(len(points))])
-                yield placed(batch, *graph.value.within(points, ratio)[:2])
-
-    schema = "list long, id long, v array<double>"
-    stored = saved(distinct.select("id", "v").mapInPandas(store, schema), "posting-lists")
-    asked = saved(distinct.where("asked").select("id", "v").mapInPandas(ask, schema), "list-queries")
+                points = np.column_stack([points * (np.sqrt(longest) / lengths)[:, None], np.zeros(len(points))])
+                row, place = graph.value.within(points, ratio)[:2]
+                read = np.zeros((len(points), len(graph.value.centres)), bool)
+                read[row, place] = True
+                least = least_scores(points[:, :-1] / np.sqrt(longest), read, *known.value, k + 1) * lengths * np.sqrt(longest)
+                yield placed(batch, row, place, least=least[row])
+
+    asked = saved(distinct.where("asked").select("id", "v").mapInPandas(ask, f"{schema}, least double"), "list-queries")
     sizes = stored.groupBy("list").agg(F.ceil(F.count("*") / BLOCK_ROWS).alias("blocks")).join(asked.groupBy("list").agg(F.ceil(F.count("*") / BLOCK_QUERIES).alias("ask_blocks")), "list")
     sizes = saved(sizes, "list-sizes")
 
     def spread(table: DataFrame, own: str, other: str) -> DataFrame:
         own_block = F.pmod(F.xxhash64("id"), F.col(own)).alias(own)
-        return table.join(sizes, "list").select("list", "id", "v", own_block, F.explode(F.sequence(F.lit(0), F.col(other) - 1)).alias(other))
+        return table.join(sizes, "list").select(*table.columns, own_block, F.explode(F.sequence(F.lit(0), F.col(other) - 1)).alias(other))
 
     def compare(stored: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
         if not len(stored) or not len(asked):
@@ -213,7 +237,9 @@ def search(vectors: DataFrame, is_query: Column, k: int = 20, ratio: float | Non
             part = asked.iloc[at : at + 256]
             scores = np.einsum("qd,nd->qn", np.stack(part["v"]), v)  # adds up in the same order for every pair
             best = np.argsort(-scores, axis=1, kind="stable")[:, : k + 1]
-            out.append(pd.DataFrame({"ask": np.repeat(part["id"].to_numpy(), best.shape[1]), "id": ids[best].ravel(), "score": np.take_along_axis(scores, best, 1).ravel()}))
+            scores = np.take_along_axis(scores, best, 1)
+            row, place = np.nonzero(scores >= part["least"].to_numpy()[:, None])
+            out.append(pd.DataFrame({"ask": part["id"].to_numpy()[row], "id": ids[best[row, place]], "score": scores[row, place]}))
         return pd.concat(out)
 
     keys = ["list", "blocks", "ask_blocks"]
@@ -228,6 +254,18 @@ def search(vectors: DataFrame, is_query: Column, k: int = 20, ratio: float | Non
     return ranked.select("query_id", (F.col("place") + 1).alias("rank"), "hit.vec_id", (-F.col("hit.minus")).alias("score"))
 
 
+def least_scores(queries: np.ndarray, read: np.ndarray, home: np.ndarray, known: np.ndarray, k: int) -> np.ndarray:
+    """A score that at least k vectors in the lists read reach, per query; minus infinity where too few are known.
+
+    `read` marks each query's lists, `home` is the list of each known vector. Queries have length 1 and known vectors
+    at most that, so the error of single precision is below the amount taken off.
+    """
+    if len(known) < k:
+        return np.full(len(queries), -np.inf)
+    scores = np.where(read[:, home], queries.astype("float32") @ known.T, -np.inf)
+    return np.partition(scores, len(known) - k, axis=1)[:, len(known) - k] - (known.shape[1] + 4) * 2.0**-23
+
+
 def _levelled(points: np.ndarray, longest: float) -> np.ndarray:
     """Points with one more coordinate that gives all of them the longest one's length."""
     return np.column_stack([points, np.sqrt(np.maximum(longest - (points * points).sum(1), 0))])
