@@ -1,8 +1,9 @@
 """Publishing gold tables tenant by tenant.
 
-One job builds a table for all tenants and writes it partitioned by tenant. Only
-where that fails, for a value that cannot be cast, is the table built again for
-each tenant alone, so that the others get theirs. A log under the warehouse
+One job builds a table for all tenants and writes it partitioned by tenant. Where
+that fails, for a value that cannot be cast, a second job finds every tenant with
+such a value, and the table is built again for all others at once. Only a failure
+of another kind is narrowed down by halving the tenants. A log under the warehouse
 records which folder holds a tenant's current table; a failed build adds
 nothing there, and the tenant keeps its previous table.
 """
@@ -14,15 +15,17 @@ import logging
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
+from itertools import count
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillwise.plans.gold import GOLD_TABLES, Gold
+from tillwise.plans.gold import GOLD_TABLES, Gold, refused_values
 from tillwise.plans.publish import PARALLEL_TABLES
 from tillwise.session import new_run_id, read_parquet_if_present, use_utc, warehouse_dir
+from tillwise.sources.store import write_table
 
 REPORT_SCHEMA = "tenant string, table_name string, status string, rows bigint, reason string"
 LOG_SCHEMA = "tenant string, table_name string, path string, columns string"
@@ -39,7 +42,7 @@ def _cause(error: Exception) -> str:
 
 def _write(table: DataFrame, name: str, key: str, path: str, tenants: list[str]) -> list[Outcome]:
     """Write a table and report each tenant's rows, or the key that it holds more than once."""
-    table.write.mode("errorifexists").partitionBy("tenant").parquet(path)
+    write_table(table, path, ["tenant"])
     written = table.sparkSession.read.schema(table.schema).parquet(path)
     keys = written.groupBy("tenant", F.col(key).cast("string").alias("key")).agg(F.count(F.lit(1)).alias("n"))
     counted = keys.groupBy("tenant").agg(
@@ -66,27 +69,39 @@ def publish_tenants(gold: Gold, root: str) -> DataFrame:
     use_utc(spark)
     root, run = root.rstrip("/"), new_run_id()
     tenants = sorted(r.tenant for r in gold.registry.select("tenant").distinct().collect())
-    of_registered = Gold(gold.raw.where(F.col("tenant").isin(tenants)), gold.registry)
 
-    def build(item: tuple[str, Callable[..., DataFrame], str]) -> tuple[list[Outcome], list[tuple]]:
-        name, _, key = item
-        path = f"{root}/run-{run}/{name}"
-        table = of_registered.table(name)
-        columns = table.schema.json()
+    def refused(name: str, part: list[str]) -> dict[str, str]:
+        """The reason for each tenant with a value that the table's casts refuse; none if these can't be told."""
         try:
-            report = _write(table, name, key, path, tenants)
-            return report, [(r[0], name, path, columns) for r in report if r[2] == "ok"]
+            found = refused_values(name, gold.raw.where(F.col("tenant").isin(part)), gold.registry)
+            return {r.tenant: r.reason for r in found.groupBy("tenant").agg(F.min("reason").alias("reason")).collect()}
         except Exception:
-            log.warning("table %s is built for each tenant alone, since the build for all failed", name)
-        report, published = [], []
-        for n, tenant in enumerate(tenants):
-            own = Gold(gold.raw.where(F.col("tenant") == tenant), gold.registry.where(F.col("tenant") == tenant))
+            log.warning("the values that fail table %s could not be found", name)
+            return {}
+
+    def build(item: tuple[str, Callable[..., DataFrame], str]) -> tuple[list[Outcome], list[tuple]]:
+        name, _, key = item
+        report, published, parts, searched, numbers = [], [], [tenants], False, count()
+        while parts:
+            part, path = parts.pop(), f"{root}/run-{run}/{name}-{next(numbers)}"
+            table = Gold(gold.raw.where(F.col("tenant").isin(part)), gold.registry.where(F.col("tenant").isin(part))).table(name)
             try:
-                report += _write(own.table(name), name, key, f"{path}-{n}", [tenant])
+                outcomes = _write(table, name, key, path, part)
+                report += outcomes
+                published += [(r[0], name, path, table.schema.json()) for r in outcomes if r[2] == "ok"]
+                continue
             except Exception as error:
-                report.append((tenant, name, "failed", None, _cause(error)))
-            if report[-1][2] == "ok":
-                published.append((tenant, name, f"{path}-{n}", columns))
+                cause = _cause(error)
+            reasons = {} if searched else refused(name, part)
+            searched = True
+            report += [(tenant, name, "failed", None, reason) for tenant, reason in reasons.items()]
+            rest = [tenant for tenant in part if tenant not in reasons]
+            if reasons:
+                parts += [rest] if rest else []
+            elif len(part) <= 1:
+                report += [(tenant, name, "failed", None, cause) for tenant in part]
+            else:
+                parts += [part[: len(part) // 2], part[len(part) // 2 :]]
         return report, published
 
     with ThreadPoolExecutor(max_workers=PARALLEL_TABLES) as pool:
