@@ -77,5 +77,7 @@ def gold_change_feed_job(spark: SparkSession, folder: str) -> DataFrame:
     """What loading the landed pages of ``folder`` changes in the gold tables of its stored history."""
     use_utc(spark)
     tables, root = Tables(spark, folder), f"{run_folder(spark, 'gold_change_feed')}/gold"
-    publish_tenants(Gold(tables.raw_records(), tables.branch_registry()), root)
-    return publish_changes(Gold(raw_ingest_run_job(spark, folder), tables.branch_registry()), root)
+    with ThreadPoolExecutor(max_workers=1) as pool:  # loading only reads the stored history, as publishing does
+        loaded = pool.submit(raw_ingest_run_job, spark, folder)
+        publish_tenants(Gold(tables.raw_records(), tables.branch_registry()), root)
+    return publish_changes(Gold(loaded.result(), tables.branch_registry()), root)

@@ -1,10 +1,11 @@
 """Publishing gold tables tenant by tenant.
 
-One job builds a table for all tenants and writes it partitioned by tenant. Where
-that fails, for a value that cannot be cast, a second job finds every tenant with
-such a value, and the table is built again for all others at once. Only a failure
-of another kind is narrowed down by halving the tenants. A log under the warehouse
-records which folder holds a tenant's current table; a failed build adds
+One job builds a table for all tenants and writes it partitioned by tenant. A value
+that cannot be cast is marked in its row, and fails the table of that tenant alone.
+Where the value is needed to choose the rows, the whole job fails: a second one finds
+every tenant with such a value, and the table is built again for all others at once.
+Only a failure of another kind is narrowed down by halving the tenants. A log under
+the warehouse records which folder holds a tenant's current table; a failed build adds
 nothing there, and the tenant keeps its previous table.
 """
 
@@ -18,11 +19,13 @@ from functools import reduce
 from itertools import count
 from typing import NamedTuple
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillwise.plans.gold import GOLD_TABLES, Gold, refused_values
+from tillwise.functions.casts import REFUSED
+from tillwise.plans.gold import MINOR_ENTITIES, MINOR_TABLES, GOLD_TABLES, Gold, marked_table, refused_values
 from tillwise.plans.publish import PARALLEL_TABLES
 from tillwise.session import new_run_id, read_parquet_if_present, use_utc, warehouse_dir
 from tillwise.sources.store import write_table
@@ -41,18 +44,21 @@ def _cause(error: Exception) -> str:
 
 
 def _write(table: DataFrame, name: str, key: str, path: str, tenants: list[str]) -> list[Outcome]:
-    """Write a table and report each tenant's rows, or the key that it holds more than once."""
+    """Write a table and report each tenant's rows, or a value that was refused, or the key that it holds more than once."""
     write_table(table, path, ["tenant"])
     written = table.sparkSession.read.schema(table.schema).parquet(path)
-    keys = written.groupBy("tenant", F.col(key).cast("string").alias("key")).agg(F.count(F.lit(1)).alias("n"))
+    reason = F.col(REFUSED) if REFUSED in table.columns else F.lit(None).cast("string")
+    keys = written.groupBy("tenant", F.col(key).cast("string").alias("key")).agg(F.count(F.lit(1)).alias("n"), F.min(reason).alias("reason"))
     counted = keys.groupBy("tenant").agg(
-        F.sum("n").alias("rows"), F.max("n").alias("most"), F.max_by(F.coalesce("key", F.lit("NULL")), "n").alias("key")
+        F.sum("n").alias("rows"), F.max("n").alias("most"), F.max_by(F.coalesce("key", F.lit("NULL")), "n").alias("key"), F.min("reason").alias("reason")
     )
     found = {r.tenant: r for r in counted.collect()}  # one row per tenant
     report: list[Outcome] = []
     for tenant in tenants:
         row = found.get(tenant)
-        if row and row.most > 1:
+        if row and row.reason:
+            report.append((tenant, name, "failed", None, row.reason))
+        elif row and row.most > 1:
             report.append((tenant, name, "failed", None, f"{key} {row.key} occurs {row.most} times"))
         else:
             report.append((tenant, name, "ok", row.rows if row else 0, None))
@@ -84,11 +90,12 @@ def publish_tenants(gold: Gold, root: str) -> DataFrame:
         report, published, parts, searched, numbers = [], [], [tenants], False, count()
         while parts:
             part, path = parts.pop(), f"{root}/run-{run}/{name}-{next(numbers)}"
-            table = Gold(gold.raw.where(F.col("tenant").isin(part)), gold.registry.where(F.col("tenant").isin(part))).table(name)
+            raw = minor if name in MINOR_TABLES else gold.raw
+            table = marked_table(name, raw.where(F.col("tenant").isin(part)), gold.registry.where(F.col("tenant").isin(part)))
             try:
                 outcomes = _write(table, name, key, path, part)
                 report += outcomes
-                published += [(r[0], name, path, table.schema.json()) for r in outcomes if r[2] == "ok"]
+                published += [(r[0], name, path, table.drop(REFUSED).schema.json()) for r in outcomes if r[2] == "ok"]
                 continue
             except Exception as error:
                 cause = _cause(error)
@@ -104,8 +111,14 @@ def publish_tenants(gold: Gold, root: str) -> DataFrame:
                 parts += [part[: len(part) // 2], part[len(part) // 2 :]]
         return report, published
 
-    with ThreadPoolExecutor(max_workers=PARALLEL_TABLES) as pool:
-        results = list(pool.map(build, GOLD_TABLES))
+    # Eight tables read these few entities: they are picked out of the history once.
+    minor = gold.raw.where(F.col("entity").isin(MINOR_ENTITIES)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        with ThreadPoolExecutor(max_workers=PARALLEL_TABLES) as pool:
+            # The tables with a history of their own take longest and start first.
+            results = list(pool.map(build, sorted(GOLD_TABLES, key=lambda table: table[0] in MINOR_TABLES)))
+    finally:
+        minor.unpersist()
     report = [row for rows, _ in results for row in rows]
     for tenant, name, status, _, reason in report:
         if status == "failed":
