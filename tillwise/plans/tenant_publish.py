@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillwise.functions.casts import REFUSED
-from tillwise.plans.gold import MINOR_ENTITIES, MINOR_TABLES, GOLD_TABLES, Gold, marked_table, refused_values
+from tillwise.plans.gold import GOLD_TABLES, MINOR_ENTITIES, MINOR_TABLES, Gold, marked_table, refused_values
 from tillwise.plans.publish import PARALLEL_TABLES
 from tillwise.session import new_run_id, read_parquet_if_present, use_utc, warehouse_dir
 from tillwise.sources.store import write_table
