gold_refresh_run: pick the small entities out of the history once

Symptom: A refresh scanned the whole stored history eleven times, and read every written table twice to check its keys and count its rows.
Evidence: With 969,988 stored rows it read 11,817,517 rows and took 589 CPU seconds a GB; eight of the scans were for entities that make up under 5 % of the rows.
Fix: The rows of those entities are picked out once and kept on disk while their eight tables are built; one aggregation checks the keys and counts the rows.
Effect: at 1 GB of input CPU 1546 -> 1277 s, shuffle 1.00 -> 1.00 GB, spill 0.00 -> 0.00 GB, read 7.87 -> 3.78 GB, longest task 20 -> 16 s, peak JVM execution memory of a task 109 -> 109 MB; at 6 GB of input CPU 8301 -> 7032 s, shuffle 6.23 -> 6.23 GB, spill 0.00 -> 0.00 GB, read 47.91 -> 23.14 GB, longest task 61 -> 76 s, peak JVM execution memory of a task 219 -> 219 MB; with hot keys, at 1 GB of input CPU 1313 -> 1267 s, shuffle 1.00 -> 1.00 GB, spill 0.00 -> 0.00 GB, read 7.87 -> 3.78 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 109 -> 109 MB.

@@ -18,11 +18,12 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillwise.plans.gold import GOLD_TABLES, Gold
+from tillwise.plans.gold import GOLD_TABLES, MINOR_ENTITIES, MINOR_TABLES, Gold
 from tillwise.plans.loads import DEFAULT_NOW, raw_ingest_run
 from tillwise.plans.registry import branch_registry_upsert
 from tillwise.plans.silver import publish_silver
@@ -78,13 +79,14 @@ def materialize_table(
     path = f"{run}/{name}"
     df.write.mode("errorifexists").partitionBy("tenant").parquet(path)
     written = spark.read.schema(df.schema).parquet(path).select(*df.columns)
-    duplicated = written.groupBy("tenant", key).count().where(F.col("count") > 1).first()
-    if duplicated:
+    keys = written.groupBy("tenant", key).count()
+    found = keys.agg(F.coalesce(F.sum("count"), F.lit(0)).alias("rows"), F.max("count").alias("most")).first()
+    if found.rows and found.most > 1:
+        duplicated = keys.where(F.col("count") > 1).first()
         raise ValueError(f"{name}: key {key} {duplicated[key]} is not unique within tenant {duplicated.tenant}")
-    rows = written.count()
     record_published(root, name, path, df)
     written.createOrReplaceTempView(name)
-    return rows
+    return found.rows
 
 
 def refresh_gold(spark: SparkSession, gold: Gold, root: str) -> DataFrame:
@@ -99,16 +101,25 @@ def refresh_gold(spark: SparkSession, gold: Gold, root: str) -> DataFrame:
 
     def build(item: tuple[str, Callable[..., DataFrame], str]) -> tuple[str, str, int | None]:
         name, _, key = item
+        source = small if name in MINOR_TABLES else gold
         try:
-            return name, "ok", materialize_table(spark, name, gold.table(name), key, root, run)
+            return name, "ok", materialize_table(spark, name, source.table(name), key, root, run)
         except Exception:
             log.exception("gold table %s was not rebuilt", name)
         previous = read_published(spark, root, name)
         return name, "failed", None if previous is None else previous.count()
 
-    with ThreadPoolExecutor(max_workers=PARALLEL_TABLES) as pool:
-        results = list(pool.map(build, GOLD_TABLES))
-    return spark.createDataFrame(results, REFRESH_SCHEMA)
+    # Eight tables read these few entities: they are picked out of the history once,
+    # and kept on disk, where they take no memory from the tables' sorts and joins.
+    minor = gold.raw.where(F.col("entity").isin(MINOR_ENTITIES)).persist(StorageLevel.DISK_ONLY)
+    small = Gold(minor, gold.registry, gold.published)
+    try:
+        with ThreadPoolExecutor(max_workers=PARALLEL_TABLES) as pool:
+            # The tables with a history of their own take longest and start first.
+            built = {row[0]: row for row in pool.map(build, sorted(GOLD_TABLES, key=lambda table: table[0] in MINOR_TABLES))}
+    finally:
+        minor.unpersist()
+    return spark.createDataFrame([built[name] for name, _, _ in GOLD_TABLES], REFRESH_SCHEMA)
 
 
 def gold_refresh_run_job(spark: SparkSession, folder: str) -> DataFrame:
