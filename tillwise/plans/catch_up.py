refresh_catch_up: compare all waiting refreshes with one copy of the keys they need

Symptom: Every waiting refresh read the keys of the whole stored history and shuffled those of entities that are replaced as a whole anyway; the first one shuffled all keys against an empty table of changes.
Evidence: With 969,988 stored rows and three waiting refreshes the query read 19,770,028 rows, shuffled 194 MB and took 1,307 CPU seconds a GB.
Fix: The keys in slices that can get new versions are picked out once for all waiting refreshes and kept on disk; only those are compared, and joins with an empty table of changes shuffle nothing.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2472 -> 2332 s, shuffle 2.12 -> 1.40 GB, spill 0.00 -> 0.00 GB, read 12.84 -> 6.72 GB, longest task 32 -> 32 s, peak JVM execution memory of a task 169 -> 139 MB; at 6 GB of input CPU 12534 -> 11469 s, shuffle 13.07 -> 8.69 GB, spill 0.00 -> 0.00 GB, read 78.41 -> 40.51 GB, longest task 65 -> 63 s, peak JVM execution memory of a task 504 -> 504 MB; with hot keys, at 1 GB of input CPU 2497 -> 2300 s, shuffle 2.12 -> 1.40 GB, spill 0.00 -> 0.00 GB, read 12.84 -> 6.72 GB, longest task 32 -> 32 s, peak JVM execution memory of a task 169 -> 139 MB.

@@ -6,6 +6,7 @@ that the one before left.
 from __future__ import annotations
 
 import datetime as _dt
+from contextlib import nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -66,7 +67,8 @@ def refresh_once(log: RunLog, pages: DataFrame, config: DataFrame, settings: Dat
     replaced = loading.where(F.col("load_mode") == "full").select(*SLICE)
     snapshots = ingest.dedupe_batch(landed.where(F.col("load_mode") == "full"))
     wanted = ingest.cursor_filter(landed.where(F.col("load_mode") == "incremental").drop("load_mode"), cursors, settings)
-    unseen = ingest.append_versions(wanted, log.version_keys(), loading.select(*SLICE), digests_comparable=True)
+    appending = loading.where(F.col("load_mode") == "incremental").select(*SLICE)
+    unseen = ingest.append_versions(wanted, log.version_keys(), appending, digests_comparable=True)
     log.write(run, "added", snapshots.select(*RAW_COLUMNS).unionByName(unseen))
     log.write(run, "replaced", replaced)
     log.write(run, "extraction_cursors", ingest.cursors_from_audit(audit, cursors, registry))
@@ -108,12 +110,12 @@ def refresh_catch_up(spark: SparkSession, tables: Tables, state: str) -> DataFra
     log = RunLog(tables.raw_records(), f"{state.rstrip('/')}/store")
     log.start(tables.branch_registry(), tables.extraction_cursors())
     pages, config, settings = tables.api_pages(), tables.branch_config(), tables.entity_settings()
-    waiting = pages.join(log.changes("outcomes", OUTCOME_SCHEMA), list(PULL_KEY), "left_anti").select("extracted_at").distinct()
-    starts = [r.extracted_at for r in waiting.orderBy("extracted_at").collect()]
-    for start in starts:
-        reported = log.changes("outcomes", OUTCOME_SCHEMA).where(F.col("extracted_at") == start)
-        due = pages.where(F.col("extracted_at") == start).join(reported, list(PULL_KEY), "left_anti")
-        refresh_once(log, due, config, settings, start)
+    waiting = pages.join(log.changes("outcomes", OUTCOME_SCHEMA), list(PULL_KEY), "left_anti")
+    starts = [r.extracted_at for r in waiting.select("extracted_at").distinct().orderBy("extracted_at").collect()]
+    appending = ingest.landed_slices(waiting, ingest.entities_in_mode(settings, "incremental"))
+    with log.comparing_in(appending) if len(starts) > 1 else nullcontext():
+        for start in starts:
+            refresh_once(log, waiting.where(F.col("extracted_at") == start), config, settings, start)
     if starts:
         refresh_gold(spark, Gold(log.read(), log.registry()), f"{state.rstrip('/')}/gold")
     return log.changes("outcomes", OUTCOME_SCHEMA).drop("place")

@@ -12,11 +12,15 @@ with these keys and never read a stored payload.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillwise.plans.ingest import SLICE_KEY, VERSION_KEY, stored_versions
+from tillwise.plans.ingest import SLICE_KEY, VERSION_KEY, stored_in_slices, stored_versions
 from tillwise.session import new_run_id, read_parquet_if_present
 from tillwise.sources.store import write_table
 from tillwise.sources.tables import BRANCH_REGISTRY_SCHEMA, CURSOR_SCHEMA, RAW_COLUMNS, RAW_SCHEMA
@@ -34,6 +38,7 @@ class RunLog:
         self.history = history.select(*RAW_COLUMNS)
         self.root = root.rstrip("/")
         self.runs = self._committed()
+        self._picked_keys: DataFrame | None = None
 
     def _committed(self) -> list[str]:
         """Run ids in the order of their commits."""
@@ -66,7 +71,8 @@ class RunLog:
     def changes(self, name: str, schema: T.StructType) -> DataFrame:
         """Rows of all committed runs, with their place in the order of commits."""
         if read_parquet_if_present(self.spark, f"{self.root}/{name}") is None:
-            return self.spark.createDataFrame([], T.StructType([*schema.fields, T.StructField("place", T.LongType())]))
+            # The limit tells Spark that there are no rows, so that joins with them shuffle nothing.
+            return self.spark.createDataFrame([], T.StructType([*schema.fields, T.StructField("place", T.LongType())])).limit(0)
         rows = self.spark.read.schema(T.StructType([*schema.fields, T.StructField("run", T.StringType())])).parquet(f"{self.root}/{name}")
         place = F.array_position(F.lit(self.runs), F.col("run")).cast("long")
         return rows.where(F.col("run").isin(self.runs)).select(*schema.names, place.alias("place"))
@@ -93,6 +99,24 @@ class RunLog:
         """The store after the last committed run."""
         return self._laid_over(self.history, RAW_SCHEMA)
 
+    def _history_keys(self) -> DataFrame:
+        return self.written(self.runs[0], "history_keys", KEYS_SCHEMA)
+
     def version_keys(self) -> DataFrame:
         """Record and content digest of every stored version, without reading payloads."""
-        return self._laid_over(self.written(self.runs[0], "history_keys", KEYS_SCHEMA), KEYS_SCHEMA)
+        return self._laid_over(self._history_keys() if self._picked_keys is None else self._picked_keys, KEYS_SCHEMA)
+
+    @contextmanager
+    def comparing_in(self, slices: DataFrame) -> Iterator[None]:
+        """For several runs that compare versions only in ``slices``: the history's keys there are picked out once.
+
+        Meanwhile :meth:`version_keys` leaves out the history of all other slices. ``slices``
+        has a row per branch and entity at most, and is sent to the keys instead of shuffling them.
+        """
+        picked = stored_in_slices(self._history_keys(), F.broadcast(slices), digests_comparable=True).persist(StorageLevel.DISK_ONLY)
+        self._picked_keys = picked
+        try:
+            yield
+        finally:
+            self._picked_keys = None
+            picked.unpersist()
