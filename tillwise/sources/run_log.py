@@ -113,7 +113,7 @@ class RunLog:
         Meanwhile :meth:`version_keys` leaves out the history of all other slices. ``slices``
         has a row per branch and entity at most, and is sent to the keys instead of shuffling them.
         """
-        picked = stored_in_slices(self._history_keys(), F.broadcast(slices), digests_comparable=True).persist(StorageLevel.DISK_ONLY)
+        picked = stored_in_slices(self._history_keys(), slices, digests_comparable=True).persist(StorageLevel.DISK_ONLY)
         self._picked_keys = picked
         try:
             yield
